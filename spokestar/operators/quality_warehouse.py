@@ -311,3 +311,25 @@ def warehouse_checks(wh: dict[str, DataFrame]) -> DataFrame:
     ordered = numbered.withColumn("_pos", F.monotonically_increasing_id())
     w = Window.orderBy("_part", "_pos")  # 26 rows: one small partition
     return ordered.select(F.row_number().over(w).cast("bigint").alias("check_id"), *RESULT_COLUMNS)
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union check results of the same layout."""
+    return _union(parts)
+
+
+def orphan_sales(fact_sales: DataFrame, dim_customers: DataFrame, limit: int = 100) -> DataFrame:
+    """Up to ``limit`` sales rows whose non-NULL customer id is unknown.
+
+    Unknown ids are found on distinct keys first (a map-side combined
+    aggregate of the fact against the dimension's keys); only then are the
+    sales rows of those ids picked with a semi join, which adaptive execution
+    broadcasts when the set of unknown ids is small.  Which rows are returned
+    is open; the cap is the point of the drill-down.
+    """
+    known = dim_customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    unknown = (fact_sales.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+               .join(known, "customer_id", "left_anti"))
+    return (fact_sales.join(unknown, "customer_id", "left_semi")
+            .select("order_id", "customer_id", "product_id", "quantity", "total_amount")
+            .limit(limit))

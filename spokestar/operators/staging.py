@@ -141,13 +141,14 @@ def _counted_rows(df: DataFrame, required: tuple[str, ...]) -> DataFrame:
 
 
 def duplicate_audit(raw: dict[str, DataFrame], approximate: bool = False,
-                    rsd: float = 0.004) -> DataFrame:
+                    lg_config_k: int = 16) -> DataFrame:
     """One row per feed: counted rows minus distinct keys, on the raw table.
 
     ``count(DISTINCT a, b, c)`` skips any tuple with a NULL member, so a NULL
     key always counts as a duplicate.  With ``approximate`` the distinct count
-    is a HyperLogLog++ estimate (relative standard deviation ``rsd``), which
-    needs one pass and bounded memory instead of a shuffle of every key.
+    is a HyperLogLog sketch estimate: one pass, a few tens of kilobytes per
+    task and no shuffle of the keys.  ``lg_config_k`` 16 gives a relative
+    standard error of about 0.4%; small key sets are counted exactly.
     """
     parts = []
     for feed in FEED_ORDER:
@@ -162,7 +163,7 @@ def duplicate_audit(raw: dict[str, DataFrame], approximate: bool = False,
             for k in keys:
                 present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
             key = F.col(keys[0]) if len(keys) == 1 else F.when(present, F.xxhash64(*keys))
-            distinct = F.approx_count_distinct(key, rsd)
+            distinct = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)), F.lit(0))
         else:
             distinct = F.count_distinct(*[F.col(k) for k in keys])
         agg = rows.agg((F.count(F.lit(1)) - distinct).alias("duplicate_count"))

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Source delivery format of a feed file.
+# Source delivery format of a feed file.  Values are taken verbatim:
+# leading and trailing spaces, tabs and carriage returns are data.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "NULL",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -41,14 +44,31 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType,
 def write_csv_feed(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a feed in the source delivery format.
 
-    Every string value is quoted so that text such as the word NULL, commas,
-    quotes or line breaks survives a round trip; only missing values are
-    written as the bare ``NULL``.
+    Fields holding the separator, a quote or a line break are enclosed in
+    quotes with inner quotes doubled; an empty string is written as ``""``
+    and a missing value as the bare ``NULL``; lines end with CRLF.  Each
+    part file carries the header line.  ``single_file`` funnels the feed
+    through one task and is meant for small feeds only.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
         .options(**CSV_OPTIONS)
-        .option("quoteAll", "false")
         .option("lineSep", "\r\n")
         .option("emptyValue", '""')
         .csv(path))
+
+
+def compare_feed(table_name: str, source: DataFrame, read_back: DataFrame) -> DataFrame:
+    """One row: rows read back, and source rows with no identical row read back.
+
+    ``exceptAll`` is a multiset difference, so a row present twice in the
+    source must be read back twice.  Both figures are scalar subqueries.
+    """
+    from pyspark.sql import functions as F
+
+    spark = source.sparkSession
+    return spark.range(1).select(
+        F.lit(table_name).alias("table_name"),
+        read_back.select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_read"),
+        source.exceptAll(read_back).select(F.count(F.lit(1))).scalar().cast("bigint")
+        .alias("mismatched_rows"))
