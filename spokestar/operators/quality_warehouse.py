@@ -73,7 +73,8 @@ def _msg(issues: Column, ok: str, prefix: str, suffix: str) -> Column:
         F.concat(F.lit(prefix), issues.cast("string"), F.lit(suffix)))
 
 
-_NULL_PCT = F.lit(None).cast("decimal(5,2)")
+def _null_pct() -> Column:
+    return F.lit(None).cast("decimal(5,2)")
 
 
 def check_key_uniqueness(dim: DataFrame, table: str, key: str) -> DataFrame:
@@ -81,7 +82,7 @@ def check_key_uniqueness(dim: DataFrame, table: str, key: str) -> DataFrame:
     m = dim.agg(F.count(F.lit(1)).alias("t"), F.count_distinct(key).alias("d"))
     issues = F.col("t") - F.col("d")
     return _rows(m, [_result("Surrogate Keys", "Primary Key Uniqueness", table,
-                             _status(issues, "FAIL"), F.col("t"), issues, _NULL_PCT,
+                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
                              _msg(issues, f"All {key} values are unique", "Found ",
                                   f" duplicate {key} values"))])
 
@@ -92,7 +93,7 @@ def check_null_customer_key(dim_customers: DataFrame) -> DataFrame:
                           F.count_if(F.col("customer_id").isNull()).alias("n"))
     issues = F.col("n")
     return _rows(m, [_result("Surrogate Keys", "NULL Primary Key Check", "dim_customers",
-                             _status(issues, "FAIL"), F.col("t"), issues, _NULL_PCT,
+                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
                              _msg(issues, "No NULL customer_id values found", "Found ",
                                   " NULL customer_id values"))])
 
@@ -194,7 +195,7 @@ def check_customer_cardinality(fact_sales: DataFrame) -> DataFrame:
                                  avg))
     return _rows(m, [_result("Relationships", "Cardinality Check", "fact_sales -> dim_customers",
                              F.when(t > d, "PASS").otherwise("WARNING"), t,
-                             F.lit(None).cast("bigint"), _NULL_PCT, msg)])
+                             F.lit(None).cast("bigint"), _null_pct(), msg)])
 
 
 def check_unused_dimension_rows(dim: DataFrame, dim_name: str, fact: DataFrame, key: str,
@@ -216,7 +217,7 @@ def check_date_uniqueness(dim_dates: DataFrame) -> DataFrame:
     m = dim_dates.agg(F.count(F.lit(1)).alias("t"), F.count_distinct("full_date").alias("d"))
     issues = F.col("t") - F.col("d")
     return _rows(m, [_result("Relationships", "Date Dimension Continuity", "dim_dates",
-                             _status(issues, "FAIL"), F.col("t"), issues, _NULL_PCT,
+                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
                              _msg(issues, "All dates are unique, no duplicates found", "Found ",
                                   " duplicate dates"))])
 
@@ -229,7 +230,7 @@ def check_staff_store(dim_staffs: DataFrame, dim_stores: DataFrame) -> DataFrame
                    F.count_if(F.col("_k").isNotNull() & F.col("_known").isNull()).alias("i"))
     issues = F.col("i")
     return _rows(m, [_result("Relationships", "Staff-Store Relationship", "dim_staffs",
-                             _status(issues, "FAIL"), F.col("t"), issues, _NULL_PCT,
+                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
                              _msg(issues, "All staff members have valid store assignments", "Found ",
                                   " staff members with invalid store_id"))])
 
@@ -271,7 +272,7 @@ def check_fact_grain(fact: DataFrame, table: str, grain: tuple[str, str]) -> Dat
                    F.count_if(F.col("_n") > 1).alias("i"))
     issues = F.col("i")
     return _rows(m, [_result("Data Quality", "Fact Grain Validation", table, _status(issues, "FAIL"),
-                             F.col("t"), issues, _NULL_PCT,
+                             F.col("t"), issues, _null_pct(),
                              _msg(issues, f"No duplicate grain combinations found ({grain[0]} + {grain[1]} is unique)",
                                   "Found ", " duplicate combinations at fact grain level"))])
 
