@@ -15,17 +15,17 @@ STATE_LABELS: dict[str, str] = {
 STATE_LABEL_DEFAULT = "Texas"
 
 
-def state_label(code: Column | str) -> Column:
-    """Map a raw state code to its label.
+def state_label_sql(code: str) -> str:
+    """Label of a raw state code, as SQL text.
 
     A code matches ignoring case and trailing spaces (not leading ones), the
     way a case-insensitive, pad-space comparison does.  Anything that matches
     no code, NULL included, takes the default label.
     """
-    c = F.col(code) if isinstance(code, str) else code
-    normalized = F.upper(F.rtrim(c))
-    expr = None
-    for raw, label in STATE_LABELS.items():
-        expr = (F.when(normalized == raw, label) if expr is None
-                else expr.when(normalized == raw, label))
-    return expr.otherwise(STATE_LABEL_DEFAULT)
+    cases = " ".join(f"WHEN '{raw}' THEN '{label}'" for raw, label in STATE_LABELS.items())
+    return f"CASE upper(rtrim({code})) {cases} ELSE '{STATE_LABEL_DEFAULT}' END"
+
+
+def state_label(code: str) -> Column:
+    """Column form of :func:`state_label_sql` over a column name."""
+    return F.expr(state_label_sql(code))

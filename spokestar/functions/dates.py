@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def week_of_year_sunday(d: Column | str) -> Column:
+def week_of_year_sunday_sql(d: str) -> str:
     """Week number with weeks starting on Sunday, 0 to 53.
 
     Days before the year's first Sunday are week 0 and that Sunday starts
@@ -14,11 +14,14 @@ def week_of_year_sunday(d: Column | str) -> Column:
     ISO ``weekofyear``.  ``dayofweek`` is 1 for Sunday, so
     ``(dayofyear + 7 - dayofweek) div 7`` counts the Sundays up to the day.
     """
-    c = F.col(d) if isinstance(d, str) else d
-    return ((F.dayofyear(c) + 7 - F.dayofweek(c)) / 7).cast("int")
+    return f"cast((dayofyear({d}) + 7 - dayofweek({d})) div 7 AS int)"
 
 
-def month_name(d: Column | str) -> Column:
+def week_of_year_sunday(d: str) -> Column:
+    """Column form of :func:`week_of_year_sunday_sql`."""
+    return F.expr(week_of_year_sunday_sql(d))
+
+
+def month_name(d: str) -> Column:
     """Full English month name, such as ``January``."""
-    c = F.col(d) if isinstance(d, str) else d
-    return F.date_format(c, "MMMM")
+    return F.expr(f"date_format({d}, 'MMMM')")

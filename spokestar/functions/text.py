@@ -15,12 +15,20 @@ def trim_spaces(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col)
 
 
-def full_name(first: Column | str, last: Column | str) -> Column:
+def full_name_sql(first: str, last: str) -> str:
     """``trim(first || ' ' || last)``; NULL when either part is NULL.
 
     ``concat`` propagates NULL, unlike ``concat_ws``, which is what makes a
     missing name part give a missing full name.  Inner spaces stay.
     """
-    first_c = F.col(first) if isinstance(first, str) else first
-    last_c = F.col(last) if isinstance(last, str) else last
-    return F.trim(F.concat(first_c, F.lit(" "), last_c))
+    return f"trim(concat({first}, ' ', {last}))"
+
+
+def full_name(first: str, last: str) -> Column:
+    """Column form of :func:`full_name_sql` over column names."""
+    return F.expr(full_name_sql(first, last))
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

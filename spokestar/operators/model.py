@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokestar.functions import line_amount, month_name, week_of_year_sunday
+from spokestar.functions import line_amount_sql, week_of_year_sunday_sql
 from spokestar.operators.joins import lookup_join
 from spokestar.operators.keys import dense_ids, enforce_primary_key, ordered_ids
 
@@ -66,15 +66,14 @@ def dim_dates_rows(orders: DataFrame) -> DataFrame:
     dates = orders.where(F.col("order_date").isNotNull()).select(
         F.col("order_date").alias("full_date")).distinct()
     numbered = ordered_ids(dates, "date_id", "full_date", F.year("full_date"))
-    d = F.col("full_date")
-    return numbered.select(
+    return numbered.selectExpr(
         "date_id", "full_date",
-        F.dayofmonth(d).alias("day_"),
-        F.month(d).alias("month_"),
-        month_name(d).alias("month_name"),
-        F.quarter(d).alias("quarter_"),
-        F.year(d).alias("year_"),
-        week_of_year_sunday(d).alias("week_of_year"))
+        "dayofmonth(full_date) AS day_",
+        "month(full_date) AS month_",
+        "date_format(full_date, 'MMMM') AS month_name",
+        "quarter(full_date) AS quarter_",
+        "year(full_date) AS year_",
+        week_of_year_sunday_sql("full_date") + " AS week_of_year")
 
 
 def dim_dates(orders: DataFrame) -> DataFrame:
@@ -94,10 +93,9 @@ def fact_sales_rows(items: DataFrame, orders: DataFrame, dates: DataFrame) -> Da
     d = dates.select("date_id", F.col("full_date").alias("order_date"))
     lines = items.join(o, "order_id", "inner")
     lines = lookup_join(lines, d, "order_date", "inner")
-    return lines.select(
+    return lines.selectExpr(
         "order_id", "item_id", "customer_id", "product_id", "store_id", "staff_id", "date_id",
-        "quantity", "list_price", "sales", "discount",
-        line_amount("quantity", "list_price", "discount").alias("total_amount"))
+        "quantity", "list_price", "sales", "discount", line_amount_sql() + " AS total_amount")
 
 
 FACT_SALES_COLUMNS = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokestar.functions.rates import int_div
+from spokestar.functions.rates import int_div_sql
 from spokestar.operators.quality_staging import RESULT_COLUMNS as STAGING_COLUMNS
 
 
@@ -73,12 +73,10 @@ def warehouse_summary_by_category(results: DataFrame) -> DataFrame:
                 _count_status("test_result", "PASS").alias("passed"),
                 _count_status("test_result", "FAIL").alias("failed"),
                 _count_status("test_result", "WARNING").alias("warnings")))
-    t, p = F.col("total_checks"), F.col("passed")
     # round(100 * passed / total, 1), half away from zero, in integer tenths
-    tenths = int_div(p * F.lit(2000) + t, t * F.lit(2))
-    text = F.concat((tenths.cast("decimal(30,0)") * F.lit(0.1).cast("decimal(2,1)")).cast("string"),
-                    F.lit("%"))
-    return per.withColumn("pass_rate", text)
+    tenths = int_div_sql("2000 * passed + total_checks", "2 * total_checks")
+    return per.withColumn("pass_rate", F.expr(
+        f"concat(cast(cast({tenths} AS decimal(30,0)) * 0.1BD AS string), '%')"))
 
 
 def warehouse_failures(results: DataFrame) -> DataFrame:

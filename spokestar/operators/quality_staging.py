@@ -5,8 +5,9 @@ check_description, check_status, record_count, failed_count, pass_rate.
 
 All row-level measures of one staging table (row count, rows missing a
 required field, distinct keys, date rules) are computed by a single
-aggregate, so each staging table is scanned once for its checks; the
-measures are then unpivoted into result rows with ``inline``.  pass_rate is
+aggregate, so each staging table is scanned once for its checks; the raw
+row count is a scalar subquery on the raw table.  The measures are then
+unpivoted into result rows with ``inline``.  pass_rate is
 ``(record - failed) / record * 100`` rounded half away from zero, 0 for an
 empty table, except for the count validation, which reports
 ``staging / raw * 100``.
@@ -16,12 +17,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokestar.functions import percent_or_zero
+from spokestar.functions import percent_or_zero_sql
+from spokestar.functions.text import sql_literal
 from spokestar.operators.staging import AUDIT_RULES
-from spokestar.schemas import FEED_ORDER, staging_table_name
+from spokestar.schemas import staging_table_name
 
 # Columns that must be present on a staged row, per feed.
 REQUIRED_FIELDS: dict[str, tuple[str, ...]] = {
@@ -54,7 +56,7 @@ SUITE_TABLE_ORDER: tuple[str, ...] = (
     "customers", "products", "orders", "order_items", "stores", "staffs", "stocks",
     "brands", "categories")
 
-# Completeness rules: parent feed, its key, child feed, child column.
+# Completeness rules: parent feed, its key, child feed, child column, label.
 COMPLETENESS_RULES: tuple[tuple[str, str, str, str, str], ...] = (
     ("products", "product_id", "stocks", "product_id", "Products without stock info"),
     ("orders", "order_id", "order_items", "order_id", "Orders without order items"),
@@ -65,24 +67,17 @@ RESULT_COLUMNS = ("table_name_", "check_type", "check_description", "check_statu
                   "record_count", "failed_count", "pass_rate")
 
 
-def _any_null(cols: tuple[str, ...]) -> Column:
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return cond
+def _result(table: str, check_type: str, description: str, status: str, record: str, failed: str,
+            rate: str) -> str:
+    """One result row as a ``named_struct`` expression."""
+    return (f"named_struct('table_name_', {sql_literal(table)}, 'check_type', {sql_literal(check_type)}, "
+            f"'check_description', {description}, 'check_status', {status}, "
+            f"'record_count', cast({record} AS bigint), 'failed_count', cast({failed} AS bigint), "
+            f"'pass_rate', cast({rate} AS decimal(5,2)))")
 
 
-def _result(table: str, check_type: str, description: Column, status: Column,
-            record: Column, failed: Column, rate: Column) -> Column:
-    return F.struct(
-        F.lit(table).alias("table_name_"), F.lit(check_type).alias("check_type"),
-        description.alias("check_description"), status.alias("check_status"),
-        record.cast("bigint").alias("record_count"), failed.cast("bigint").alias("failed_count"),
-        rate.cast("decimal(5,2)").alias("pass_rate"))
-
-
-def _pass_fail(failed: Column, bad: str = "FAIL") -> Column:
-    return F.when(failed == 0, "PASS").otherwise(bad)
+def _pass_fail(failed: str, bad: str = "FAIL") -> str:
+    return f"CASE WHEN {failed} = 0 THEN 'PASS' ELSE '{bad}' END"
 
 
 def _duplicate_description(feed: str) -> str:
@@ -97,73 +92,65 @@ def _null_description(feed: str) -> str:
     return base
 
 
-def _null_result(feed: str) -> Column:
-    return _result(staging_table_name(feed), "NULL_CHECK", F.lit(_null_description(feed)),
-                   _pass_fail(F.col("_null_failed")), F.col("_rows"), F.col("_null_failed"),
-                   percent_or_zero(F.col("_rows") - F.col("_null_failed"), F.col("_rows")))
+def _null_result(feed: str) -> str:
+    return _result(staging_table_name(feed), "NULL_CHECK", sql_literal(_null_description(feed)),
+                   _pass_fail("_null_failed"), "_rows", "_null_failed",
+                   percent_or_zero_sql("_rows - _null_failed", "_rows"))
 
 
-def _duplicate_result(feed: str) -> Column:
-    failed = F.col("_rows") - F.col("_keys")
-    return _result(staging_table_name(feed), "DUPLICATE_CHECK", F.lit(_duplicate_description(feed)),
-                   _pass_fail(failed), F.col("_rows"), failed,
-                   percent_or_zero(F.col("_rows") - failed, F.col("_rows")))
+def _duplicate_result(feed: str) -> str:
+    return _result(staging_table_name(feed), "DUPLICATE_CHECK", sql_literal(_duplicate_description(feed)),
+                   _pass_fail("(_rows - _keys)"), "_rows", "_rows - _keys",
+                   percent_or_zero_sql("_keys", "_rows"))
 
 
-def _count_result(feed: str) -> Column:
-    raw, stg = F.col("_raw_rows"), F.col("_rows")
-    failed = F.abs(raw - stg)
+def _count_result(feed: str) -> str:
     return _result(staging_table_name(feed), "COUNT_VALIDATION",
-                   F.concat(F.lit("Raw count: "), raw.cast("string"),
-                            F.lit(", Staging count: "), stg.cast("string")),
-                   F.when(failed * 100 <= raw * 5, "PASS").otherwise("WARNING"),
-                   raw, failed, percent_or_zero(stg, raw))
+                   "concat('Raw count: ', _raw_rows, ', Staging count: ', _rows)",
+                   "CASE WHEN abs(_raw_rows - _rows) * 100 <= _raw_rows * 5 THEN 'PASS' ELSE 'WARNING' END",
+                   "_raw_rows", "abs(_raw_rows - _rows)", percent_or_zero_sql("_rows", "_raw_rows"))
 
 
-def _ship_before_order_result() -> Column:
+def _ship_before_order_result() -> str:
     return _result("stg_orders", "INVALID_DATE_RANGE",
-                   F.lit("Check shipped_date is not before order_date"),
-                   _pass_fail(F.col("_early_ship")), F.col("_rows"), F.col("_early_ship"),
-                   percent_or_zero(F.col("_rows") - F.col("_early_ship"), F.col("_rows")))
+                   sql_literal("Check shipped_date is not before order_date"),
+                   _pass_fail("_early_ship"), "_rows", "_early_ship",
+                   percent_or_zero_sql("_rows - _early_ship", "_rows"))
 
 
-def _future_dates_result() -> Column:
-    return _result("stg_orders", "INVALID_DATE_RANGE", F.lit("Check for future order/shipped dates"),
-                   _pass_fail(F.col("_future")), F.col("_rows"), F.col("_future"),
-                   percent_or_zero(F.col("_rows") - F.col("_future"), F.col("_rows")))
+def _future_dates_result() -> str:
+    return _result("stg_orders", "INVALID_DATE_RANGE", sql_literal("Check for future order/shipped dates"),
+                   _pass_fail("_future"), "_rows", "_future",
+                   percent_or_zero_sql("_rows - _future", "_rows"))
 
 
-def raw_counted_rows(raw: DataFrame, feed: str) -> Column:
+def raw_counted_rows(raw: DataFrame, feed: str):
     """Scalar subquery: raw rows that pass the staging key filter of ``feed``."""
-    required = AUDIT_RULES[feed][0] if feed != "order_items" else ("order_id",)
-    df = raw
-    for c in required:
-        df = df.where(F.col(c).isNotNull())
-    return df.select(F.count(F.lit(1))).scalar()
+    required = ("order_id",) if feed == "order_items" else AUDIT_RULES[feed][0]
+    rows = raw.where(" AND ".join(f"{c} IS NOT NULL" for c in required)) if required else raw
+    return rows.selectExpr("count(1)").scalar()
 
 
 def staging_measures(stg: DataFrame, feed: str, as_of: dt.date | None = None,
                      raw: DataFrame | None = None) -> DataFrame:
     """One row of all row-level measures of staging table ``feed``."""
-    measures = [
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(_any_null(REQUIRED_FIELDS[feed])).alias("_null_failed"),
-        F.count_distinct(*[F.col(k) for k in DUPLICATE_KEYS[feed]]).alias("_keys"),
-    ]
+    any_null = " OR ".join(f"{c} IS NULL" for c in REQUIRED_FIELDS[feed])
+    measures = ["count(1) AS _rows",
+                f"count_if({any_null}) AS _null_failed",
+                f"count(DISTINCT {', '.join(DUPLICATE_KEYS[feed])}) AS _keys"]
     if feed == "orders":
-        measures.append(F.count_if(F.col("shipped_date") < F.col("order_date")).alias("_early_ship"))
+        measures.append("count_if(shipped_date < order_date) AS _early_ship")
         if as_of is not None:
-            limit = F.lit(as_of).cast("date")
-            measures.append(F.count_if((F.col("order_date") > limit) | (F.col("shipped_date") > limit))
-                            .alias("_future"))
-    out = stg.agg(*measures)
+            limit = f"DATE'{as_of.isoformat()}'"
+            measures.append(f"count_if(order_date > {limit} OR shipped_date > {limit}) AS _future")
+    out = stg.selectExpr(*measures)
     if raw is not None:
         out = out.withColumn("_raw_rows", raw_counted_rows(raw, feed))
     return out
 
 
-def _unpivot(measures: DataFrame, results: list[Column]) -> DataFrame:
-    return measures.select(F.inline(F.array(*results))).select(*RESULT_COLUMNS)
+def _unpivot(measures: DataFrame, results: list[str]) -> DataFrame:
+    return measures.selectExpr(f"inline(array({', '.join(results)}))")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -209,18 +196,17 @@ def check_completeness(stg: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for parent, key, child, child_col, label in COMPLETENESS_RULES:
-        keys = stg[parent].where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
-        present = (stg[child].where(F.col(child_col).isNotNull())
-                   .select(F.col(child_col).alias("_k")).distinct()
+        keys = stg[parent].where(f"{key} IS NOT NULL").selectExpr(f"{key} AS _k").distinct()
+        present = (stg[child].where(f"{child_col} IS NOT NULL")
+                   .selectExpr(f"{child_col} AS _k").distinct()
                    .withColumn("_has_child", F.lit(True)))
-        m = (keys.join(present, "_k", "left")
-             .agg(F.count(F.lit(1)).alias("_record"),
-                  F.count_if(F.col("_has_child").isNull()).alias("_failed")))
-        rec, failed = F.col("_record"), F.col("_failed")
+        m = keys.join(present, "_k", "left").selectExpr(
+            "count(1) AS _record", "count_if(_has_child IS NULL) AS _failed")
         parts.append(_unpivot(m, [_result(
             staging_table_name(parent), "COMPLETENESS_CHECK",
-            F.concat(F.lit(label + ": "), failed.cast("string"), F.lit(" out of "), rec.cast("string")),
-            _pass_fail(failed, "WARNING"), rec, failed, percent_or_zero(rec - failed, rec))]))
+            f"concat({sql_literal(label + ': ')}, _failed, ' out of ', _record)",
+            _pass_fail("_failed", "WARNING"), "_record", "_failed",
+            percent_or_zero_sql("_record - _failed", "_record"))]))
     return _union(parts)
 
 

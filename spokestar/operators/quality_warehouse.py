@@ -8,17 +8,17 @@ issue_percentage, where a check reports one, is
 Relationship checks never join whole facts to dimensions: the fact is first
 reduced to one row per key with its row count (combined map-side, so a hot
 key such as a walk-in customer costs one partial row per task), and only
-those key counts meet the dimension's distinct keys.
+those key counts meet the dimension's distinct keys.  Row-level rules on the
+sales fact share a single aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokestar.functions import percent_or_null
-from spokestar.functions.money import line_amount_unrounded
-from spokestar.functions.rates import int_div
+from spokestar.functions import exact_percent_sql, int_div_sql, line_amount_unrounded_sql
+from spokestar.functions.text import sql_literal as lit
 
 RESULT_COLUMNS = ("check_category", "check_name", "table_name", "test_result",
                   "total_rows", "issue_count", "issue_percentage", "message")
@@ -43,18 +43,24 @@ ORPHAN_RULES: tuple[tuple[str, str, str, str], ...] = (
     ("fact_inventory", "store_id", "dim_stores", "Store"),
 )
 
+SALES_FOREIGN_KEYS: tuple[tuple[str, str], ...] = (
+    ("customer_id", "Customer"), ("product_id", "Product"), ("store_id", "Store"),
+    ("staff_id", "Staff"), ("date_id", "Date"))
+
+NULL_PCT = "cast(NULL AS decimal(5,2))"
+
 
-def _result(category: str, name: str, table: str, result: Column, total: Column,
-            issues: Column, pct: Column, message: Column) -> Column:
-    return F.struct(
-        F.lit(category).alias("check_category"), F.lit(name).alias("check_name"),
-        F.lit(table).alias("table_name"), result.alias("test_result"),
-        total.cast("bigint").alias("total_rows"), issues.cast("bigint").alias("issue_count"),
-        pct.cast("decimal(5,2)").alias("issue_percentage"), message.alias("message"))
+def _result(category: str, name: str, table: str, result: str, total: str, issues: str,
+            pct: str, message: str) -> str:
+    """One result row as a ``named_struct`` expression."""
+    return (f"named_struct('check_category', {lit(category)}, 'check_name', {lit(name)}, "
+            f"'table_name', {lit(table)}, 'test_result', {result}, "
+            f"'total_rows', cast({total} AS bigint), 'issue_count', cast({issues} AS bigint), "
+            f"'issue_percentage', cast({pct} AS decimal(5,2)), 'message', {message})")
 
 
-def _rows(df: DataFrame, results: list[Column]) -> DataFrame:
-    return df.select(F.inline(F.array(*results))).select(*RESULT_COLUMNS)
+def _rows(measures: DataFrame, results: list[str]) -> DataFrame:
+    return measures.selectExpr(f"inline(array({', '.join(results)}))")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -64,217 +70,194 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _status(issues: Column, bad: str) -> Column:
-    return F.when(issues == 0, "PASS").otherwise(bad)
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union check results of the same layout."""
+    return _union(parts)
 
 
-def _msg(issues: Column, ok: str, prefix: str, suffix: str) -> Column:
-    return F.when(issues == 0, F.lit(ok)).otherwise(
-        F.concat(F.lit(prefix), issues.cast("string"), F.lit(suffix)))
+def _status(issues: str, bad: str) -> str:
+    return f"CASE WHEN {issues} = 0 THEN 'PASS' ELSE '{bad}' END"
 
 
-def _null_pct() -> Column:
-    return F.lit(None).cast("decimal(5,2)")
+def _msg(issues: str, ok: str, prefix: str, suffix: str) -> str:
+    return f"CASE WHEN {issues} = 0 THEN {lit(ok)} ELSE concat({lit(prefix)}, {issues}, {lit(suffix)}) END"
 
 
 def check_key_uniqueness(dim: DataFrame, table: str, key: str) -> DataFrame:
     """Rows minus distinct non-NULL keys of one dimension; FAIL if any."""
-    m = dim.agg(F.count(F.lit(1)).alias("t"), F.count_distinct(key).alias("d"))
-    issues = F.col("t") - F.col("d")
+    m = dim.selectExpr("count(1) AS t", f"count(DISTINCT {key}) AS d")
     return _rows(m, [_result("Surrogate Keys", "Primary Key Uniqueness", table,
-                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
-                             _msg(issues, f"All {key} values are unique", "Found ",
+                             _status("(t - d)", "FAIL"), "t", "t - d", NULL_PCT,
+                             _msg("(t - d)", f"All {key} values are unique", "Found ",
                                   f" duplicate {key} values"))])
 
 
 def check_null_customer_key(dim_customers: DataFrame) -> DataFrame:
     """NULL primary keys in the customer dimension; FAIL if any."""
-    m = dim_customers.agg(F.count(F.lit(1)).alias("t"),
-                          F.count_if(F.col("customer_id").isNull()).alias("n"))
-    issues = F.col("n")
+    m = dim_customers.selectExpr("count(1) AS t", "count_if(customer_id IS NULL) AS n")
     return _rows(m, [_result("Surrogate Keys", "NULL Primary Key Check", "dim_customers",
-                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
-                             _msg(issues, "No NULL customer_id values found", "Found ",
+                             _status("n", "FAIL"), "t", "n", NULL_PCT,
+                             _msg("n", "No NULL customer_id values found", "Found ",
                                   " NULL customer_id values"))])
 
 
-def _key_counts(fact: DataFrame, key: str) -> DataFrame:
-    return fact.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def _dim_keys(dim: DataFrame, key: str) -> DataFrame:
-    return (dim.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
+    return (dim.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS _k").distinct()
             .withColumn("_known", F.lit(True)))
 
 
 def check_orphan_keys(fact: DataFrame, fact_name: str, key: str, dim: DataFrame,
                       dim_name: str, label: str) -> DataFrame:
     """Fact rows whose non-NULL ``key`` has no row in ``dim``; FAIL if any."""
-    joined = _key_counts(fact, key).join(_dim_keys(dim, key), "_k", "left")
-    m = joined.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("t"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_known").isNull(), F.col("_n"))),
-                   F.lit(0)).alias("i"))
-    issues, total = F.col("i"), F.col("t")
+    key_counts = fact.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    m = key_counts.join(_dim_keys(dim, key), "_k", "left").selectExpr(
+        "coalesce(sum(_n), 0) AS t",
+        "coalesce(sum(CASE WHEN _k IS NOT NULL AND _known IS NULL THEN _n END), 0) AS i")
     noun = "inventory records" if fact_name == "fact_inventory" else "fact records"
     return _rows(m, [_result("Referential Integrity", f"Orphaned {label} Records", fact_name,
-                             _status(issues, "FAIL"), total, issues, percent_or_null(issues, total),
-                             _msg(issues, f"All {key} values have matching dimension records",
+                             _status("i", "FAIL"), "t", "i", exact_percent_sql("i", "t"),
+                             _msg("i", f"All {key} values have matching dimension records",
                                   "Found ", f" {noun} with {key} not in {dim_name}"))])
 
 
-SALES_FOREIGN_KEYS: tuple[tuple[str, str], ...] = (
-    ("customer_id", "Customer"), ("product_id", "Product"), ("store_id", "Store"),
-    ("staff_id", "Staff"), ("date_id", "Date"))
-
-
-def _sales_row_measures(fact_sales: DataFrame) -> DataFrame:
-    any_null = None
-    for k, _ in SALES_FOREIGN_KEYS:
-        any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
-    variance = F.abs(F.col("total_amount") - line_amount_unrounded("quantity", "list_price", "discount"))
-    return fact_sales.agg(
-        F.count(F.lit(1)).alias("t"),
-        F.count_if(any_null).alias("null_fk"),
-        *[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k, _ in SALES_FOREIGN_KEYS],
-        F.count_if(F.col("quantity") < 0).alias("neg_qty"),
-        F.count_if(F.col("list_price") < 0).alias("neg_price"),
-        F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).alias("bad_discount"),
-        F.count_if(variance > F.lit(0.01).cast("decimal(3,2)")).alias("bad_amount"))
+def sales_row_measures(fact_sales: DataFrame) -> DataFrame:
+    """One aggregate over the sales fact feeding every row-level sales rule."""
+    any_null = " OR ".join(f"{k} IS NULL" for k, _ in SALES_FOREIGN_KEYS)
+    variance = f"abs(total_amount - {line_amount_unrounded_sql()})"
+    return fact_sales.selectExpr(
+        "count(1) AS t",
+        f"count_if({any_null}) AS null_fk",
+        *[f"count_if({k} IS NULL) AS null_{k}" for k, _ in SALES_FOREIGN_KEYS],
+        "count_if(quantity < 0) AS neg_qty",
+        "count_if(list_price < 0) AS neg_price",
+        "count_if(discount < 0 OR discount > 1) AS bad_discount",
+        f"count_if({variance} > 0.01BD) AS bad_amount")
 
 
-def _null_fk_result() -> Column:
-    issues, total = F.col("null_fk"), F.col("t")
+def _null_fk_result() -> str:
     parts = []
     for i, (k, label) in enumerate(SALES_FOREIGN_KEYS):
-        parts += [F.lit(("NULL FKs - " if i == 0 else ", ") + f"{label}: "),
-                  F.col(f"null_{k}").cast("string")]
+        parts += [lit(("NULL FKs - " if i == 0 else ", ") + f"{label}: "), f"null_{k}"]
     return _result("Referential Integrity", "NULL Foreign Keys", "fact_sales",
-                   _status(issues, "WARNING"), total, issues, percent_or_null(issues, total),
-                   F.concat(*parts))
+                   _status("null_fk", "WARNING"), "t", "null_fk", exact_percent_sql("null_fk", "t"),
+                   f"concat({', '.join(parts)})")
 
 
 def _non_negative_result(name: str, table: str, col: str, severity: str, what: str,
-                         measure: str) -> Column:
-    issues, total = F.col(measure), F.col("t")
-    return _result("Data Quality", name, table, _status(issues, severity), total, issues,
-                   percent_or_null(issues, total),
-                   _msg(issues, f"No negative {what} found", "Found ", f" records with negative {col}"))
-
-
-def _discount_result() -> Column:
-    issues, total = F.col("bad_discount"), F.col("t")
-    return _result("Data Quality", "Invalid Discount Values", "fact_sales", _status(issues, "FAIL"),
-                   total, issues, percent_or_null(issues, total),
-                   _msg(issues, "All discounts are in valid range (0-1)", "Found ",
+                         measure: str) -> str:
+    return _result("Data Quality", name, table, _status(measure, severity), "t", measure,
+                   exact_percent_sql(measure, "t"),
+                   _msg(measure, f"No negative {what} found", "Found ", f" records with negative {col}"))
+
+
+def _quantity_result() -> str:
+    return _non_negative_result("Negative Quantities", "fact_sales", "quantities", "FAIL",
+                                "quantities", "neg_qty")
+
+
+def _price_result() -> str:
+    return _non_negative_result("Negative Prices", "fact_sales", "list_price", "FAIL", "prices",
+                                "neg_price")
+
+
+def _discount_result() -> str:
+    return _result("Data Quality", "Invalid Discount Values", "fact_sales",
+                   _status("bad_discount", "FAIL"), "t", "bad_discount",
+                   exact_percent_sql("bad_discount", "t"),
+                   _msg("bad_discount", "All discounts are in valid range (0-1)", "Found ",
                         " records with discount outside 0-1 range"))
 
 
-def _amount_result() -> Column:
-    issues, total = F.col("bad_amount"), F.col("t")
+def _amount_result() -> str:
     return _result("Data Quality", "Total Amount Calculation", "fact_sales",
-                   _status(issues, "WARNING"), total, issues, percent_or_null(issues, total),
-                   _msg(issues, "All total_amount calculations are accurate", "Found ",
+                   _status("bad_amount", "WARNING"), "t", "bad_amount",
+                   exact_percent_sql("bad_amount", "t"),
+                   _msg("bad_amount", "All total_amount calculations are accurate", "Found ",
                         " records with total_amount calculation variance > 0.01"))
 
 
+def inventory_measures(fact_inventory: DataFrame) -> DataFrame:
+    return fact_inventory.selectExpr("count(1) AS t", "count_if(stock_quantity < 0) AS neg_stock")
+
+
+def _negative_stock_result() -> str:
+    return _non_negative_result("Negative Stock Quantities", "fact_inventory", "stock_quantity",
+                                "WARNING", "stock quantities", "neg_stock")
+
+
 def check_null_foreign_keys(fact_sales: DataFrame) -> DataFrame:
     """Sales rows with any NULL foreign key, with a count per key; WARNING if any."""
-    return _rows(_sales_row_measures(fact_sales), [_null_fk_result()])
+    return _rows(sales_row_measures(fact_sales), [_null_fk_result()])
 
 
 def check_customer_cardinality(fact_sales: DataFrame) -> DataFrame:
     """Sales to customers is many-to-one; reports average sales rows per customer."""
-    m = (fact_sales.where(F.col("customer_id").isNotNull())
-         .agg(F.count(F.lit(1)).alias("t"), F.count_distinct("customer_id").alias("d")))
-    t, d = F.col("t"), F.col("d")
+    m = fact_sales.where("customer_id IS NOT NULL").selectExpr(
+        "count(1) AS t", "count(DISTINCT customer_id) AS d")
     # round(t / d, 2) half away from zero, in integer arithmetic
-    cents = int_div(t * F.lit(200) + d, d * F.lit(2))
-    avg = (cents.cast("decimal(30,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("string")
-    msg = F.when(d > 0, F.concat(F.lit("Many-to-One relationship confirmed. Avg facts per customer: "),
-                                 avg))
+    average = f"cast(cast({int_div_sql('200 * t + d', '2 * d')} AS decimal(30,0)) * 0.01BD AS string)"
+    msg = (f"CASE WHEN d > 0 THEN concat('Many-to-One relationship confirmed. "
+           f"Avg facts per customer: ', {average}) END")
     return _rows(m, [_result("Relationships", "Cardinality Check", "fact_sales -> dim_customers",
-                             F.when(t > d, "PASS").otherwise("WARNING"), t,
-                             F.lit(None).cast("bigint"), _null_pct(), msg)])
+                             "CASE WHEN t > d THEN 'PASS' ELSE 'WARNING' END", "t",
+                             "cast(NULL AS bigint)", NULL_PCT, msg)])
 
 
 def check_unused_dimension_rows(dim: DataFrame, dim_name: str, fact: DataFrame, key: str,
                                 name: str, noun: str) -> DataFrame:
     """Distinct dimension keys that never occur in the fact; WARNING if any."""
-    used = fact.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct() \
-        .withColumn("_used", F.lit(True))
-    keys = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
-    m = keys.join(used, "_k", "left").agg(F.count(F.lit(1)).alias("t"),
-                                           F.count_if(F.col("_used").isNull()).alias("i"))
-    issues, total = F.col("i"), F.col("t")
-    return _rows(m, [_result("Relationships", name, dim_name, _status(issues, "WARNING"), total, issues,
-                             percent_or_null(issues, total),
-                             F.concat(issues.cast("string"), F.lit(f" {noun} have no sales transactions")))])
+    used = (fact.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS _k").distinct()
+            .withColumn("_used", F.lit(True)))
+    keys = dim.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS _k").distinct()
+    m = keys.join(used, "_k", "left").selectExpr("count(1) AS t", "count_if(_used IS NULL) AS i")
+    return _rows(m, [_result("Relationships", name, dim_name, _status("i", "WARNING"), "t", "i",
+                             exact_percent_sql("i", "t"),
+                             f"concat(i, {lit(f' {noun} have no sales transactions')})")])
 
 
 def check_date_uniqueness(dim_dates: DataFrame) -> DataFrame:
     """Rows minus distinct calendar dates of the date dimension; FAIL if any."""
-    m = dim_dates.agg(F.count(F.lit(1)).alias("t"), F.count_distinct("full_date").alias("d"))
-    issues = F.col("t") - F.col("d")
+    m = dim_dates.selectExpr("count(1) AS t", "count(DISTINCT full_date) AS d")
     return _rows(m, [_result("Relationships", "Date Dimension Continuity", "dim_dates",
-                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
-                             _msg(issues, "All dates are unique, no duplicates found", "Found ",
+                             _status("(t - d)", "FAIL"), "t", "t - d", NULL_PCT,
+                             _msg("(t - d)", "All dates are unique, no duplicates found", "Found ",
                                   " duplicate dates"))])
 
 
 def check_staff_store(dim_staffs: DataFrame, dim_stores: DataFrame) -> DataFrame:
     """Staff whose non-NULL store id is missing from the store dimension; FAIL if any."""
-    stores = _dim_keys(dim_stores, "store_id")
-    joined = dim_staffs.select(F.col("store_id").alias("_k")).join(stores, "_k", "left")
-    m = joined.agg(F.count(F.lit(1)).alias("t"),
-                   F.count_if(F.col("_k").isNotNull() & F.col("_known").isNull()).alias("i"))
-    issues = F.col("i")
+    joined = dim_staffs.selectExpr("store_id AS _k").join(_dim_keys(dim_stores, "store_id"), "_k", "left")
+    m = joined.selectExpr("count(1) AS t", "count_if(_k IS NOT NULL AND _known IS NULL) AS i")
     return _rows(m, [_result("Relationships", "Staff-Store Relationship", "dim_staffs",
-                             _status(issues, "FAIL"), F.col("t"), issues, _null_pct(),
-                             _msg(issues, "All staff members have valid store assignments", "Found ",
+                             _status("i", "FAIL"), "t", "i", NULL_PCT,
+                             _msg("i", "All staff members have valid store assignments", "Found ",
                                   " staff members with invalid store_id"))])
 
 
 def check_non_negative(fact_sales: DataFrame, fact_inventory: DataFrame) -> DataFrame:
     """Negative sales quantities and prices (FAIL), negative stock (WARNING)."""
-    sales = _rows(_sales_row_measures(fact_sales), [
-        _non_negative_result("Negative Quantities", "fact_sales", "quantities", "FAIL",
-                             "quantities", "neg_qty"),
-        _non_negative_result("Negative Prices", "fact_sales", "list_price", "FAIL", "prices",
-                             "neg_price")])
-    return sales.unionByName(_rows(_inventory_measures(fact_inventory), [_negative_stock_result()]))
-
-
-def _inventory_measures(fact_inventory: DataFrame) -> DataFrame:
-    return fact_inventory.agg(F.count(F.lit(1)).alias("t"),
-                              F.count_if(F.col("stock_quantity") < 0).alias("neg_stock"))
-
-
-def _negative_stock_result() -> Column:
-    return _non_negative_result("Negative Stock Quantities", "fact_inventory", "stock_quantity",
-                                "WARNING", "stock quantities", "neg_stock")
+    sales = _rows(sales_row_measures(fact_sales), [_quantity_result(), _price_result()])
+    return sales.unionByName(_rows(inventory_measures(fact_inventory), [_negative_stock_result()]))
 
 
 def check_discount_range(fact_sales: DataFrame) -> DataFrame:
     """Discounts below 0 or above 1; FAIL if any."""
-    return _rows(_sales_row_measures(fact_sales), [_discount_result()])
+    return _rows(sales_row_measures(fact_sales), [_discount_result()])
 
 
 def check_total_amount(fact_sales: DataFrame) -> DataFrame:
     """Stored amounts off their formula by more than one cent; WARNING if any."""
-    return _rows(_sales_row_measures(fact_sales), [_amount_result()])
+    return _rows(sales_row_measures(fact_sales), [_amount_result()])
 
 
 def check_fact_grain(fact: DataFrame, table: str, grain: tuple[str, str]) -> DataFrame:
     """Grain groups holding more than one row (NULLs group together); FAIL if any."""
     groups = fact.groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"))
-    m = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("t"),
-                   F.count_if(F.col("_n") > 1).alias("i"))
-    issues = F.col("i")
-    return _rows(m, [_result("Data Quality", "Fact Grain Validation", table, _status(issues, "FAIL"),
-                             F.col("t"), issues, _null_pct(),
-                             _msg(issues, f"No duplicate grain combinations found ({grain[0]} + {grain[1]} is unique)",
-                                  "Found ", " duplicate combinations at fact grain level"))])
+    m = groups.selectExpr("coalesce(sum(_n), 0) AS t", "count_if(_n > 1) AS i")
+    ok = f"No duplicate grain combinations found ({grain[0]} + {grain[1]} is unique)"
+    return _rows(m, [_result("Data Quality", "Fact Grain Validation", table, _status("i", "FAIL"),
+                             "t", "i", NULL_PCT,
+                             _msg("i", ok, "Found ", " duplicate combinations at fact grain level"))])
 
 
 def warehouse_checks(wh: dict[str, DataFrame]) -> DataFrame:
@@ -282,13 +265,14 @@ def warehouse_checks(wh: dict[str, DataFrame]) -> DataFrame:
 
     Row-level sales rules (NULL keys, signs, discount, amount) share one
     aggregate over the sales fact; each relationship check reduces the fact
-    to key counts first.
+    to key counts first.  The inputs should be materialised tables (for
+    example the published warehouse), since every check reads them.
     """
     fs, fi = wh["fact_sales"], wh["fact_inventory"]
     parts = [check_key_uniqueness(wh[d], d, k) for d, k in DIMENSION_KEYS]
     parts.append(check_null_customer_key(wh["dim_customers"]))
     parts += [check_orphan_keys(wh[f], f, k, wh[d], d, label) for f, k, d, label in ORPHAN_RULES]
-    sales_m = _sales_row_measures(fs)
+    sales_m = sales_row_measures(fs)
     parts.append(_rows(sales_m, [_null_fk_result()]))
     parts.append(check_customer_cardinality(fs))
     parts.append(check_unused_dimension_rows(wh["dim_customers"], "dim_customers", fs, "customer_id",
@@ -297,13 +281,9 @@ def warehouse_checks(wh: dict[str, DataFrame]) -> DataFrame:
                                              "Unused Products in Sales", "products"))
     parts.append(check_date_uniqueness(wh["dim_dates"]))
     parts.append(check_staff_store(wh["dim_staffs"], wh["dim_stores"]))
-    parts.append(_rows(sales_m, [
-        _non_negative_result("Negative Quantities", "fact_sales", "quantities", "FAIL",
-                             "quantities", "neg_qty"),
-        _non_negative_result("Negative Prices", "fact_sales", "list_price", "FAIL", "prices",
-                             "neg_price"),
-        _discount_result(), _amount_result()]))
-    parts.append(_rows(_inventory_measures(fi), [_negative_stock_result()]))
+    parts.append(_rows(sales_m, [_quantity_result(), _price_result(), _discount_result(),
+                                 _amount_result()]))
+    parts.append(_rows(inventory_measures(fi), [_negative_stock_result()]))
     parts.append(check_fact_grain(fs, "fact_sales", ("order_id", "product_id")))
     parts.append(check_fact_grain(fi, "fact_inventory", ("store_id", "product_id")))
     # Number the rows in report order: each part carries its position, and
@@ -314,11 +294,6 @@ def warehouse_checks(wh: dict[str, DataFrame]) -> DataFrame:
     return ordered.select(F.row_number().over(w).cast("bigint").alias("check_id"), *RESULT_COLUMNS)
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    """Union check results of the same layout."""
-    return _union(parts)
-
-
 def orphan_sales(fact_sales: DataFrame, dim_customers: DataFrame, limit: int = 100) -> DataFrame:
     """Up to ``limit`` sales rows whose non-NULL customer id is unknown.
 
@@ -328,8 +303,8 @@ def orphan_sales(fact_sales: DataFrame, dim_customers: DataFrame, limit: int = 1
     broadcasts when the set of unknown ids is small.  Which rows are returned
     is open; the cap is the point of the drill-down.
     """
-    known = dim_customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    unknown = (fact_sales.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    known = dim_customers.where("customer_id IS NOT NULL").select("customer_id").distinct()
+    unknown = (fact_sales.where("customer_id IS NOT NULL").select("customer_id").distinct()
                .join(known, "customer_id", "left_anti"))
     return (fact_sales.join(unknown, "customer_id", "left_semi")
             .select("order_id", "customer_id", "product_id", "quantity", "total_amount")

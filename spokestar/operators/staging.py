@@ -12,35 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokestar.functions import full_name, line_sales, state_label, trim_spaces
+from spokestar.functions import full_name_sql, line_sales_sql, state_label_sql
 from spokestar.schemas import FEED_ORDER, staging_table_name
 
 
 def stg_brands(raw: DataFrame) -> DataFrame:
     """Brands with trimmed names; NULL ids and names are kept."""
-    return raw.select("brand_id", trim_spaces("brand_name").alias("brand_name")).distinct()
+    return raw.selectExpr("brand_id", "trim(brand_name) AS brand_name").distinct()
 
 
 def stg_categories(raw: DataFrame) -> DataFrame:
     """Categories with trimmed names; NULL ids and names are kept."""
-    return raw.select("category_id", trim_spaces("category_name").alias("category_name")).distinct()
+    return raw.selectExpr("category_id", "trim(category_name) AS category_name").distinct()
 
 
 def stg_products(raw: DataFrame) -> DataFrame:
     """Products with an id: trimmed name, model year dropped."""
-    return (raw.where(F.col("product_id").isNotNull())
-            .select("product_id", trim_spaces("product_name").alias("product_name"),
-                    "brand_id", "category_id", "list_price")
+    return (raw.where("product_id IS NOT NULL")
+            .selectExpr("product_id", "trim(product_name) AS product_name", "brand_id",
+                        "category_id", "list_price")
             .distinct())
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
     """Customers with an id: full name, trimmed city, state label; contact details dropped."""
-    return (raw.where(F.col("customer_id").isNotNull())
-            .select("customer_id",
-                    full_name("first_name", "last_name").alias("customer_name"),
-                    trim_spaces("city").alias("city"),
-                    state_label("state").alias("state"))
+    return (raw.where("customer_id IS NOT NULL")
+            .selectExpr("customer_id",
+                        full_name_sql("first_name", "last_name") + " AS customer_name",
+                        "trim(city) AS city",
+                        state_label_sql("state") + " AS state")
             .distinct())
 
 
@@ -49,41 +49,40 @@ def stg_orders(raw: DataFrame) -> DataFrame:
 
     Status and required date are dropped; orders of every status stay.
     """
-    return (raw.where(F.col("order_id").isNotNull())
-            .select("order_id", "customer_id", "order_date",
-                    F.coalesce("shipped_date", "required_date").alias("shipped_date"),
-                    "store_id", "staff_id")
+    return (raw.where("order_id IS NOT NULL")
+            .selectExpr("order_id", "customer_id", "order_date",
+                        "coalesce(shipped_date, required_date) AS shipped_date",
+                        "store_id", "staff_id")
             .distinct())
 
 
 def stg_order_items(raw: DataFrame) -> DataFrame:
     """Order lines with an order id, plus the exact line ``sales`` amount."""
-    return (raw.where(F.col("order_id").isNotNull())
-            .select("order_id", "item_id", "product_id", "quantity", "list_price", "discount",
-                    line_sales("list_price", "quantity", "discount").alias("sales"))
+    return (raw.where("order_id IS NOT NULL")
+            .selectExpr("order_id", "item_id", "product_id", "quantity", "list_price", "discount",
+                        line_sales_sql() + " AS sales")
             .distinct())
 
 
 def stg_stores(raw: DataFrame) -> DataFrame:
     """Stores with an id: trimmed name and city, state label; contacts dropped."""
-    return (raw.where(F.col("store_id").isNotNull())
-            .select("store_id", trim_spaces("store_name").alias("store_name"),
-                    trim_spaces("city").alias("city"), state_label("state").alias("state"))
+    return (raw.where("store_id IS NOT NULL")
+            .selectExpr("store_id", "trim(store_name) AS store_name", "trim(city) AS city",
+                        state_label_sql("state") + " AS state")
             .distinct())
 
 
 def stg_staffs(raw: DataFrame) -> DataFrame:
     """Staff with an id: full name, store, manager (0 when none); inactive staff stay."""
-    return (raw.where(F.col("staff_id").isNotNull())
-            .select("staff_id", full_name("first_name", "last_name").alias("staff_name"),
-                    "store_id",
-                    F.coalesce(F.col("manager_id"), F.lit(0).cast("bigint")).alias("manager_id"))
+    return (raw.where("staff_id IS NOT NULL")
+            .selectExpr("staff_id", full_name_sql("first_name", "last_name") + " AS staff_name",
+                        "store_id", "coalesce(manager_id, 0L) AS manager_id")
             .distinct())
 
 
 def stg_stocks(raw: DataFrame) -> DataFrame:
     """Stock rows with both a store and a product id."""
-    return (raw.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    return (raw.where("store_id IS NOT NULL AND product_id IS NOT NULL")
             .select("store_id", "product_id", "quantity")
             .distinct())
 
@@ -115,7 +114,7 @@ def standardize_state_codes(*raw_tables: DataFrame, column: str = "state") -> Da
     for df in raw_tables:
         part = df.select(F.col(column).alias("state_code"))
         codes = part if codes is None else codes.unionByName(part)
-    return codes.distinct().select("state_code", state_label("state_code").alias("state_name"))
+    return codes.distinct().selectExpr("state_code", state_label_sql("state_code") + " AS state_name")
 
 
 # Raw duplicate audit: feed -> (columns that must be non-NULL for a row to be
@@ -133,11 +132,8 @@ AUDIT_RULES: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
 }
 
 
-def _counted_rows(df: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    cond = None
-    for c in required:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df if cond is None else df.where(cond)
+def _present_sql(cols: tuple[str, ...]) -> str:
+    return " AND ".join(f"{c} IS NOT NULL" for c in cols) or "TRUE"
 
 
 def duplicate_audit(raw: dict[str, DataFrame], approximate: bool = False,
@@ -155,25 +151,20 @@ def duplicate_audit(raw: dict[str, DataFrame], approximate: bool = False,
         if feed not in raw:
             continue
         required, keys = AUDIT_RULES[feed]
-        rows = _counted_rows(raw[feed], required)
         if approximate:
-            # HLL++ counts distinct non-NULL values; a composite key is hashed
-            # only when every member is present, like the exact count.
-            present = None
-            for k in keys:
-                present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
-            key = F.col(keys[0]) if len(keys) == 1 else F.when(present, F.xxhash64(*keys))
-            distinct = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)), F.lit(0))
+            # A composite key is hashed only when every member is present,
+            # so tuples with a NULL member are skipped like the exact count.
+            key = keys[0] if len(keys) == 1 else (
+                f"CASE WHEN {_present_sql(keys)} THEN xxhash64({', '.join(keys)}) END")
+            distinct = f"coalesce(hll_sketch_estimate(hll_sketch_agg({key}, {lg_config_k})), 0)"
+            count = f"greatest(count(1) - {distinct}, 0)"
         else:
-            distinct = F.count_distinct(*[F.col(k) for k in keys])
-        agg = rows.agg((F.count(F.lit(1)) - distinct).alias("duplicate_count"))
-        if approximate:
-            agg = agg.select(F.greatest(F.col("duplicate_count"), F.lit(0)).alias("duplicate_count"))
-        parts.append(agg.select(
-            F.lit(staging_table_name(feed)).alias("table_name_"),
-            F.when(F.col("duplicate_count") > 0, "DUPLICATE FOUND")
-             .otherwise("NO DUPLICATE").alias("duplicate_status"),
-            F.col("duplicate_count").cast("bigint").alias("duplicate_count")))
+            count = f"count(1) - count(DISTINCT {', '.join(keys)})"
+        rows = raw[feed].where(_present_sql(required)) if required else raw[feed]
+        parts.append(rows.selectExpr(f"cast({count} AS bigint) AS n").selectExpr(
+            f"'{staging_table_name(feed)}' AS table_name_",
+            "CASE WHEN n > 0 THEN 'DUPLICATE FOUND' ELSE 'NO DUPLICATE' END AS duplicate_status",
+            "n AS duplicate_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

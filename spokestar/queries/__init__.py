@@ -31,7 +31,8 @@ from spokestar.plans.layers import AUDIT_HISTORY, AUDIT_SCHEMA
 from spokestar.plans.order_lines import quarantine_order_lines
 from spokestar.plans.quality import number_staging_results, staging_results
 from spokestar.plans.run import load_history as read_load_history
-from spokestar.session import new_workspace
+from spokestar.plans.run import run_concurrently
+from spokestar.session import ensure_checkpoint_dir, new_workspace
 from spokestar.sources.feeds import read_raw_tables
 from spokestar.sources.layers import LayerStore
 
@@ -64,6 +65,31 @@ def warehouse_layer(spark: SparkSession, source_dir: str, with_ids: bool = False
                                  with_ids=with_ids)
 
 
+def materialized_warehouse(spark: SparkSession, source_dir: str,
+                           as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """The seven warehouse tables, each computed once and checkpointed.
+
+    Queries that read many warehouse tables (the check suites) run over
+    these: the checkpoint cuts the lineage, so every check scans a stored
+    table instead of re-deriving dimensions and facts from the raw feeds.
+    Checkpoints go to the session's shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    stg = staging_layer(spark, source_dir)
+    wh = model.build_warehouse(stg, as_of or today(), with_ids=False)
+    first = run_concurrently([(name, wh[name].checkpoint) for name in
+                              ("dim_products", "dim_customers", "dim_stores", "dim_staffs",
+                               "dim_dates", "fact_inventory")])
+    done = {}
+    for name, table, err in first:
+        if err is not None:
+            raise err
+        done[name] = table
+    done["fact_sales"] = model.fact_sales_rows(stg["order_items"], stg["orders"],
+                                               done["dim_dates"]).checkpoint()
+    return done
+
+
 def fresh_store(spark: SparkSession, purpose: str) -> LayerStore:
     """A layer store in a new folder under the session's shared folder."""
     return LayerStore(spark, new_workspace(spark, purpose))
@@ -337,7 +363,7 @@ def staging_detail_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------- warehouse checks
 def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated primary keys in each dimension."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.union_all([qw.check_key_uniqueness(wh[d], d, k) for d, k in qw.DIMENSION_KEYS])
 
 
@@ -348,7 +374,7 @@ def check_null_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose foreign key has no dimension row."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.union_all([qw.check_orphan_keys(wh[f], f, k, wh[d], d, label)
                          for f, k, d, label in qw.ORPHAN_RULES])
 
@@ -365,7 +391,7 @@ def check_customer_cardinality(spark: SparkSession, source_dir: str) -> DataFram
 
 def check_unused_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and products without sales."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.check_unused_dimension_rows(
         wh["dim_customers"], "dim_customers", wh["fact_sales"], "customer_id",
         "Unused Dimension Records", "customers").unionByName(qw.check_unused_dimension_rows(
@@ -380,13 +406,13 @@ def check_date_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_staff_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staff assigned to unknown stores."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.check_staff_store(wh["dim_staffs"], wh["dim_stores"])
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative quantities, prices and stock."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.check_non_negative(wh["fact_sales"], wh["fact_inventory"])
 
 
@@ -402,14 +428,14 @@ def check_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key combinations on more than one fact row."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.check_fact_grain(wh["fact_sales"], "fact_sales", ("order_id", "product_id")).unionByName(
         qw.check_fact_grain(wh["fact_inventory"], "fact_inventory", ("store_id", "product_id")))
 
 
 def warehouse_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 26 warehouse results of one run, numbered and timed."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir)
     return qw.warehouse_checks(wh).withColumn("checked_at", F.lit(RunContext().started_at)
                                               .cast("timestamp"))
 

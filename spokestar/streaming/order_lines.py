@@ -31,7 +31,7 @@ from spokestar.operators.analytics import SALES_TYPE
 from spokestar.operators.model import dim_dates, dim_stores
 from spokestar.operators.staging import stg_order_items
 from spokestar.schemas import feed_schema
-from spokestar.functions import line_amount
+from spokestar.functions import line_amount_sql
 from spokestar.sources.layers import LayerStore
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -113,8 +113,7 @@ def run_monthly_store_sales_stream(spark: SparkSession, staged_dir: str, context
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(staged_dir)
-    amounts = lines.select("order_id", line_amount("quantity", "list_price", "discount")
-                           .alias("total_amount"))
+    amounts = lines.selectExpr("order_id", line_amount_sql() + " AS total_amount")
     totals = (amounts.join(context, "order_id")
               .groupBy("year", "month", "store_name")
               .agg(F.sum("total_amount").cast(SALES_TYPE).alias("monthly_sales")))
