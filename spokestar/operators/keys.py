@@ -124,3 +124,31 @@ def enforce_primary_key(df: DataFrame, key: str) -> DataFrame:
     """
     violations = key_violations(df, key).select(F.count(F.lit(1))).scalar()
     return df.where(violations == F.lit(0))
+
+
+def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """``df`` with ``id_col`` numbering its rows 1..n in an open order.
+
+    For tables whose ids only need to be dense (fact rows), this is the
+    cheapest distributed numbering: the rows are checkpointed to the shared
+    checkpoint folder, which fixes their partitions; one aggregate counts the
+    rows of each partition (a table of one row per partition, prefix-summed
+    and broadcast back), and each row's id is its partition's offset plus its
+    position in the partition.  Nothing is sorted and no row is shuffled.
+    The checkpoint also makes the numbering survive executor loss: a lost
+    partition is re-read from the checkpoint, with the same rows.
+    """
+    from spokestar.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cols = list(df.columns)
+    located = (df.checkpoint()
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_pos", F.monotonically_increasing_id()))
+    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # monotonically_increasing_id is (partition << 33) + position in partition
+    position = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (located.join(F.broadcast(offsets), "_part")
+            .select((F.col("_offset") + position + 1).cast("bigint").alias(id_col), *cols))

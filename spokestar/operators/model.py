@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokestar.functions import line_amount_sql, week_of_year_sunday_sql
 from spokestar.operators.joins import lookup_join
-from spokestar.operators.keys import dense_ids, enforce_primary_key, ordered_ids
+from spokestar.operators.keys import enforce_primary_key, ordered_ids, partition_ids
 
 
 def dim_products_rows(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
@@ -104,8 +104,8 @@ FACT_SALES_COLUMNS = (
 
 
 def fact_sales(items: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sales fact with a dense ``sales_id`` 1..n."""
-    return dense_ids(fact_sales_rows(items, orders, dates), "sales_id").select(*FACT_SALES_COLUMNS)
+    """Sales fact with a dense ``sales_id`` 1..n (in an open order)."""
+    return partition_ids(fact_sales_rows(items, orders, dates), "sales_id").select(*FACT_SALES_COLUMNS)
 
 
 def fact_inventory_rows(stocks: DataFrame, as_of: dt.date) -> DataFrame:
@@ -115,8 +115,8 @@ def fact_inventory_rows(stocks: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def fact_inventory(stocks: DataFrame, as_of: dt.date) -> DataFrame:
-    """Inventory fact with a dense ``inventory_id`` 1..n."""
-    return dense_ids(fact_inventory_rows(stocks, as_of), "inventory_id").select(
+    """Inventory fact with a dense ``inventory_id`` 1..n (in an open order)."""
+    return partition_ids(fact_inventory_rows(stocks, as_of), "inventory_id").select(
         "inventory_id", "store_id", "product_id", "stock_quantity", "last_updated")
 
 

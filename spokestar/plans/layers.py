@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokestar.operators import model, staging
-from spokestar.operators.keys import dense_ids, key_violations
+from spokestar.operators.keys import key_violations, partition_ids
 from spokestar.plans.run import RunContext, StatusLog, error_text, run_concurrently
 from spokestar.schemas import (DIMENSION_KEYS, FEED_ORDER, WAREHOUSE_SCHEMAS, raw_table_name,
                                staging_table_name)
@@ -57,7 +57,7 @@ def refresh_staging(spark: SparkSession, store: LayerStore, run: RunContext) ->
 
     def audit() -> None:
         rows = staging.duplicate_audit(raw).collect()
-        first = store.next_id(AUDIT_HISTORY, AUDIT_SCHEMA, "id")
+        first = store.next_id(AUDIT_HISTORY, AUDIT_SCHEMA, "id", len(rows))
         checked = RunContext.now()
         store.append(AUDIT_HISTORY, spark.createDataFrame(
             [(first + i, r["table_name_"], r["duplicate_status"], r["duplicate_count"], checked)
@@ -144,7 +144,7 @@ def refresh_warehouse(spark: SparkSession, store: LayerStore, run: RunContext) -
         dates = store.read_version(written["dim_dates"][1])
         rows = model.fact_sales_rows(stg["order_items"], stg["orders"], dates)
         return store.write_version("fact_sales",
-                                   dense_ids(rows, "sales_id").select(*model.FACT_SALES_COLUMNS))
+                                   partition_ids(rows, "sales_id").select(*model.FACT_SALES_COLUMNS))
 
     def inventory():
         need("stocks")

@@ -42,7 +42,7 @@ def staging_quality_suite(spark: SparkSession, store: LayerStore, run: RunContex
     """Run the 32 staging checks, append them to the history and return them."""
     raw = published_layer(store, raw_table_name)
     stg = published_layer(store, staging_table_name)
-    first = store.next_id(STAGING_RESULTS, STAGING_RESULTS_SCHEMA, "check_id")
+    first = store.next_id(STAGING_RESULTS, STAGING_RESULTS_SCHEMA, "check_id", 32)
     batch = number_staging_results(staging_checks(raw, stg, run.as_of), first,
                                    RunContext.now(), run.batch_tag("QualityCheck_"))
     store.append(STAGING_RESULTS, batch)

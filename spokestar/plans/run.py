@@ -65,7 +65,7 @@ class StatusLog:
     def flush(self, spark: SparkSession, store: LayerStore) -> DataFrame:
         """Append the statuses to the load log; return them as a DataFrame."""
         statuses = spark.createDataFrame(self.rows, STATUS_SCHEMA)
-        first = store.next_id(LOAD_LOG, LOAD_LOG_SCHEMA, "load_id")
+        first = store.next_id(LOAD_LOG, LOAD_LOG_SCHEMA, "load_id", len(self.rows))
         numbered = spark.createDataFrame(
             [(first + i, t, b, s, m, ts) for i, (t, s, m, b, ts) in enumerate(self.rows)],
             LOAD_LOG_SCHEMA)

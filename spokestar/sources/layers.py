@@ -44,6 +44,7 @@ class LayerStore:
         self._latest: dict[str, str] | None = None
         self._created: set[str] = set()
         self._schemas: dict[str, str] = {}
+        self._next_ids: dict[tuple[str, str], int] = {}
         # Called with the table name after each committed publication; lets a
         # caller observe progress (for example to report or to stop a run).
         self.on_publish = on_publish
@@ -159,7 +160,16 @@ class LayerStore:
         self._ensure(self.history_path(name), schema)
         return self.spark.read.schema(schema).parquet(self.history_path(name))
 
-    def next_id(self, name: str, schema: str | StructType, id_col: str) -> int:
-        """One more than the largest ``id_col`` stored in history ``name``."""
-        top = self.history(name, schema).agg(F.max(id_col)).first()[0]
-        return 1 if top is None else int(top) + 1
+    def next_id(self, name: str, schema: str | StructType, id_col: str, count: int = 1) -> int:
+        """Reserve ``count`` ids after the largest ``id_col`` of history ``name``.
+
+        The stored maximum is read once per store object; later reservations
+        continue from memory (one writer per root).
+        """
+        key = (name, id_col)
+        if key not in self._next_ids:
+            top = self.history(name, schema).agg(F.max(id_col)).first()[0]
+            self._next_ids[key] = 1 if top is None else int(top) + 1
+        first = self._next_ids[key]
+        self._next_ids[key] = first + count
+        return first
