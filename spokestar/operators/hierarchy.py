@@ -6,7 +6,8 @@ round, each unresolved member jumps to the current target of its current
 target, so the covered path length doubles and ``ceil(log2(depth)) + 1``
 rounds resolve every chain.  Each round is a self-join on the member id
 (skewed targets, such as the head of the chain, are split by adaptive
-execution) followed by a checkpoint that cuts the lineage.
+execution) whose result is written to the shared folder, which cuts the
+lineage so each round plans and runs over a stored table.
 
 A member on or leading into a cycle never resolves.  While any resolvable
 member is left, every round resolves at least one more member, so the job
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokestar.session import ensure_checkpoint_dir
+from spokestar.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -30,18 +31,16 @@ def reporting_chain(staffs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     it is not 0 and names an existing staff id.  Returns staff_id,
     top_manager_id and levels; both are NULL for members caught in a cycle.
     """
-    spark = staffs.sparkSession
-    ensure_checkpoint_dir(spark)
     members = (staffs.where(F.col("staff_id").isNotNull())
                .groupBy("staff_id").agg(F.min("manager_id").alias("manager_id")))
     known = members.select(F.col("staff_id").alias("_known_id"))
     linked = members.join(known, members["manager_id"] == known["_known_id"], "left")
     valid = (F.col("manager_id") != 0) & F.col("_known_id").isNotNull()
-    state = linked.select(
+    state = materialize(linked.select(
         "staff_id",
         F.when(valid, F.col("manager_id")).otherwise(F.col("staff_id")).alias("top"),
         F.when(valid, F.lit(1)).otherwise(F.lit(0)).alias("levels"),
-        (~valid).alias("done")).checkpoint()
+        (~valid).alias("done")), "chain")
 
     unresolved = state.where(~F.col("done")).count()
     for _ in range(max_rounds):
@@ -51,11 +50,11 @@ def reporting_chain(staffs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
                               F.col("levels").alias("_t_levels"), F.col("done").alias("_t_done"))
         jumped = state.join(target, state["top"] == target["_t"], "left")
         moving = ~F.col("done")
-        state = jumped.select(
+        state = materialize(jumped.select(
             "staff_id",
             F.when(moving, F.col("_t_top")).otherwise(F.col("top")).alias("top"),
             F.when(moving, F.col("levels") + F.col("_t_levels")).otherwise(F.col("levels")).alias("levels"),
-            F.when(moving, F.col("_t_done")).otherwise(F.col("done")).alias("done")).checkpoint()
+            F.when(moving, F.col("_t_done")).otherwise(F.col("done")).alias("done")), "chain")
         left = state.where(~F.col("done")).count()
         if left == unresolved:
             break

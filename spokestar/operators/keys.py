@@ -130,19 +130,18 @@ def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
     """``df`` with ``id_col`` numbering its rows 1..n in an open order.
 
     For tables whose ids only need to be dense (fact rows), this is the
-    cheapest distributed numbering: the rows are checkpointed to the shared
-    checkpoint folder, which fixes their partitions; one aggregate counts the
-    rows of each partition (a table of one row per partition, prefix-summed
-    and broadcast back), and each row's id is its partition's offset plus its
+    cheapest distributed numbering: the rows are written once to the shared
+    folder, which fixes their partitions; one aggregate counts the rows of
+    each partition (a table of one row per partition, prefix-summed and
+    broadcast back), and each row's id is its partition's offset plus its
     position in the partition.  Nothing is sorted and no row is shuffled.
-    The checkpoint also makes the numbering survive executor loss: a lost
-    partition is re-read from the checkpoint, with the same rows.
+    A lost executor's partitions are re-read from the shared folder with the
+    same rows, so the numbering survives executor loss.
     """
-    from spokestar.session import ensure_checkpoint_dir
+    from spokestar.session import materialize
 
-    ensure_checkpoint_dir(df.sparkSession)
     cols = list(df.columns)
-    located = (df.checkpoint()
+    located = (materialize(df, "numbered")
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

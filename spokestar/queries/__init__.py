@@ -32,7 +32,7 @@ from spokestar.plans.order_lines import quarantine_order_lines
 from spokestar.plans.quality import number_staging_results, staging_results
 from spokestar.plans.run import load_history as read_load_history
 from spokestar.plans.run import run_concurrently
-from spokestar.session import ensure_checkpoint_dir, new_workspace
+from spokestar.session import materialize, new_workspace
 from spokestar.sources.feeds import read_raw_tables
 from spokestar.sources.layers import LayerStore
 
@@ -67,17 +67,15 @@ def warehouse_layer(spark: SparkSession, source_dir: str, with_ids: bool = False
 
 def materialized_warehouse(spark: SparkSession, source_dir: str,
                            as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The seven warehouse tables, each computed once and checkpointed.
+    """The seven warehouse tables, each computed once and stored.
 
     Queries that read many warehouse tables (the check suites) run over
-    these: the checkpoint cuts the lineage, so every check scans a stored
-    table instead of re-deriving dimensions and facts from the raw feeds.
-    Checkpoints go to the session's shared checkpoint folder.
+    these: every check scans a stored Parquet table in the session's shared
+    folder instead of re-deriving dimensions and facts from the raw feeds.
     """
-    ensure_checkpoint_dir(spark)
     stg = staging_layer(spark, source_dir)
     wh = model.build_warehouse(stg, as_of or today(), with_ids=False)
-    first = run_concurrently([(name, wh[name].checkpoint) for name in
+    first = run_concurrently([(name, lambda n=name: materialize(wh[n], n)) for name in
                               ("dim_products", "dim_customers", "dim_stores", "dim_staffs",
                                "dim_dates", "fact_inventory")])
     done = {}
@@ -85,8 +83,8 @@ def materialized_warehouse(spark: SparkSession, source_dir: str,
         if err is not None:
             raise err
         done[name] = table
-    done["fact_sales"] = model.fact_sales_rows(stg["order_items"], stg["orders"],
-                                               done["dim_dates"]).checkpoint()
+    done["fact_sales"] = materialize(
+        model.fact_sales_rows(stg["order_items"], stg["orders"], done["dim_dates"]), "fact_sales")
     return done
 
 

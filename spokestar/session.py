@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,3 +43,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused directory under :func:`shared_dir` for one job run."""
     return f"{shared_dir(spark)}/spokestar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under :func:`shared_dir` and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    a single time, stores it columnar (later scans read only the columns
+    they need) and fixes the partitioning: the same files always split into
+    the same partitions, with rows in the same order.  A lost executor's
+    work is re-read from the shared folder.  The folder is new and unique to
+    this call.
+    """
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
