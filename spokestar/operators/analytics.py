@@ -77,9 +77,15 @@ def store_scorecard(fact_sales: DataFrame, fact_inventory: DataFrame,
 
     A name missing on one side gets NULL there; the NULL name matches itself.
     """
-    sales = sales_by_store(fact_sales, dim_stores).withColumnRenamed("store_name", "_s")
-    stock = stock_by_store_name(fact_inventory, dim_stores).withColumnRenamed("store_name", "_i")
-    joined = sales.join(stock, sales["_s"].eqNullSafe(stock["_i"]), "full_outer")
+    return combine_scorecard(sales_by_store(fact_sales, dim_stores),
+                             stock_by_store_name(fact_inventory, dim_stores))
+
+
+def combine_scorecard(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Full outer join of per-name sales and stock; the NULL name matches itself."""
+    s = sales.withColumnRenamed("store_name", "_s")
+    i = stock.withColumnRenamed("store_name", "_i")
+    joined = s.join(i, s["_s"].eqNullSafe(i["_i"]), "full_outer")
     return joined.select(F.coalesce("_s", "_i").alias("store_name"), "total_sales", "current_stock")
 
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestar.operators import analytics, model, staging
+from spokestar.operators import analytics, model, rollups, staging
 from spokestar.operators import quality_reports as reports
 from spokestar.operators import quality_staging as qs
 from spokestar.operators import quality_warehouse as qw
@@ -221,28 +221,33 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- analytics
 def warehouse_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows, inventory rows and customers, as one row."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.warehouse_volumes(spark, wh["fact_sales"], wh["fact_inventory"],
-                                       wh["dim_customers"])
+    stg = staging_layer(spark, source_dir)
+    return spark.range(1).select(
+        rollups.sales_row_count(stg["order_items"], stg["orders"]).scalar().alias("sales_volume"),
+        stg["stocks"].selectExpr("count(1)").scalar().alias("inventory_volume"),
+        model.dim_customers(stg["customers"]).selectExpr("count(customer_id)").scalar()
+        .alias("no_of_customers"))
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per calendar month and store name (the flagship report)."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.sales_by_month(wh["fact_sales"], wh["dim_stores"], wh["dim_dates"])
+    stg = staging_layer(spark, source_dir)
+    return rollups.sales_by_month(stg["order_items"], stg["orders"], model.dim_stores(stg["stores"]))
 
 
 def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per store name."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.sales_by_store(wh["fact_sales"], wh["dim_stores"])
+    stg = staging_layer(spark, source_dir)
+    return rollups.sales_by_store(stg["order_items"], stg["orders"], model.dim_stores(stg["stores"]))
 
 
 def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with store, product, customer and date."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.sales_summary(wh["fact_sales"], wh["dim_products"], wh["dim_customers"],
-                                   wh["dim_stores"], wh["dim_dates"])
+    stg = staging_layer(spark, source_dir)
+    return rollups.sales_summary(
+        stg["order_items"], stg["orders"],
+        model.dim_products(stg["products"], stg["brands"], stg["categories"]),
+        model.dim_customers(stg["customers"]), model.dim_stores(stg["stores"]))
 
 
 def inventory_details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,21 +264,26 @@ def inventory_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-time sales and current stock per store name."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.store_scorecard(wh["fact_sales"], wh["fact_inventory"], wh["dim_stores"])
+    stg = staging_layer(spark, source_dir)
+    stores = model.dim_stores(stg["stores"])
+    sales = rollups.sales_by_store(stg["order_items"], stg["orders"], stores)
+    stock = analytics.stock_by_store_name(model.fact_inventory_rows(stg["stocks"], today()), stores)
+    return analytics.combine_scorecard(sales, stock)
 
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per calendar month and product category."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.monthly_sales_by_category(wh["fact_sales"], wh["dim_products"], wh["dim_dates"])
+    stg = staging_layer(spark, source_dir)
+    return rollups.monthly_sales_by_category(
+        stg["order_items"], stg["orders"],
+        model.dim_products(stg["products"], stg["brands"], stg["categories"]))
 
 
 def approx_distinct_customers_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per calendar month and store name."""
-    wh = warehouse_layer(spark, source_dir)
-    return analytics.approx_distinct_customers_by_store_month(wh["fact_sales"], wh["dim_stores"],
-                                                              wh["dim_dates"])
+    stg = staging_layer(spark, source_dir)
+    return rollups.distinct_customers_by_store_month(stg["order_items"], stg["orders"],
+                                                     model.dim_stores(stg["stores"]))
 
 
 def orphan_sales_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
