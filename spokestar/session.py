@@ -34,12 +34,6 @@ def shared_dir(spark: SparkSession) -> str:
         "(for example an HDFS or object-store path)")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under :func:`shared_dir`."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused directory under :func:`shared_dir` for one job run."""
     return f"{shared_dir(spark)}/spokestar/{purpose}-{uuid.uuid4().hex[:12]}"

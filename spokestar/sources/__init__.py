@@ -1,12 +1,11 @@
 """Reading feeds and storing warehouse layers."""
 
 from spokestar.sources.csv_feeds import read_csv_feed, write_csv_feed
-from spokestar.sources.feeds import bind_by_position, read_feed, read_raw_tables
+from spokestar.sources.feeds import read_feed, read_raw_tables
 from spokestar.sources.layers import LayerStore
 
 __all__ = [
     "LayerStore",
-    "bind_by_position",
     "read_csv_feed",
     "read_feed",
     "read_raw_tables",

@@ -11,27 +11,10 @@ files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokestar.schemas import FEED_ORDER, feed_schema, raw_table_name
 
 
-def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
-    """Rename and cast ``df``'s columns to ``schema`` by position.
-
-    Casting a column to the type it already has is removed by the optimizer,
-    so this costs nothing when the source is already typed.
-    """
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(
-            f"feed has {len(df.columns)} columns, schema declares {len(schema.fields)}")
-    return df.select([
-        F.col(f"`{src}`").cast(field.dataType).alias(field.name)
-        for src, field in zip(df.columns, schema.fields)
-    ])
-
-
 def read_feed(spark: SparkSession, source_dir: str, feed: str,
               source_format: str = "parquet") -> DataFrame:
     """Scan one feed from ``source_dir``.
