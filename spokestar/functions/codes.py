@@ -15,15 +15,25 @@ STATE_LABELS: dict[str, str] = {
 STATE_LABEL_DEFAULT = "Texas"
 
 
-def state_label_sql(code: str) -> str:
-    """Label of a raw state code, as SQL text.
+def code_label_sql(code: str, mapping: dict[str, str], default: str | None) -> str:
+    """Label of a raw code under ``mapping`` (upper-case codes), as SQL text.
 
     A code matches ignoring case and trailing spaces (not leading ones), the
     way a case-insensitive, pad-space comparison does.  Anything that matches
-    no code, NULL included, takes the default label.
+    no code, NULL included, takes ``default``; with ``default`` None it keeps
+    its raw value.
     """
-    cases = " ".join(f"WHEN '{raw}' THEN '{label}'" for raw, label in STATE_LABELS.items())
-    return f"CASE upper(rtrim({code})) {cases} ELSE '{STATE_LABEL_DEFAULT}' END"
+    from spokestar.functions.text import sql_literal
+
+    cases = " ".join(f"WHEN {sql_literal(raw)} THEN {sql_literal(label)}"
+                     for raw, label in mapping.items())
+    fallback = sql_literal(default) if default is not None else code
+    return f"CASE upper(rtrim({code})) {cases} ELSE {fallback} END"
+
+
+def state_label_sql(code: str) -> str:
+    """Label of a raw state code, as SQL text (see :func:`code_label_sql`)."""
+    return code_label_sql(code, STATE_LABELS, STATE_LABEL_DEFAULT)
 
 
 def state_label(code: str) -> Column:

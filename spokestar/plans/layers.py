@@ -10,6 +10,7 @@ step load as concurrent Spark jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokestar.operators import model, staging
 from spokestar.operators.keys import key_violations, partition_ids
@@ -160,6 +161,21 @@ def refresh_warehouse(spark: SparkSession, store: LayerStore, run: RunContext) -
     return log.flush(spark, store)
 
 
+def duplicate_audit_history(store: LayerStore, latest: bool = False) -> DataFrame:
+    """The raw duplicate audits kept across staging refreshes.
+
+    History rows are appended, never updated; with ``latest`` only the row
+    appended last for each staging table is returned.
+    """
+    history = store.history(AUDIT_HISTORY, AUDIT_SCHEMA)
+    if not latest:
+        return history
+    return (history.groupBy("table_name_")
+            .agg(F.max_by(F.struct("duplicate_status", "duplicate_count", "last_checked"), "id")
+                 .alias("r"))
+            .select("table_name_", "r.duplicate_status", "r.duplicate_count", "r.last_checked"))
+
+
 WAREHOUSE_TABLES = ("dim_products", "dim_customers", "dim_stores", "dim_staffs", "dim_dates",
                     "fact_sales", "fact_inventory")
 

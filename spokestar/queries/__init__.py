@@ -27,7 +27,7 @@ from spokestar.operators.keys import dense_ids, key_violations
 from spokestar.plans import (RunContext, ingest_raw_feeds, nightly_full_refresh, publish_analytics,
                              refresh_staging, refresh_warehouse, staging_quality_suite,
                              warehouse_quality_suite)
-from spokestar.plans.layers import AUDIT_HISTORY, AUDIT_SCHEMA
+from spokestar.plans.layers import duplicate_audit_history
 from spokestar.plans.order_lines import quarantine_order_lines
 from spokestar.plans.quality import number_staging_results, staging_results
 from spokestar.plans.run import load_history as read_load_history
@@ -532,16 +532,7 @@ def duplicate_audit_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     ingest_raw_feeds(spark, source_dir, store, RunContext())
     refresh_staging(spark, store, RunContext())
     refresh_staging(spark, store, RunContext())
-    return latest_audit(store)
-
-
-def latest_audit(store: LayerStore) -> DataFrame:
-    """The row appended last for each table in the duplicate-audit history."""
-    history = store.history(AUDIT_HISTORY, AUDIT_SCHEMA)
-    return (history.groupBy("table_name_")
-            .agg(F.max_by(F.struct("duplicate_status", "duplicate_count", "last_checked"), "id")
-                 .alias("r"))
-            .select("table_name_", "r.duplicate_status", "r.duplicate_count", "r.last_checked"))
+    return duplicate_audit_history(store, latest=True)
 
 
 def staging_results_history(store: LayerStore) -> DataFrame:

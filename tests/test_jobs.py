@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import spokestar.queries as q
 from spokestar.operators.staging import stg_orders, stg_stores
 from spokestar.plans import RunContext, ingest_raw_feeds, nightly_full_refresh, refresh_staging
+from spokestar.plans.layers import duplicate_audit_history
 from spokestar.plans.run import load_history
 from spokestar.schemas import FEED_ORDER, feed_schema, raw_table_name
 from spokestar.sources.csv_feeds import compare_feed, read_csv_feed, write_csv_feed
@@ -87,7 +88,8 @@ def test_latest_audit_after_two_staging_runs(spark, small_dir, scratch_dir):
     ingest_raw_feeds(spark, small_dir, store, RunContext())
     refresh_staging(spark, store, RunContext())
     refresh_staging(spark, store, RunContext())
-    latest = q.latest_audit(store).collect()
+    latest = duplicate_audit_history(store, latest=True).collect()
+    assert duplicate_audit_history(store).count() == 18
     assert len(latest) == 9
     exact = {r["table_name_"]: r["duplicate_count"] for r in q.duplicate_audit(spark, small_dir).collect()}
     assert {r["table_name_"]: r["duplicate_count"] for r in latest} == exact
@@ -104,6 +106,18 @@ def test_csv_feeds_round_trip(spark, request, folder, scratch_dir):
         assert (row["rows_read"], row["mismatched_rows"]) == (raw[feed].count(), 0)
 
 
+def test_csv_feeds_ingest_like_parquet_feeds(spark, small_dir, scratch_dir):
+    feeds = os.path.join(scratch_dir, "feeds")
+    raw = read_raw_tables(spark, small_dir)
+    for feed in FEED_ORDER:
+        write_csv_feed(raw[feed], os.path.join(feeds, f"{feed}.csv"))
+    store = LayerStore(spark, os.path.join(scratch_dir, "wh"))
+    log = ingest_raw_feeds(spark, feeds, store, RunContext(), source_format="csv").collect()
+    assert all(r["load_status"] == "SUCCESS" for r in log)
+    for feed in FEED_ORDER:
+        assert Counter(store.table(raw_table_name(feed)).collect()) == Counter(raw[feed].collect())
+
+
 def test_csv_feed_keeps_awkward_text(spark, scratch_dir):
     # invented values: quotes, commas, line breaks, padding, a carriage return
     df = spark.createDataFrame([(1, 'say "hi", ok'), (2, "two\nlines"), (3, " padded "), (4, "cr\r"),
