@@ -42,17 +42,22 @@ def staging_quality_suite(spark: SparkSession, store: LayerStore, run: RunContex
     """Run the 32 staging checks, append them to the history and return them."""
     raw = published_layer(store, raw_table_name)
     stg = published_layer(store, staging_table_name)
-    first = store.next_id(STAGING_RESULTS, STAGING_RESULTS_SCHEMA, "check_id", 32)
-    batch = number_staging_results(staging_checks(raw, stg, run.as_of), first,
-                                   RunContext.now(), run.batch_tag("QualityCheck_"))
-    store.append(STAGING_RESULTS, batch)
-    return (store.history(STAGING_RESULTS, STAGING_RESULTS_SCHEMA)
+    first = store.next_id(STAGING_RESULTS, STAGING_RESULTS_SCHEMA, "check_id", 32, "batch_tag")
+    tag = run.batch_tag("QualityCheck_")
+    batch = number_staging_results(staging_checks(raw, stg, run.as_of), first, RunContext.now(), tag)
+    store.append(STAGING_RESULTS, batch, partition_by="batch_tag")
+    return (staging_results(store).where(F.col("batch_tag") == tag)
             .where(F.col("check_id") >= first))
 
 
 def staging_results(store: LayerStore) -> DataFrame:
-    """The whole staging check history."""
-    return store.history(STAGING_RESULTS, STAGING_RESULTS_SCHEMA)
+    """The whole staging check history, laid out by batch tag.
+
+    Reports filter it by ``batch_tag``, which prunes to that batch's folder.
+    """
+    return store.history(STAGING_RESULTS, STAGING_RESULTS_SCHEMA, "batch_tag").select(
+        "check_id", "check_date", "table_name_", "check_type", "check_description",
+        "check_status", "record_count", "failed_count", "pass_rate", "batch_tag")
 
 
 def warehouse_quality_suite(spark: SparkSession, store: LayerStore, run: RunContext) -> DataFrame:

@@ -58,11 +58,14 @@ class LayerStore:
         return f"{self.root}/history/{name}"
 
     # -------------------------------------------------------------- published
-    def _ensure(self, path: str, schema: str | StructType) -> None:
+    def _ensure(self, path: str, schema: str | StructType, partition_by: str | None = None) -> None:
         """Create an empty dataset at ``path`` once, so reads never miss it."""
         if path in self._created:
             return
-        self.spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
+        writer = self.spark.createDataFrame([], schema).coalesce(1).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         self._created.add(path)
 
     def _load_latest(self) -> dict[str, str]:
@@ -151,16 +154,25 @@ class LayerStore:
                 .agg(F.max_by("row_count", "version").alias("row_count")))
 
     # ---------------------------------------------------------------- history
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to history table ``name`` (small batches: one file)."""
-        df.coalesce(1).write.mode("append").parquet(self.history_path(name))
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Append rows to history table ``name`` (small batches: one file).
 
-    def history(self, name: str, schema: str | StructType) -> DataFrame:
+        With ``partition_by`` the history is laid out in one folder per value,
+        so readers filtering on that column read only the matching folders.
+        """
+        writer = df.coalesce(1).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.history_path(name))
+
+    def history(self, name: str, schema: str | StructType,
+                partition_by: str | None = None) -> DataFrame:
         """All rows of history table ``name`` (empty with ``schema`` at first)."""
-        self._ensure(self.history_path(name), schema)
+        self._ensure(self.history_path(name), schema, partition_by)
         return self.spark.read.schema(schema).parquet(self.history_path(name))
 
-    def next_id(self, name: str, schema: str | StructType, id_col: str, count: int = 1) -> int:
+    def next_id(self, name: str, schema: str | StructType, id_col: str, count: int = 1,
+                partition_by: str | None = None) -> int:
         """Reserve ``count`` ids after the largest ``id_col`` of history ``name``.
 
         The stored maximum is read once per store object; later reservations
@@ -168,7 +180,7 @@ class LayerStore:
         """
         key = (name, id_col)
         if key not in self._next_ids:
-            top = self.history(name, schema).agg(F.max(id_col)).first()[0]
+            top = self.history(name, schema, partition_by).agg(F.max(id_col)).first()[0]
             self._next_ids[key] = 1 if top is None else int(top) + 1
         first = self._next_ids[key]
         self._next_ids[key] = first + count
