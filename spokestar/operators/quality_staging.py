@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spokestar.functions import percent_or_zero_sql
 from spokestar.functions.text import sql_literal
-from spokestar.operators.staging import AUDIT_RULES
+from spokestar.operators.staging import AUDIT_RULES, build_staging, staged_with_copies
 from spokestar.schemas import staging_table_name
 
 # Columns that must be present on a staged row, per feed.
@@ -149,6 +149,26 @@ def staging_measures(stg: DataFrame, feed: str, as_of: dt.date | None = None,
     return out
 
 
+def _measures_with_copies(counted: DataFrame, feed: str, as_of: dt.date | None) -> DataFrame:
+    """Staging measures plus the raw count, from staged rows with raw multiplicities.
+
+    Staging rows are the groups of identical staged projections, so the raw
+    row count after the staging filter is the sum of the group sizes: one
+    scan and one shuffle of the raw table serve every measure.
+    """
+    any_null = " OR ".join(f"{c} IS NULL" for c in REQUIRED_FIELDS[feed])
+    measures = ["count(1) AS _rows",
+                "coalesce(sum(_copies), 0) AS _raw_rows",
+                f"count_if({any_null}) AS _null_failed",
+                f"count(DISTINCT {', '.join(DUPLICATE_KEYS[feed])}) AS _keys"]
+    if feed == "orders":
+        measures.append("count_if(shipped_date < order_date) AS _early_ship")
+        if as_of is not None:
+            limit = f"DATE'{as_of.isoformat()}'"
+            measures.append(f"count_if(order_date > {limit} OR shipped_date > {limit}) AS _future")
+    return counted.selectExpr(*measures)
+
+
 def _unpivot(measures: DataFrame, results: list[str]) -> DataFrame:
     return measures.selectExpr(f"inline(array({', '.join(results)}))")
 
@@ -178,6 +198,13 @@ def check_row_counts(raw: dict[str, DataFrame], stg: dict[str, DataFrame]) -> Da
                    for f in SUITE_TABLE_ORDER if f in stg])
 
 
+def check_row_counts_from_raw(raw: dict[str, DataFrame]) -> DataFrame:
+    """COUNT_VALIDATION computed from the raw tables alone, one aggregate each."""
+    return _union([_unpivot(_measures_with_copies(staged_with_copies(raw[f], f), f, None),
+                            [_count_result(f)])
+                   for f in SUITE_TABLE_ORDER if f in raw])
+
+
 def check_ship_before_order(stg_orders: DataFrame) -> DataFrame:
     """INVALID_DATE_RANGE: orders shipped before they were placed."""
     return _unpivot(staging_measures(stg_orders, "orders"), [_ship_before_order_result()])
@@ -210,6 +237,25 @@ def check_completeness(stg: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def staging_checks_from_raw(raw: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """All 32 staging check results computed from the raw tables alone.
+
+    Each raw table is aggregated once into its staged rows with their raw
+    multiplicities, which yields every row-level measure and the raw count;
+    the completeness checks use the staged tables.  Equal to
+    :func:`staging_checks` over the staging tables the cleaners produce.
+    """
+    parts = []
+    for feed in SUITE_TABLE_ORDER:
+        results = [_null_result(feed), _duplicate_result(feed), _count_result(feed)]
+        if feed == "orders":
+            results += [_ship_before_order_result(), _future_dates_result()]
+        parts.append(_unpivot(_measures_with_copies(staged_with_copies(raw[feed], feed), feed,
+                                                    as_of if feed == "orders" else None), results))
+    parts.append(check_completeness(build_staging(raw)))
+    return _union(parts)
+
+
 def staging_checks(raw: dict[str, DataFrame], stg: dict[str, DataFrame],
                    as_of: dt.date) -> DataFrame:
     """All 32 staging check results, one fused aggregate per staging table.

@@ -17,32 +17,65 @@ from spokestar.functions.codes import code_label_sql
 from spokestar.schemas import FEED_ORDER, staging_table_name
 
 
+# Per feed: the row filter and the projection that stage a raw row, before
+# the final whole-row DISTINCT.
+STAGING_RULES: dict[str, tuple[str | None, tuple[str, ...]]] = {
+    "brands": (None, ("brand_id", "trim(brand_name) AS brand_name")),
+    "categories": (None, ("category_id", "trim(category_name) AS category_name")),
+    "products": ("product_id IS NOT NULL",
+                 ("product_id", "trim(product_name) AS product_name", "brand_id", "category_id",
+                  "list_price")),
+    "customers": ("customer_id IS NOT NULL",
+                  ("customer_id", full_name_sql("first_name", "last_name") + " AS customer_name",
+                   "trim(city) AS city", state_label_sql("state") + " AS state")),
+    "orders": ("order_id IS NOT NULL",
+               ("order_id", "customer_id", "order_date",
+                "coalesce(shipped_date, required_date) AS shipped_date", "store_id", "staff_id")),
+    "order_items": ("order_id IS NOT NULL",
+                    ("order_id", "item_id", "product_id", "quantity", "list_price", "discount",
+                     line_sales_sql() + " AS sales")),
+    "stores": ("store_id IS NOT NULL",
+               ("store_id", "trim(store_name) AS store_name", "trim(city) AS city",
+                state_label_sql("state") + " AS state")),
+    "staffs": ("staff_id IS NOT NULL",
+               ("staff_id", full_name_sql("first_name", "last_name") + " AS staff_name", "store_id",
+                "coalesce(manager_id, 0L) AS manager_id")),
+    "stocks": ("store_id IS NOT NULL AND product_id IS NOT NULL",
+               ("store_id", "product_id", "quantity")),
+}
+
+
+def staged_rows(raw: DataFrame, feed: str) -> DataFrame:
+    """Raw rows of ``feed`` filtered and projected for staging, repeats kept."""
+    condition, columns = STAGING_RULES[feed]
+    rows = raw.where(condition) if condition else raw
+    return rows.selectExpr(*columns)
+
+
+def staged_with_copies(raw: DataFrame, feed: str, copies: str = "_copies") -> DataFrame:
+    """The staged table of ``feed`` with how many raw rows each staged row merges."""
+    rows = staged_rows(raw, feed)
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(copies))
+
+
 def stg_brands(raw: DataFrame) -> DataFrame:
     """Brands with trimmed names; NULL ids and names are kept."""
-    return raw.selectExpr("brand_id", "trim(brand_name) AS brand_name").distinct()
+    return staged_rows(raw, "brands").distinct()
 
 
 def stg_categories(raw: DataFrame) -> DataFrame:
     """Categories with trimmed names; NULL ids and names are kept."""
-    return raw.selectExpr("category_id", "trim(category_name) AS category_name").distinct()
+    return staged_rows(raw, "categories").distinct()
 
 
 def stg_products(raw: DataFrame) -> DataFrame:
     """Products with an id: trimmed name, model year dropped."""
-    return (raw.where("product_id IS NOT NULL")
-            .selectExpr("product_id", "trim(product_name) AS product_name", "brand_id",
-                        "category_id", "list_price")
-            .distinct())
+    return staged_rows(raw, "products").distinct()
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
     """Customers with an id: full name, trimmed city, state label; contact details dropped."""
-    return (raw.where("customer_id IS NOT NULL")
-            .selectExpr("customer_id",
-                        full_name_sql("first_name", "last_name") + " AS customer_name",
-                        "trim(city) AS city",
-                        state_label_sql("state") + " AS state")
-            .distinct())
+    return staged_rows(raw, "customers").distinct()
 
 
 def stg_orders(raw: DataFrame) -> DataFrame:
@@ -50,42 +83,27 @@ def stg_orders(raw: DataFrame) -> DataFrame:
 
     Status and required date are dropped; orders of every status stay.
     """
-    return (raw.where("order_id IS NOT NULL")
-            .selectExpr("order_id", "customer_id", "order_date",
-                        "coalesce(shipped_date, required_date) AS shipped_date",
-                        "store_id", "staff_id")
-            .distinct())
+    return staged_rows(raw, "orders").distinct()
 
 
 def stg_order_items(raw: DataFrame) -> DataFrame:
     """Order lines with an order id, plus the exact line ``sales`` amount."""
-    return (raw.where("order_id IS NOT NULL")
-            .selectExpr("order_id", "item_id", "product_id", "quantity", "list_price", "discount",
-                        line_sales_sql() + " AS sales")
-            .distinct())
+    return staged_rows(raw, "order_items").distinct()
 
 
 def stg_stores(raw: DataFrame) -> DataFrame:
     """Stores with an id: trimmed name and city, state label; contacts dropped."""
-    return (raw.where("store_id IS NOT NULL")
-            .selectExpr("store_id", "trim(store_name) AS store_name", "trim(city) AS city",
-                        state_label_sql("state") + " AS state")
-            .distinct())
+    return staged_rows(raw, "stores").distinct()
 
 
 def stg_staffs(raw: DataFrame) -> DataFrame:
     """Staff with an id: full name, store, manager (0 when none); inactive staff stay."""
-    return (raw.where("staff_id IS NOT NULL")
-            .selectExpr("staff_id", full_name_sql("first_name", "last_name") + " AS staff_name",
-                        "store_id", "coalesce(manager_id, 0L) AS manager_id")
-            .distinct())
+    return staged_rows(raw, "staffs").distinct()
 
 
 def stg_stocks(raw: DataFrame) -> DataFrame:
     """Stock rows with both a store and a product id."""
-    return (raw.where("store_id IS NOT NULL AND product_id IS NOT NULL")
-            .select("store_id", "product_id", "quantity")
-            .distinct())
+    return staged_rows(raw, "stocks").distinct()
 
 
 CLEANERS = {

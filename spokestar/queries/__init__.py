@@ -320,9 +320,8 @@ def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """COUNT_VALIDATION per staging table."""
-    raw, stg = _staging_inputs(spark, source_dir)
-    return qs.check_row_counts(raw, stg)
+    """COUNT_VALIDATION per staging table (raw and staged counts from one aggregate)."""
+    return qs.check_row_counts_from_raw(raw_layer(spark, source_dir))
 
 
 def check_ship_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,10 +341,9 @@ def check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_check_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 32 staging results of one run, numbered, timed and tagged."""
-    raw, stg = _staging_inputs(spark, source_dir)
     run = RunContext()
-    return number_staging_results(qs.staging_checks(raw, stg, run.as_of), 1, run.started_at,
-                                  run.batch_tag("QualityCheck_"))
+    checks = qs.staging_checks_from_raw(raw_layer(spark, source_dir), run.as_of)
+    return number_staging_results(checks, 1, run.started_at, run.batch_tag("QualityCheck_"))
 
 
 def staging_health_by_table(spark: SparkSession, source_dir: str) -> DataFrame:
