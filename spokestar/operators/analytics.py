@@ -130,3 +130,23 @@ def warehouse_volumes(spark: SparkSession, fact_sales: DataFrame, fact_inventory
         fact_sales.select(F.count(F.lit(1))).scalar().cast("bigint").alias("sales_volume"),
         fact_inventory.select(F.count(F.lit(1))).scalar().cast("bigint").alias("inventory_volume"),
         dim_customers.select(F.count("customer_id")).scalar().cast("bigint").alias("no_of_customers"))
+
+
+def stock_value_by_store(fact_inventory: DataFrame, dim_products: DataFrame,
+                         dim_stores: DataFrame) -> DataFrame:
+    """Current stock units and their value at catalogue price, per store name.
+
+    Stock rows join their product (for the list price) and their store; rows
+    without either drop out.  The value is exact: each row's quantity times
+    the list price, summed; NULL quantities or prices add nothing.  Stock is
+    first totalled per (store, product), so the product join sees one row
+    per stocked pair.
+    """
+    per_pair = (fact_inventory.groupBy("store_id", "product_id")
+                .agg(F.sum("stock_quantity").alias("_units")))
+    priced = lookup_join(per_pair, dim_products.select("product_id", "list_price"), "product_id")
+    named = lookup_join(priced, dim_stores.select("store_id", "store_name"), "store_id")
+    return (named.groupBy("store_name")
+            .agg(F.sum("_units").cast("bigint").alias("stock_units"),
+                 F.sum(F.col("_units").cast("decimal(20,0)") * F.col("list_price"))
+                 .cast(SALES_TYPE).alias("stock_value")))

@@ -262,6 +262,15 @@ def inventory_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.inventory_by_store(wh["fact_inventory"], wh["dim_stores"])
 
 
+def stock_value_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock units and their value at catalogue price per store name."""
+    stg = staging_layer(spark, source_dir)
+    return analytics.stock_value_by_store(
+        model.fact_inventory_rows(stg["stocks"], today()),
+        model.dim_products(stg["products"], stg["brands"], stg["categories"]),
+        model.dim_stores(stg["stores"]))
+
+
 def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-time sales and current stock per store name."""
     stg = staging_layer(spark, source_dir)

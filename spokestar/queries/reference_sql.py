@@ -206,6 +206,14 @@ SELECT coalesce(sales.store_name, stock.store_name) AS store_name, total_sales,
 FROM sales FULL OUTER JOIN stock ON sales.store_name IS NOT DISTINCT FROM stock.store_name
 """)
 
+STOCK_VALUE_BY_STORE_SQL = _with(WAREHOUSE_CTES, """
+SELECT s.store_name, CAST(sum(i.stock_quantity) AS BIGINT) AS stock_units,
+       CAST(sum(i.stock_quantity * p.list_price) AS DECIMAL(20,2)) AS stock_value
+FROM fact_inventory i JOIN dim_products p ON i.product_id = p.product_id
+JOIN dim_stores s ON i.store_id = s.store_id
+GROUP BY 1
+""")
+
 MONTHLY_SALES_BY_CATEGORY_SQL = _with(WAREHOUSE_CTES, """
 SELECT CAST(year(d.full_date) AS INTEGER) AS year, CAST(month(d.full_date) AS INTEGER) AS month,
        p.category_name, CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS monthly_sales
@@ -519,6 +527,7 @@ ORACLE_SQL: dict[str, str] = {
     "inventory_by_store": INVENTORY_BY_STORE_SQL,
     "store_scorecard": STORE_SCORECARD_SQL,
     "monthly_sales_by_category": MONTHLY_SALES_BY_CATEGORY_SQL,
+    "stock_value_by_store": STOCK_VALUE_BY_STORE_SQL,
     "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,
     "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
     "check_row_counts": CHECK_ROW_COUNTS_SQL,
