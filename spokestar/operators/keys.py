@@ -3,25 +3,23 @@
 Dense ids without a single task
 -------------------------------
 A global ``row_number()`` moves the whole table into one task.  Instead
-:func:`dense_ids` numbers rows in the total order ``(bucket, order columns)``:
+:func:`dense_ids` numbers rows by their values:
 
 1. identical rows are merged with their multiplicity (``groupBy`` on all
    columns, combined map-side, so a value repeated on a third of all rows
-   becomes one row before any shuffle);
-2. each distinct row falls in a bucket, by default a hash of its values;
-   per-bucket totals (at most ``num_buckets`` rows) are prefix-summed and
-   broadcast back;
-3. within a bucket a running sum over the distinct rows, ordered by the
-   order columns, gives each row's first id; buckets are spread over tasks;
-4. each distinct row is expanded back to its multiplicity; very frequent rows
-   are split into chunks that are spread over tasks first.
+   becomes one row before any shuffle), and a frequent row is cut into
+   chunks of at most ``chunk`` copies;
+2. each chunk falls in a bucket, a hash of its row and chunk number, so the
+   chunks of a frequent row spread over many buckets; per-bucket totals (at
+   most ``num_buckets`` rows) are prefix-summed and broadcast back;
+3. within a bucket a running sum over the chunks, ordered by their values,
+   gives each chunk its first id; buckets are spread over tasks;
+4. each chunk expands to its block of consecutive ids.
 
 The ids depend only on row values, so rerunning on the same input gives
-every row the same id whatever the partitioning.  Identical rows share a
-block of consecutive ids, and since they are indistinguishable, which copy
-gets which id within the block does not matter.  With a ``bucket`` column
-that is non-decreasing in the order columns, ids follow that order
-(``dim_dates`` numbers dates by year bucket).
+every row the same id whatever the partitioning.  Copies of one row share
+blocks of ids; being indistinguishable, which copy gets which id does not
+matter.
 """
 
 from __future__ import annotations
@@ -34,53 +32,36 @@ DEFAULT_BUCKETS = 1 << 16
 EXPAND_CHUNK = 1 << 20
 
 
-def dense_ids(df: DataFrame, id_col: str, order_by: list[str] | None = None,
-              bucket: Column | None = None, num_buckets: int = DEFAULT_BUCKETS,
+def dense_ids(df: DataFrame, id_col: str, num_buckets: int = DEFAULT_BUCKETS,
               chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """``df`` with ``id_col`` numbering its rows 1..n, stable across runs.
-
-    ``order_by`` defaults to all columns.  ``bucket`` defaults to
-    ``pmod(xxhash64(order_by), num_buckets)``, which fixes an arbitrary but
-    repeatable order; pass a column non-decreasing in ``order_by`` (and with
-    few distinct values) to number rows in ``order_by`` order.
-    """
+    """``df`` with ``id_col`` numbering its rows 1..n, repeatable across runs."""
     cols = list(df.columns)
-    order = list(order_by) if order_by else cols
-    order_cols = order + [c for c in cols if c not in order]
-    bucket_expr = bucket if bucket is not None else F.pmod(
-        F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(num_buckets))
-
-    grouped = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-               .withColumn("_bucket", bucket_expr))
-
-    totals = grouped.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = (grouped
+              .withColumn("_chunk", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk).cast("long"))))
+              .withColumn("_size", F.least(F.lit(chunk).cast("long"),
+                                           F.col("_copies") - F.col("_chunk") * chunk))
+              .drop("_copies")
+              .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")),
+                                            F.lit(num_buckets))))
+
+    totals = chunks.groupBy("_bucket").agg(F.sum("_size").alias("_bucket_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    offsets = totals.select(  # at most num_buckets rows: one small partition, broadcast
         "_bucket", F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_offset"))
 
     within = (Window.partitionBy("_bucket")
-              .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+              .orderBy(*[F.col(c).asc_nulls_first() for c in cols], F.col("_chunk"))
               .rowsBetween(Window.unboundedPreceding, -1))
-    started = (grouped
-               .withColumn("_before", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+    started = (chunks
+               .withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0)))
                .join(F.broadcast(offsets), "_bucket")
                .withColumn("_first", F.col("_bucket_offset") + F.col("_before") + 1))
-
-    few = started.where(F.col("_copies") <= chunk).select(
-        *cols, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_col))
-
-    many = (started.where(F.col("_copies") > chunk)
-            .select(*cols, "_first", "_copies",
-                    F.explode(F.sequence(F.lit(0).cast("long"),
-                                         F.floor((F.col("_copies") - 1) / chunk).cast("long")))
-                    .alias("_chunk"))
-            .repartition("_first", "_chunk")
-            .withColumn("_lo", F.col("_first") + F.col("_chunk") * chunk)
-            .withColumn("_hi", F.least(F.col("_first") + F.col("_copies") - 1,
-                                       F.col("_lo") + chunk - 1))
-            .select(*cols, F.explode(F.sequence("_lo", "_hi")).alias(id_col)))
-
-    return few.unionByName(many).select(F.col(id_col).cast("bigint").alias(id_col), *cols)
+    return started.select(
+        F.explode(F.sequence(F.col("_first").cast("bigint"),
+                             (F.col("_first") + F.col("_size") - 1).cast("bigint"))).alias(id_col),
+        *cols)
 
 
 def ordered_ids(df: DataFrame, id_col: str, order_by: str, bucket: Column) -> DataFrame:

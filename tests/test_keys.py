@@ -34,7 +34,10 @@ def test_dense_ids_split_frequent_rows(spark):
     got = a.collect()
     assert sorted(r["line_id"] for r in got) == list(range(1, df.count() + 1))
     copies = [r["line_id"] for r in got if r["order_id"] == 999]
-    assert len(copies) == 50 and max(copies) - min(copies) == 49
+    assert len(copies) == 50 and len(set(copies)) == 50
+    # the same chunking gives the same ids on another partitioning
+    again = dense_ids(df.repartition(4), "line_id", num_buckets=3, chunk=8).collect()
+    assert sorted(got) == sorted(again)
 
 
 def test_ordered_ids_follow_the_order(spark):
