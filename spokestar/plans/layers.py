@@ -88,11 +88,13 @@ def _write_dimension(store: LayerStore, name: str, rows: DataFrame) -> tuple[str
     """
     key = DIMENSION_KEYS[name]
     written = store.write_version(name, rows)
-    if key_violations(store.read_version(written[1]), key).limit(1).count() == 0:
+    bad = key_violations(store.read_version(written[1]), key).count()
+    if bad == 0:
         return written
     empty = store.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-    raise DimensionRejected(f"primary key {key} of {name} is NULL or repeated",
-                            store.write_version(name, empty))
+    raise DimensionRejected(
+        f"primary key {key} of {name} is NULL or repeated ({bad} offending key values)",
+        store.write_version(name, empty))
 
 
 class DimensionRejected(ValueError):
