@@ -131,9 +131,7 @@ def raw_counted_rows(raw: DataFrame, feed: str):
     return rows.selectExpr("count(1)").scalar()
 
 
-def staging_measures(stg: DataFrame, feed: str, as_of: dt.date | None = None,
-                     raw: DataFrame | None = None) -> DataFrame:
-    """One row of all row-level measures of staging table ``feed``."""
+def _measure_exprs(feed: str, as_of: dt.date | None) -> list[str]:
     any_null = " OR ".join(f"{c} IS NULL" for c in REQUIRED_FIELDS[feed])
     measures = ["count(1) AS _rows",
                 f"count_if({any_null}) AS _null_failed",
@@ -143,7 +141,13 @@ def staging_measures(stg: DataFrame, feed: str, as_of: dt.date | None = None,
         if as_of is not None:
             limit = f"DATE'{as_of.isoformat()}'"
             measures.append(f"count_if(order_date > {limit} OR shipped_date > {limit}) AS _future")
-    out = stg.selectExpr(*measures)
+    return measures
+
+
+def staging_measures(stg: DataFrame, feed: str, as_of: dt.date | None = None,
+                     raw: DataFrame | None = None) -> DataFrame:
+    """One row of all row-level measures of staging table ``feed``."""
+    out = stg.selectExpr(*_measure_exprs(feed, as_of))
     if raw is not None:
         out = out.withColumn("_raw_rows", raw_counted_rows(raw, feed))
     return out
@@ -156,17 +160,7 @@ def _measures_with_copies(counted: DataFrame, feed: str, as_of: dt.date | None)
     row count after the staging filter is the sum of the group sizes: one
     scan and one shuffle of the raw table serve every measure.
     """
-    any_null = " OR ".join(f"{c} IS NULL" for c in REQUIRED_FIELDS[feed])
-    measures = ["count(1) AS _rows",
-                "coalesce(sum(_copies), 0) AS _raw_rows",
-                f"count_if({any_null}) AS _null_failed",
-                f"count(DISTINCT {', '.join(DUPLICATE_KEYS[feed])}) AS _keys"]
-    if feed == "orders":
-        measures.append("count_if(shipped_date < order_date) AS _early_ship")
-        if as_of is not None:
-            limit = f"DATE'{as_of.isoformat()}'"
-            measures.append(f"count_if(order_date > {limit} OR shipped_date > {limit}) AS _future")
-    return counted.selectExpr(*measures)
+    return counted.selectExpr(*_measure_exprs(feed, as_of), "coalesce(sum(_copies), 0) AS _raw_rows")
 
 
 def _unpivot(measures: DataFrame, results: list[str]) -> DataFrame:
