@@ -154,3 +154,19 @@ def test_streams_match_batch_after_restart(spark, small_dir, scratch_dir):
         Counter(q.stg_order_items(spark, small_dir).collect())
     assert Counter(results.table("stream_monthly_store_sales").collect()) == \
         Counter(q.sales_by_month(spark, small_dir).collect())
+
+
+def test_staging_stream_with_rocksdb_state_on_odd_rows(spark, odd_dir, scratch_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    landing = os.path.join(scratch_dir, "landing")
+    read_raw_tables(spark, odd_dir, ("order_items",))["order_items"].repartition(3) \
+        .write.parquet(landing)
+    try:
+        run_order_line_staging_stream(spark, landing, os.path.join(scratch_dir, "staged"),
+                                      os.path.join(scratch_dir, "ck"), max_files_per_trigger=1,
+                                      state_store="rocksdb").awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
+    assert Counter(read_staged_lines(spark, os.path.join(scratch_dir, "staged")).collect()) == \
+        Counter(q.stg_order_items(spark, odd_dir).collect())
