@@ -98,10 +98,8 @@ def test_row_count_tolerance_is_five_percent(spark):
     def lines(n):
         return [(i, 1, 1, 1, D("1.00"), D("0.00")) for i in range(n)]
     for lost, status in ((5, "PASS"), (6, "WARNING")):
-        raw = raw_tables(spark, order_items=lines(100 - lost) + [(None, 1, 1, 1, D("1.00"), D("0.00"))] * 0)
-        # repeated raw rows are the lost ones: 100 raw rows, 100 - lost distinct
-        raw["order_items"] = raw["order_items"].unionByName(
-            spark.createDataFrame(lines(lost), raw["order_items"].schema))
+        # 100 raw rows of which ``lost`` repeat earlier ones: 100 - lost staged rows
+        raw = raw_tables(spark, order_items=lines(100 - lost) + lines(lost))
         stg = staging.build_staging(raw)
         row = qs.check_row_counts({"order_items": raw["order_items"]},
                                   {"order_items": stg["order_items"]}).collect()[0]
@@ -123,8 +121,7 @@ def test_discount_and_amount_rules(spark):
 
 
 def test_key_three_times_counts_two_rows_and_one_group(spark):
-    rows = [(1, 1, 1, 1, D("1.00"), D("0.00"))] * 0 + [
-        (1, i, 7, 1, D("1.00"), D("0.00")) for i in range(3)]
+    rows = [(1, i, 7, 1, D("1.00"), D("0.00")) for i in range(3)]
     stg = staging.build_staging(raw_tables(spark, order_items=rows))
     dup = qs.check_duplicate_keys({"order_items": stg["order_items"]}).collect()[0]
     assert dup["failed_count"] == 2
