@@ -41,6 +41,11 @@ def test_nightly_refresh_twice_publishes_the_same_tables(spark, small_dir, scrat
     log = load_history(LayerStore(spark, scratch_dir)).orderBy("load_id").collect()
     assert len(log) == 50 and [r["load_id"] for r in log] == list(range(1, 51))
     assert all(r["batch_tag"].startswith(("RawBatch_", "StgBatch_", "DWBatch_")) for r in log)
+    raw_tag = second[0]["batch_tag"]
+    tagged = load_history(LayerStore(spark, scratch_dir), raw_tag).collect()
+    assert {r["batch_tag"] for r in tagged} == {raw_tag}
+    assert len(tagged) % 9 == 0 and {r["table_name_"] for r in tagged} == {
+        r["table_name_"] for r in second if r["batch_tag"] == raw_tag}
     assert counts["dim_staffs"] == 0 and counts["fact_sales"] == q.fact_sales(spark, small_dir).count()
     spark.sql("SELECT count(*) FROM vw_inventory_by_store").collect()
 
