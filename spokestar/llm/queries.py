@@ -6,8 +6,10 @@ tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokestar.llm.quality_classifier import score_quality
 from spokestar.llm.source_mixing import mix_sources
 from spokestar.llm.url_filter import judge_urls
 
@@ -16,6 +18,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(doc_id: Column, folds: int) -> Column:
+    """Number of the fold that a document belongs to, from its id alone."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from the labels of four folds out of five."""
+    learned = table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    return (score_quality(table(spark, folder, "documents"), learned)
+            .withColumn("held_out", fold(F.col("doc_id"), 5) == 0))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that a mix of all sources by weight takes."""
     return mix_sources(table(spark, folder, "documents"))
