@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokestar.llm.lattice_dedup import link_near_vectors
 from spokestar.llm.quality_classifier import score_quality
 from spokestar.llm.source_mixing import mix_sources
+from spokestar.llm.top_products import top_products
 from spokestar.llm.url_filter import judge_urls
 
 
@@ -38,3 +40,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block each page by its URL."""
     return judge_urls(table(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector among near duplicates."""
+    return link_near_vectors(table(spark, folder, "embeddings"))
