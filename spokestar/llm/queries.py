@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestar.llm.lattice_dedup import link_near_vectors
+from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.quality_classifier import score_quality
 from spokestar.llm.source_mixing import mix_sources
 from spokestar.llm.top_products import top_products
@@ -50,3 +51,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector among near duplicates."""
     return link_near_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
