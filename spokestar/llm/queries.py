@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokestar.llm.jaccard_join import link_similar
 from spokestar.llm.lattice_dedup import link_near_vectors
 from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.quality_classifier import score_quality
@@ -57,3 +58,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
     return remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each one belongs to."""
+    return link_similar(table(spark, folder, "documents"))
