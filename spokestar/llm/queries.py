@@ -6,10 +6,13 @@ tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestar.llm.jaccard_join import link_similar
+from spokestar.llm.language_id import identify_languages
 from spokestar.llm.lattice_dedup import link_near_vectors
 from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.quality_classifier import score_quality
@@ -22,6 +25,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Number of the fold that a document belongs to, from its id alone."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
@@ -63,3 +71,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that each one belongs to."""
     return link_similar(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three folds out of four."""
+    docs = table(spark, folder, "documents")
+    learned = docs.where(fold(F.col("doc_id"), 4) != 2)
+    return identify_languages(docs, learned, piece_model()).withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
