@@ -54,11 +54,18 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a model file.  Runs of spaces are left out, so no piece spans two words."""
+        """Read a model file.
+
+        Runs of spaces are left out, so no piece spans two words.  Files made
+        by merging pairs only tell the order of pieces.  By Zipf's law a
+        piece is about as likely as one over its rank, which makes the scores
+        log probabilities for any file.
+        """
         model = SentencePieceProcessor(model_file=path)
         ids = [i for i in range(model.get_piece_size())
                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or SPACE in model.id_to_piece(i)[1:])]
-        return cls(tuple(model.id_to_piece(i) for i in ids), np.array(ids), np.array([model.get_score(i) for i in ids]),
+        rank = np.argsort(np.argsort([-model.get_score(i) for i in ids], kind="stable"), kind="stable")
+        return cls(tuple(model.id_to_piece(i) for i in ids), np.array(ids), -np.log(rank + 2.0),
                    tuple(model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)))
 
     @cached_property

@@ -15,6 +15,7 @@ from spokestar.llm.jaccard_join import link_similar
 from spokestar.llm.language_id import identify_languages
 from spokestar.llm.lattice_dedup import link_near_vectors
 from spokestar.llm.phrase_dedup import remove_repeats
+from spokestar.llm.piece_encoding import decode_pieces, encode_texts
 from spokestar.llm.quality_classifier import score_quality
 from spokestar.llm.source_mixing import mix_sources
 from spokestar.llm.top_products import top_products
@@ -78,3 +79,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     learned = docs.where(fold(F.col("doc_id"), 4) != 2)
     return identify_languages(docs, learned, piece_model()).withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text that they decode to."""
+    encoded = encode_texts(table(spark, folder, "documents"), piece_model())
+    return decode_pieces(encoded.withColumn("n_pieces", F.size("pieces")), piece_model())
