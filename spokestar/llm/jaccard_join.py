@@ -176,9 +176,14 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
                 ["set_id", "shingles"])
 
     firsts = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    wanted = firsts.join(lists.select("set_id").distinct(), "set_id")
-    sets = store(texts.join(wanted, F.col("doc_id") == F.col("first_doc")).select("set_id", "text")
-                 .mapInArrow(sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-hashes")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Similar pairs among candidates; only their texts are read again."""
+        pairs = store(pairs, "shingle-pairs")
+        wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
+        sets = store(texts.join(wanted, F.col("doc_id") == F.col("first_doc")).select("set_id", "text")
+                     .mapInArrow(sets_of, "set_id long, shingles binary"), "shingle-hashes")
+        return store(similar_pairs(pairs, sets, percent), "shingle-links")
 
     def fits(a: str, b: str) -> str:
         return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
@@ -186,7 +191,7 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
     # First, each set meets the leader that it shares most lists with.
     led = (lists.where("set_id <> lead").where(fits("size", "lead_size")).groupBy("set_id", "lead").agg(F.count("*").alias("hits"))
            .groupBy(F.col("set_id").alias("b")).agg(F.max_by("lead", F.struct("hits", "lead")).alias("a")))
-    links = store(similar_pairs(led.select("a", "b"), sets, percent), "shingle-links")
+    links = linked(led.select("a", "b"))
 
     # Then sets of one list that are still apart meet, except within its main component.
     components = connected_components(links)
@@ -200,7 +205,7 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
     strays = apart.where("component <> main").select("key", F.col("set_id").alias("a"), F.col("size").alias("a_size"), "component")
     pairs = (strays.join(others, "key").where("component <> b_component AND (b_component = main OR a < b)").where(fits("a_size", "b_size"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(store(similar_pairs(pairs, sets, percent), "shingle-links"))
+    links = links.union(linked(pairs))
 
     # Components of sets become components of documents.
     placed = (firsts.join(connected_components(links), F.col("set_id") == F.col("node"), "left")
