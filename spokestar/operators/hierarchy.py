@@ -4,10 +4,10 @@ Following manager links one hop per join would need as many joins as the
 deepest chain.  :func:`reporting_chain` uses pointer jumping instead: every
 round, each unresolved member jumps to the current target of its current
 target, so the covered path length doubles and ``ceil(log2(depth)) + 1``
-rounds resolve every chain.  Each round is a self-join on the member id
-(skewed targets, such as the head of the chain, are split by adaptive
-execution) whose result is written to the shared folder, which cuts the
-lineage so each round plans and runs over a stored table.
+rounds resolve every chain.  Each round joins only the unresolved members to
+their targets, so the few heads that most resolved members share cost nothing.
+Its result is written to the shared folder, which cuts the lineage so each
+round plans and runs over a stored table.
 
 A member on or leading into a cycle never resolves.  While any resolvable
 member is left, every round resolves at least one more member, so the job
@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from spokestar.session import materialize
 
-MAX_ROUNDS = 64
 
-
-def reporting_chain(staffs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reporting_chain(staffs: DataFrame) -> DataFrame:
     """For each staff id, the top of its reporting chain and the links followed.
 
     A member's manager is its smallest ``manager_id``; a link is followed while
@@ -43,18 +41,13 @@ def reporting_chain(staffs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         (~valid).alias("done")), "chain")
 
     unresolved = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         target = state.select(F.col("staff_id").alias("_t"), F.col("top").alias("_t_top"),
                               F.col("levels").alias("_t_levels"), F.col("done").alias("_t_done"))
-        jumped = state.join(target, state["top"] == target["_t"], "left")
-        moving = ~F.col("done")
-        state = materialize(jumped.select(
-            "staff_id",
-            F.when(moving, F.col("_t_top")).otherwise(F.col("top")).alias("top"),
-            F.when(moving, F.col("levels") + F.col("_t_levels")).otherwise(F.col("levels")).alias("levels"),
-            F.when(moving, F.col("_t_done")).otherwise(F.col("done")).alias("done")), "chain")
+        moved = state.where(~F.col("done")).join(target, F.col("top") == F.col("_t")).select(
+            "staff_id", F.col("_t_top").alias("top"), (F.col("levels") + F.col("_t_levels")).alias("levels"),
+            F.col("_t_done").alias("done"))
+        state = materialize(state.where("done").union(moved), "chain")
         left = state.where(~F.col("done")).count()
         if left == unresolved:
             break

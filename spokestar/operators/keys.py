@@ -111,24 +111,20 @@ def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
     """``df`` with ``id_col`` numbering its rows 1..n in an open order.
 
     For tables whose ids only need to be dense (fact rows), this is the
-    cheapest distributed numbering: the rows are written once to the shared
-    folder, which fixes their partitions; one aggregate counts the rows of
-    each partition (a table of one row per partition, prefix-summed and
-    broadcast back), and each row's id is its partition's offset plus its
-    position in the partition.  Nothing is sorted and no row is shuffled.
-    A lost executor's partitions are re-read from the shared folder with the
-    same rows, so the numbering survives executor loss.
+    cheapest distributed numbering.  The rows are written once to the shared
+    folder, each with the number of the task that wrote it and its position
+    there.  One aggregate counts the rows of each task, and a row's id is the
+    count of all earlier tasks plus its position.  Nothing is sorted, and ids
+    don't depend on how the stored copy is split when it is read.
     """
     from spokestar.session import materialize
 
     cols = list(df.columns)
-    located = (materialize(df, "numbered")
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
+    # monotonically_increasing_id is (task << 33) + position in the task
+    located = materialize(df.withColumn("_at", F.monotonically_increasing_id()), "numbered").select(
+        *cols, F.shiftright("_at", 33).alias("_part"), F.col("_at").bitwiseAND((1 << 33) - 1).alias("_pos"))
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    # monotonically_increasing_id is (partition << 33) + position in partition
-    position = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (located.join(F.broadcast(offsets), "_part")
-            .select((F.col("_offset") + position + 1).cast("bigint").alias(id_col), *cols))
+    return (located.join(offsets, "_part")
+            .select((F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_col), *cols))

@@ -120,25 +120,25 @@ def fact_inventory(stocks: DataFrame, as_of: dt.date) -> DataFrame:
         "inventory_id", "store_id", "product_id", "stock_quantity", "last_updated")
 
 
-def build_warehouse(stg: dict[str, DataFrame], as_of: dt.date,
-                    with_ids: bool = True) -> dict[str, DataFrame]:
-    """All seven warehouse tables from the staging tables, lazily.
+WAREHOUSE_TABLES = ("dim_products", "dim_customers", "dim_stores", "dim_staffs", "dim_dates",
+                    "fact_sales", "fact_inventory")
+
+
+def build_warehouse(stg: dict[str, DataFrame], as_of: dt.date, with_ids: bool = True,
+                    tables: tuple[str, ...] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """The named warehouse tables from the staging tables.
 
     Without ``with_ids`` the facts lack their surrogate ids, which reports do
-    not need; that saves the numbering shuffles.
+    not need, and everything is lazy; numbering a fact stores a copy of it.
     """
-    dates = dim_dates(stg["orders"])
-    wh = {
-        "dim_products": dim_products(stg["products"], stg["brands"], stg["categories"]),
-        "dim_customers": dim_customers(stg["customers"]),
-        "dim_stores": dim_stores(stg["stores"]),
-        "dim_staffs": dim_staffs(stg["staffs"]),
-        "dim_dates": dates,
+    sales, inventory = (fact_sales, fact_inventory) if with_ids else (fact_sales_rows, fact_inventory_rows)
+    build = {
+        "dim_products": lambda: dim_products(stg["products"], stg["brands"], stg["categories"]),
+        "dim_customers": lambda: dim_customers(stg["customers"]),
+        "dim_stores": lambda: dim_stores(stg["stores"]),
+        "dim_staffs": lambda: dim_staffs(stg["staffs"]),
+        "dim_dates": lambda: dim_dates(stg["orders"]),
+        "fact_sales": lambda: sales(stg["order_items"], stg["orders"], dim_dates(stg["orders"])),
+        "fact_inventory": lambda: inventory(stg["stocks"], as_of),
     }
-    if with_ids:
-        wh["fact_sales"] = fact_sales(stg["order_items"], stg["orders"], dates)
-        wh["fact_inventory"] = fact_inventory(stg["stocks"], as_of)
-    else:
-        wh["fact_sales"] = fact_sales_rows(stg["order_items"], stg["orders"], dates)
-        wh["fact_inventory"] = fact_inventory_rows(stg["stocks"], as_of)
-    return wh
+    return {name: build[name]() for name in tables}

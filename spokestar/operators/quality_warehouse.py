@@ -14,7 +14,7 @@ sales fact share a single aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokestar.functions import exact_percent_sql, int_div_sql, line_amount_unrounded_sql
@@ -113,11 +113,26 @@ def check_orphan_keys(fact: DataFrame, fact_name: str, key: str, dim: DataFrame,
     m = key_counts.join(_dim_keys(dim, key), "_k", "left").selectExpr(
         "coalesce(sum(_n), 0) AS t",
         "coalesce(sum(CASE WHEN _k IS NOT NULL AND _known IS NULL THEN _n END), 0) AS i")
+    return _rows(m, [_orphan_result(fact_name, key, dim_name, label, "t", "i")])
+
+
+def _orphan_result(fact_name: str, key: str, dim_name: str, label: str, total: str, issues: str) -> str:
     noun = "inventory records" if fact_name == "fact_inventory" else "fact records"
-    return _rows(m, [_result("Referential Integrity", f"Orphaned {label} Records", fact_name,
-                             _status("i", "FAIL"), "t", "i", exact_percent_sql("i", "t"),
-                             _msg("i", f"All {key} values have matching dimension records",
-                                  "Found ", f" {noun} with {key} not in {dim_name}"))])
+    return _result("Referential Integrity", f"Orphaned {label} Records", fact_name,
+                   _status(issues, "FAIL"), total, issues, exact_percent_sql(issues, total),
+                   _msg(issues, f"All {key} values have matching dimension records",
+                        "Found ", f" {noun} with {key} not in {dim_name}"))
+
+
+def key_measures(fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:
+    """What every relationship check between a fact and a dimension needs, from one read of both."""
+    counts = fact.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.join(_dim_keys(dim, key), "_k", "full").selectExpr(
+        "coalesce(sum(_n), 0) AS fact_rows",
+        "coalesce(sum(CASE WHEN _k IS NOT NULL AND _known IS NULL THEN _n END), 0) AS orphans",
+        "coalesce(sum(CASE WHEN _k IS NOT NULL THEN _n END), 0) AS keyed_rows",
+        "count_if(_k IS NOT NULL AND _n IS NOT NULL) AS used_keys",
+        "count_if(_known) AS known_keys", "count_if(_known AND _n IS NULL) AS unused_keys")
 
 
 def sales_row_measures(fact_sales: DataFrame) -> DataFrame:
@@ -194,13 +209,17 @@ def check_customer_cardinality(fact_sales: DataFrame) -> DataFrame:
     """Sales to customers is many-to-one; reports average sales rows per customer."""
     m = fact_sales.where("customer_id IS NOT NULL").selectExpr(
         "count(1) AS t", "count(DISTINCT customer_id) AS d")
-    # round(t / d, 2) half away from zero, in integer arithmetic
-    average = f"cast(cast({int_div_sql('200 * t + d', '2 * d')} AS decimal(30,0)) * 0.01BD AS string)"
-    msg = (f"CASE WHEN d > 0 THEN concat('Many-to-One relationship confirmed. "
+    return _rows(m, [_cardinality_result("t", "d")])
+
+
+def _cardinality_result(rows: str, keys: str) -> str:
+    # round(rows / keys, 2) half away from zero, in integer arithmetic
+    average = f"cast(cast({int_div_sql(f'200 * {rows} + {keys}', f'2 * {keys}')} AS decimal(30,0)) * 0.01BD AS string)"
+    msg = (f"CASE WHEN {keys} > 0 THEN concat('Many-to-One relationship confirmed. "
            f"Avg facts per customer: ', {average}) END")
-    return _rows(m, [_result("Relationships", "Cardinality Check", "fact_sales -> dim_customers",
-                             "CASE WHEN t > d THEN 'PASS' ELSE 'WARNING' END", "t",
-                             "cast(NULL AS bigint)", NULL_PCT, msg)])
+    return _result("Relationships", "Cardinality Check", "fact_sales -> dim_customers",
+                   f"CASE WHEN {rows} > {keys} THEN 'PASS' ELSE 'WARNING' END", rows,
+                   "cast(NULL AS bigint)", NULL_PCT, msg)
 
 
 def check_unused_dimension_rows(dim: DataFrame, dim_name: str, fact: DataFrame, key: str,
@@ -210,9 +229,12 @@ def check_unused_dimension_rows(dim: DataFrame, dim_name: str, fact: DataFrame,
             .withColumn("_used", F.lit(True)))
     keys = dim.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS _k").distinct()
     m = keys.join(used, "_k", "left").selectExpr("count(1) AS t", "count_if(_used IS NULL) AS i")
-    return _rows(m, [_result("Relationships", name, dim_name, _status("i", "WARNING"), "t", "i",
-                             exact_percent_sql("i", "t"),
-                             f"concat(i, {lit(f' {noun} have no sales transactions')})")])
+    return _rows(m, [_unused_result(dim_name, name, noun, "t", "i")])
+
+
+def _unused_result(dim_name: str, name: str, noun: str, total: str, issues: str) -> str:
+    return _result("Relationships", name, dim_name, _status(issues, "WARNING"), total, issues,
+                   exact_percent_sql(issues, total), f"concat({issues}, {lit(f' {noun} have no sales transactions')})")
 
 
 def check_date_uniqueness(dim_dates: DataFrame) -> DataFrame:
@@ -264,34 +286,41 @@ def warehouse_checks(wh: dict[str, DataFrame]) -> DataFrame:
     """All 26 warehouse checks numbered 1..26 by ``check_id`` in report order.
 
     Row-level sales rules (NULL keys, signs, discount, amount) share one
-    aggregate over the sales fact; each relationship check reduces the fact
-    to key counts first.  The inputs should be materialised tables (for
-    example the published warehouse), since every check reads them.
+    aggregate over the sales fact, and all checks of a foreign key share the
+    counts of its values.  The inputs should be materialised tables (for
+    example the published warehouse), since several checks read them.
     """
     fs, fi = wh["fact_sales"], wh["fact_inventory"]
-    parts = [check_key_uniqueness(wh[d], d, k) for d, k in DIMENSION_KEYS]
-    parts.append(check_null_customer_key(wh["dim_customers"]))
-    parts += [check_orphan_keys(wh[f], f, k, wh[d], d, label) for f, k, d, label in ORPHAN_RULES]
-    sales_m = sales_row_measures(fs)
-    parts.append(_rows(sales_m, [_null_fk_result()]))
-    parts.append(check_customer_cardinality(fs))
-    parts.append(check_unused_dimension_rows(wh["dim_customers"], "dim_customers", fs, "customer_id",
-                                             "Unused Dimension Records", "customers"))
-    parts.append(check_unused_dimension_rows(wh["dim_products"], "dim_products", fs, "product_id",
-                                             "Unused Products in Sales", "products"))
-    parts.append(check_date_uniqueness(wh["dim_dates"]))
-    parts.append(check_staff_store(wh["dim_staffs"], wh["dim_stores"]))
-    parts.append(_rows(sales_m, [_quantity_result(), _price_result(), _discount_result(),
-                                 _amount_result()]))
-    parts.append(_rows(inventory_measures(fi), [_negative_stock_result()]))
-    parts.append(check_fact_grain(fs, "fact_sales", ("order_id", "product_id")))
-    parts.append(check_fact_grain(fi, "fact_inventory", ("store_id", "product_id")))
-    # Number the rows in report order: each part carries its position, and
-    # rows of one part keep their array order inside their single partition.
-    numbered = _union([p.withColumn("_part", F.lit(i)) for i, p in enumerate(parts)])
-    ordered = numbered.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.orderBy("_part", "_pos")  # 26 rows: one small partition
-    return ordered.select(F.row_number().over(w).cast("bigint").alias("check_id"), *RESULT_COLUMNS)
+    placed = [check_key_uniqueness(wh[d], d, k).withColumn("check_id", F.lit(i))
+              for i, (d, k) in enumerate(DIMENSION_KEYS, 1)]
+    single = {
+        6: check_null_customer_key(wh["dim_customers"]),
+        18: check_date_uniqueness(wh["dim_dates"]),
+        19: check_staff_store(wh["dim_staffs"], wh["dim_stores"]),
+        24: _rows(inventory_measures(fi), [_negative_stock_result()]),
+        25: check_fact_grain(fs, "fact_sales", ("order_id", "product_id")),
+        26: check_fact_grain(fi, "fact_inventory", ("store_id", "product_id")),
+    }
+    placed += [rows.withColumn("check_id", F.lit(i)) for i, rows in single.items()]
+    more = {
+        "customer_id": {15: _cardinality_result("keyed_rows", "used_keys"),
+                        16: _unused_result("dim_customers", "Unused Dimension Records", "customers", "known_keys", "unused_keys")},
+        "product_id": {17: _unused_result("dim_products", "Unused Products in Sales", "products", "known_keys", "unused_keys")},
+    }
+    for i, (fact, key, dim, label) in enumerate(ORPHAN_RULES, 7):
+        results = {i: _orphan_result(fact, key, dim, label, "fact_rows", "orphans")}
+        if fact == "fact_sales":
+            results |= more.get(key, {})
+        placed.append(_placed(key_measures(wh[fact], key, wh[dim]), results))
+    placed.append(_placed(sales_row_measures(fs), {
+        14: _null_fk_result(), 20: _quantity_result(), 21: _price_result(), 22: _discount_result(), 23: _amount_result()}))
+    return _union([rows.select(F.col("check_id").cast("bigint"), *RESULT_COLUMNS) for rows in placed]).orderBy("check_id")
+
+
+def _placed(measures: DataFrame, results: dict[int, str]) -> DataFrame:
+    """Results from one row of measures, each with its place in the report."""
+    rows = ", ".join(f"named_struct('check_id', {i}, 'result', {result})" for i, result in results.items())
+    return measures.selectExpr(f"inline(array({rows}))").select("check_id", "result.*")
 
 
 def orphan_sales(fact_sales: DataFrame, dim_customers: DataFrame, limit: int = 100) -> DataFrame:

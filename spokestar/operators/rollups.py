@@ -95,17 +95,16 @@ def distinct_customers_by_store_month(items: DataFrame, orders: DataFrame, dim_s
 
     A sale exists for every dated order row with at least one line, so the
     customers are those of such orders: orders are semi-joined to the
-    distinct order ids of the lines, summarised per (store, day) in mergeable
-    HyperLogLog sketches, and the sketches are unioned per month and name.
+    distinct order ids of the lines, summarised per store and month in mergeable
+    HyperLogLog sketches, and the sketches are unioned per store name.
     """
     with_lines = items.select("order_id").distinct()
     sold = (orders.where("order_date IS NOT NULL")
             .join(with_lines, "order_id", "left_semi")
-            .groupBy("store_id", "order_date")
+            .groupBy("store_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
             .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("_sketch")))
     joined = lookup_join(sold, dim_stores.select("store_id", "store_name"), "store_id")
-    return (joined.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-                           "store_name")
+    return (joined.groupBy("year", "month", "store_name")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("bigint")
                  .alias("customers")))
 
@@ -116,3 +115,42 @@ def sales_row_count(items: DataFrame, orders: DataFrame) -> DataFrame:
     dated = orders.where("order_date IS NOT NULL").select("order_id")
     return lines.join(dated, "order_id").agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("rows"))
+
+
+def monthly_sales_by_staff(items: DataFrame, orders: DataFrame, dim_stores: DataFrame,
+                           staffs: DataFrame) -> DataFrame:
+    """Total sales per calendar month, store name and staff member.
+
+    Names come from the staged staff, so a rejected staff dimension loses none;
+    of several names the smallest is shown.
+    """
+    dated = orders.where("order_date IS NOT NULL").select("order_id", "store_id", "staff_id", "order_date")
+    month = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+    per_store = order_totals(items).join(dated, "order_id").groupBy("store_id", "staff_id", *month).agg(F.sum("_amount").alias("_amount"))
+    named = lookup_join(per_store, dim_stores.select("store_id", "store_name"), "store_id")
+    names = staffs.groupBy("staff_id").agg(F.min("staff_name").alias("staff_name"))
+    return (named.groupBy("year", "month", "store_name", "staff_id").agg(F.sum("_amount").cast(SALES_TYPE).alias("monthly_sales"))
+            .join(names, "staff_id", "left")
+            .select("year", "month", "store_name", "staff_id", "staff_name", "monthly_sales"))
+
+
+def stock_coverage_by_category(items: DataFrame, orders: DataFrame, stocks: DataFrame, dim_products: DataFrame,
+                               dim_stores: DataFrame, days: int = 90) -> DataFrame:
+    """Current stock against the units sold in the last ``days`` days, per category and store name.
+
+    The window ends with the latest order date.  Stock and sales are summed per
+    store and product before they meet the dimensions.
+    """
+    latest = orders.select(F.max("order_date")).scalar()
+    recent = orders.where(F.col("order_date") > F.date_sub(latest, days)).select("order_id", "store_id")
+    per_order = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
+    sold = per_order.join(recent, "order_id").groupBy("store_id", "product_id").agg(F.sum("units").alias("units_sold"))
+    stock = stocks.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("current_stock"))
+    both = stock.unionByName(sold, allowMissingColumns=True)
+    both = lookup_join(both, dim_products.select("product_id", "category_name"), "product_id")
+    both = lookup_join(both, dim_stores.select("store_id", "store_name"), "store_id")
+    cents = "(200 * abs(current_stock) + abs(units_sold)) div (2 * abs(units_sold))"
+    return (both.groupBy("category_name", "store_name").agg(F.sum("current_stock").alias("current_stock"), F.sum("units_sold").alias("units_sold"))
+            .selectExpr("*", f"CASE WHEN units_sold <> 0 THEN cast(sign(current_stock) * sign(units_sold) AS int) "
+                             f"* cast({cents} AS decimal(17,0)) * 0.01BD END AS coverage")
+            .withColumn("coverage", F.col("coverage").cast("decimal(20,2)")))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokestar.functions import full_name_sql, line_sales_sql, state_label_sql
-from spokestar.functions.codes import code_label_sql
 from spokestar.schemas import FEED_ORDER, staging_table_name
 
 
@@ -124,16 +123,6 @@ def build_staging(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {feed: CLEANERS[feed](df) for feed, df in raw.items()}
 
 
-def standardize_codes(df: DataFrame, column: str, mapping: dict[str, str],
-                      default: str | None = None, output: str | None = None) -> DataFrame:
-    """Replace (or add as ``output``) ``column`` by its label under ``mapping``.
-
-    Codes match ignoring case and trailing spaces; unmatched values take
-    ``default``, or keep their raw value when ``default`` is None.
-    """
-    return df.withColumn(output or column, F.expr(code_label_sql(column, mapping, default)))
-
-
 def standardize_state_codes(*raw_tables: DataFrame, column: str = "state") -> DataFrame:
     """Every distinct raw state code over the given tables with its label.
 

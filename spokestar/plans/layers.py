@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from spokestar.operators import model, staging
 from spokestar.operators.keys import key_violations, partition_ids
 from spokestar.plans.run import RunContext, StatusLog, error_text, run_concurrently
-from spokestar.schemas import (DIMENSION_KEYS, FEED_ORDER, WAREHOUSE_SCHEMAS, raw_table_name,
-                               staging_table_name)
+from spokestar.schemas import (DIMENSION_KEYS, FEED_ORDER, WAREHOUSE_SCHEMAS, feed_schema,
+                               raw_table_name, staging_table_name)
 from spokestar.sources.feeds import read_feed
 from spokestar.sources.layers import LayerStore
 
@@ -51,7 +51,8 @@ def refresh_staging(spark: SparkSession, store: LayerStore, run: RunContext) ->
     """Audit raw duplicates, then clean each raw table into staging.
 
     The audit rows are appended to the audit history with the check time.
-    A failing table is logged with its error and the others carry on.
+    A failing table is logged with its error and the others carry on; the
+    error of a failing audit is added to the messages of the loaded tables.
     """
     log = StatusLog(run.batch_tag("StgBatch_"))
     raw = _published(store, {f: raw_table_name(f) for f in FEED_ORDER})
@@ -73,8 +74,11 @@ def refresh_staging(spark: SparkSession, store: LayerStore, run: RunContext) ->
     tasks += [(staging_table_name(f), lambda f=f: clean(f)) for f in FEED_ORDER]
     done = run_concurrently(tasks)
     store.commit_many([(name, *written) for name, written, err in done[1:] if err is None])
+    audit_error = done[0][2]
+    success = "Transformed successfully" + (
+        "" if audit_error is None else "; duplicate audit failed: " + error_text(audit_error))
     for name, _, err in done[1:]:
-        log.record(name, err is None, "Transformed successfully",
+        log.record(name, err is None, success,
                    "" if err is None else "Transformation failed: " + error_text(err))
     return log.flush(spark, store)
 
@@ -189,6 +193,14 @@ def published_warehouse(store: LayerStore) -> dict[str, DataFrame]:
             for name in WAREHOUSE_TABLES}
 
 
-def published_layer(store: LayerStore, name_of) -> dict[str, DataFrame]:
-    """Published raw or staging tables keyed by feed name."""
-    return _published(store, {f: name_of(f) for f in FEED_ORDER})
+def published_raw(store: LayerStore) -> dict[str, DataFrame]:
+    """The nine published raw tables by feed name; a missing one reads as empty."""
+    tables = _published(store, {f: raw_table_name(f) for f in FEED_ORDER})
+    return {f: tables[f] if f in tables else store.spark.createDataFrame([], feed_schema(f)) for f in FEED_ORDER}
+
+
+def published_staging(store: LayerStore) -> dict[str, DataFrame]:
+    """The nine published staging tables by feed name; a missing one reads as empty."""
+    tables = _published(store, {f: staging_table_name(f) for f in FEED_ORDER})
+    return {f: tables[f] if f in tables else staging.CLEANERS[f](store.spark.createDataFrame([], feed_schema(f)))
+            for f in FEED_ORDER}

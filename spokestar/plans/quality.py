@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from spokestar.operators.quality_staging import RESULT_COLUMNS, staging_checks
 from spokestar.operators.quality_warehouse import warehouse_checks
-from spokestar.plans.layers import published_layer, published_warehouse
+from spokestar.plans.layers import published_raw, published_staging, published_warehouse
 from spokestar.plans.run import RunContext
-from spokestar.schemas import raw_table_name, staging_table_name
 from spokestar.sources.layers import LayerStore
 
 STAGING_RESULTS = "quality_check_results"
@@ -40,8 +39,7 @@ def number_staging_results(results: DataFrame, first_id: int, checked_at, batch_
 
 def staging_quality_suite(spark: SparkSession, store: LayerStore, run: RunContext) -> DataFrame:
     """Run the 32 staging checks, append them to the history and return them."""
-    raw = published_layer(store, raw_table_name)
-    stg = published_layer(store, staging_table_name)
+    raw, stg = published_raw(store), published_staging(store)
     first = store.next_id(STAGING_RESULTS, STAGING_RESULTS_SCHEMA, "check_id", 32, "batch_tag")
     tag = run.batch_tag("QualityCheck_")
     batch = number_staging_results(staging_checks(raw, stg, run.as_of), first, RunContext.now(), tag)

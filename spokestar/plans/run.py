@@ -28,7 +28,8 @@ STATUS_SCHEMA = "table_name_ string, load_status string, message string, batch_t
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """The current time, aware of its zone: stored times don't depend on the driver's."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 @dataclass
@@ -82,9 +83,8 @@ def load_history(store: LayerStore, batch_tag: str | None = None) -> DataFrame:
 
 
 def error_text(exc: BaseException) -> str:
-    """First line of an error, for a load-log message."""
-    text = str(exc).strip().splitlines()
-    return (text[0] if text else type(exc).__name__)[:500]
+    """The whole text of an error, for a load-log message."""
+    return str(exc).strip() or type(exc).__name__
 
 
 def run_concurrently(tasks: list[tuple[str, Callable[[], T]]], max_workers: int = 8

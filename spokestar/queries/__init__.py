@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestar.operators import analytics, model, rollups, staging
+from spokestar.operators import (analytics, baskets, model, reconciliation, rollups, staff_history,
+                                 staging)
 from spokestar.operators import quality_reports as reports
 from spokestar.operators import quality_staging as qs
 from spokestar.operators import quality_warehouse as qw
@@ -29,7 +30,7 @@ from spokestar.plans import (RunContext, ingest_raw_feeds, nightly_full_refresh,
                              warehouse_quality_suite)
 from spokestar.plans.layers import duplicate_audit_history
 from spokestar.plans.order_lines import quarantine_order_lines
-from spokestar.plans.quality import number_staging_results, staging_results
+from spokestar.plans.quality import number_staging_results
 from spokestar.plans.run import load_history as read_load_history
 from spokestar.plans.run import run_concurrently
 from spokestar.session import materialize, new_workspace
@@ -38,8 +39,8 @@ from spokestar.sources.layers import LayerStore
 
 
 def today() -> dt.date:
-    """The date a run treats as today (load date and future-date limit)."""
-    return dt.date.today()
+    """The date a run treats as today (load date and future-date limit), as jobs do."""
+    return RunContext().as_of
 
 
 # ----------------------------------------------------------------- layers
@@ -54,37 +55,42 @@ def staging_layer(spark: SparkSession, source_dir: str,
     return staging.build_staging(raw if raw is not None else raw_layer(spark, source_dir))
 
 
-def warehouse_layer(spark: SparkSession, source_dir: str, with_ids: bool = False,
-                    as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The seven warehouse tables built from ``source_dir``.
+def sales_staging(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The staged tables for queries that join order lines to orders.
+
+    Both are dealt out by order id before their repeats are dropped, so one
+    shuffle serves the distinct, the totals per order and the join.
+    """
+    raw = raw_layer(spark, source_dir)
+    for feed in ("orders", "order_items"):
+        raw[feed] = raw[feed].where("order_id IS NOT NULL").repartition("order_id")
+    return staging_layer(spark, source_dir, raw)
+
+
+def warehouse_layer(spark: SparkSession, source_dir: str, *tables: str, with_ids: bool = False) -> dict[str, DataFrame]:
+    """The named warehouse tables built from ``source_dir``, and no others.
 
     Without ``with_ids`` the facts lack their surrogate ids, which reports
     do not need.
     """
-    return model.build_warehouse(staging_layer(spark, source_dir), as_of or today(),
-                                 with_ids=with_ids)
+    stg = sales_staging(spark, source_dir) if "fact_sales" in tables else staging_layer(spark, source_dir)
+    return model.build_warehouse(stg, today(), with_ids, tables)
 
 
 def materialized_warehouse(spark: SparkSession, source_dir: str,
-                           as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The seven warehouse tables, each computed once and stored.
+                           *tables: str) -> dict[str, DataFrame]:
+    """The named warehouse tables, each computed once and stored.
 
-    Queries that read many warehouse tables (the check suites) run over
-    these: every check scans a stored Parquet table in the session's shared
-    folder instead of re-deriving dimensions and facts from the raw feeds.
+    Queries that read tables several times (the check suites) run over these:
+    every check scans a stored Parquet table in the session's shared folder
+    instead of re-deriving dimensions and facts from the raw feeds.
     """
-    stg = staging_layer(spark, source_dir)
-    wh = model.build_warehouse(stg, as_of or today(), with_ids=False)
-    first = run_concurrently([(name, lambda n=name: materialize(wh[n], n)) for name in
-                              ("dim_products", "dim_customers", "dim_stores", "dim_staffs",
-                               "dim_dates", "fact_inventory")])
+    wh = warehouse_layer(spark, source_dir, *tables)
     done = {}
-    for name, table, err in first:
+    for name, table, err in run_concurrently([(name, lambda n=name: materialize(wh[n], n)) for name in tables]):
         if err is not None:
             raise err
         done[name] = table
-    done["fact_sales"] = materialize(
-        model.fact_sales_rows(stg["order_items"], stg["orders"], done["dim_dates"]), "fact_sales")
     return done
 
 
@@ -158,37 +164,37 @@ def approx_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ model
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension (empty when its key is broken)."""
-    return warehouse_layer(spark, source_dir)["dim_products"]
+    return warehouse_layer(spark, source_dir, "dim_products")["dim_products"]
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension (empty when its key is broken)."""
-    return warehouse_layer(spark, source_dir)["dim_customers"]
+    return warehouse_layer(spark, source_dir, "dim_customers")["dim_customers"]
 
 
 def dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store dimension (empty when its key is broken)."""
-    return warehouse_layer(spark, source_dir)["dim_stores"]
+    return warehouse_layer(spark, source_dir, "dim_stores")["dim_stores"]
 
 
 def dim_staffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staff dimension (empty when its key is broken)."""
-    return warehouse_layer(spark, source_dir)["dim_staffs"]
+    return warehouse_layer(spark, source_dir, "dim_staffs")["dim_staffs"]
 
 
 def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date dimension: one row per order date, numbered in date order."""
-    return warehouse_layer(spark, source_dir)["dim_dates"]
+    return warehouse_layer(spark, source_dir, "dim_dates")["dim_dates"]
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact with dense sales ids."""
-    return warehouse_layer(spark, source_dir, with_ids=True)["fact_sales"]
+    return warehouse_layer(spark, source_dir, "fact_sales", with_ids=True)["fact_sales"]
 
 
 def fact_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inventory snapshot fact with dense ids, stamped with today's date."""
-    return warehouse_layer(spark, source_dir, with_ids=True)["fact_inventory"]
+    return warehouse_layer(spark, source_dir, "fact_inventory", with_ids=True)["fact_inventory"]
 
 
 def dense_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +227,7 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- analytics
 def warehouse_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows, inventory rows and customers, as one row."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     return spark.range(1).select(
         rollups.sales_row_count(stg["order_items"], stg["orders"]).scalar().alias("sales_volume"),
         stg["stocks"].selectExpr("count(1)").scalar().alias("inventory_volume"),
@@ -231,19 +237,19 @@ def warehouse_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per calendar month and store name (the flagship report)."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     return rollups.sales_by_month(stg["order_items"], stg["orders"], model.dim_stores(stg["stores"]))
 
 
 def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per store name."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     return rollups.sales_by_store(stg["order_items"], stg["orders"], model.dim_stores(stg["stores"]))
 
 
 def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with store, product, customer and date."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     return rollups.sales_summary(
         stg["order_items"], stg["orders"],
         model.dim_products(stg["products"], stg["brands"], stg["categories"]),
@@ -252,13 +258,13 @@ def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stock row with product and store names."""
-    wh = warehouse_layer(spark, source_dir, with_ids=True)
+    wh = warehouse_layer(spark, source_dir, "fact_inventory", "dim_products", "dim_stores", with_ids=True)
     return analytics.inventory_details(wh["fact_inventory"], wh["dim_products"], wh["dim_stores"])
 
 
 def inventory_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock per store name, largest first."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = warehouse_layer(spark, source_dir, "fact_inventory", "dim_stores")
     return analytics.inventory_by_store(wh["fact_inventory"], wh["dim_stores"])
 
 
@@ -273,7 +279,7 @@ def stock_value_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-time sales and current stock per store name."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     stores = model.dim_stores(stg["stores"])
     sales = rollups.sales_by_store(stg["order_items"], stg["orders"], stores)
     stock = analytics.stock_by_store_name(model.fact_inventory_rows(stg["stocks"], today()), stores)
@@ -282,22 +288,53 @@ def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per calendar month and product category."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     return rollups.monthly_sales_by_category(
         stg["order_items"], stg["orders"],
         model.dim_products(stg["products"], stg["brands"], stg["categories"]))
 
 
+def monthly_sales_by_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total sales per calendar month, store name and staff member."""
+    stg = sales_staging(spark, source_dir)
+    return rollups.monthly_sales_by_staff(stg["order_items"], stg["orders"], model.dim_stores(stg["stores"]), stg["staffs"])
+
+
+def stock_coverage_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock against recent unit sales per product category and store name."""
+    stg = sales_staging(spark, source_dir)
+    return rollups.stock_coverage_by_category(
+        stg["order_items"], stg["orders"], stg["stocks"],
+        model.dim_products(stg["products"], stg["brands"], stg["categories"]), model.dim_stores(stg["stores"]))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(staging_layer(spark, source_dir)["order_items"])
+
+
+def sales_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every raw order line on its way to the sales fact."""
+    return reconciliation.sales_load_reconciliation(
+        raw_layer(spark, source_dir)["order_items"], staging_layer(spark, source_dir)["orders"])
+
+
+def staff_store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staff dimension with one row per stay at a store."""
+    return staff_history.staff_store_history(
+        staging_layer(spark, source_dir)["staffs"], spark.read.parquet(f"{source_dir}/raw_staff_assignments.parquet"))
+
+
 def approx_distinct_customers_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per calendar month and store name."""
-    stg = staging_layer(spark, source_dir)
+    stg = sales_staging(spark, source_dir)
     return rollups.distinct_customers_by_store_month(stg["order_items"], stg["orders"],
                                                      model.dim_stores(stg["stores"]))
 
 
 def orphan_sales_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to 100 sales whose non-NULL customer is missing from the customer dimension."""
-    wh = warehouse_layer(spark, source_dir)
+    wh = warehouse_layer(spark, source_dir, "fact_sales", "dim_customers")
     return qw.orphan_sales(wh["fact_sales"], wh["dim_customers"])
 
 
@@ -378,35 +415,35 @@ def staging_detail_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------- warehouse checks
 def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated primary keys in each dimension."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = warehouse_layer(spark, source_dir, *(d for d, _ in qw.DIMENSION_KEYS))
     return qw.union_all([qw.check_key_uniqueness(wh[d], d, k) for d, k in qw.DIMENSION_KEYS])
 
 
 def check_null_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL keys in the customer dimension."""
-    return qw.check_null_customer_key(warehouse_layer(spark, source_dir)["dim_customers"])
+    return qw.check_null_customer_key(warehouse_layer(spark, source_dir, "dim_customers")["dim_customers"])
 
 
 def check_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose foreign key has no dimension row."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir, *model.WAREHOUSE_TABLES)
     return qw.union_all([qw.check_orphan_keys(wh[f], f, k, wh[d], d, label)
                          for f, k, d, label in qw.ORPHAN_RULES])
 
 
 def check_null_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows with NULL foreign keys."""
-    return qw.check_null_foreign_keys(warehouse_layer(spark, source_dir)["fact_sales"])
+    return qw.check_null_foreign_keys(warehouse_layer(spark, source_dir, "fact_sales")["fact_sales"])
 
 
 def check_customer_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows per customer."""
-    return qw.check_customer_cardinality(warehouse_layer(spark, source_dir)["fact_sales"])
+    return qw.check_customer_cardinality(warehouse_layer(spark, source_dir, "fact_sales")["fact_sales"])
 
 
 def check_unused_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and products without sales."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir, "fact_sales", "dim_customers", "dim_products")
     return qw.check_unused_dimension_rows(
         wh["dim_customers"], "dim_customers", wh["fact_sales"], "customer_id",
         "Unused Dimension Records", "customers").unionByName(qw.check_unused_dimension_rows(
@@ -416,41 +453,41 @@ def check_unused_dimension_rows(spark: SparkSession, source_dir: str) -> DataFra
 
 def check_date_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated calendar dates in the date dimension."""
-    return qw.check_date_uniqueness(warehouse_layer(spark, source_dir)["dim_dates"])
+    return qw.check_date_uniqueness(warehouse_layer(spark, source_dir, "dim_dates")["dim_dates"])
 
 
 def check_staff_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staff assigned to unknown stores."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = warehouse_layer(spark, source_dir, "dim_staffs", "dim_stores")
     return qw.check_staff_store(wh["dim_staffs"], wh["dim_stores"])
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative quantities, prices and stock."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = warehouse_layer(spark, source_dir, "fact_sales", "fact_inventory")
     return qw.check_non_negative(wh["fact_sales"], wh["fact_inventory"])
 
 
 def check_discount_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discounts outside 0 to 1."""
-    return qw.check_discount_range(warehouse_layer(spark, source_dir)["fact_sales"])
+    return qw.check_discount_range(warehouse_layer(spark, source_dir, "fact_sales")["fact_sales"])
 
 
 def check_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amounts off their formula by more than a cent."""
-    return qw.check_total_amount(warehouse_layer(spark, source_dir)["fact_sales"])
+    return qw.check_total_amount(warehouse_layer(spark, source_dir, "fact_sales")["fact_sales"])
 
 
 def check_fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key combinations on more than one fact row."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = warehouse_layer(spark, source_dir, "fact_sales", "fact_inventory")
     return qw.check_fact_grain(wh["fact_sales"], "fact_sales", ("order_id", "product_id")).unionByName(
         qw.check_fact_grain(wh["fact_inventory"], "fact_inventory", ("store_id", "product_id")))
 
 
 def warehouse_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 26 warehouse results of one run, numbered and timed."""
-    wh = materialized_warehouse(spark, source_dir)
+    wh = materialized_warehouse(spark, source_dir, *model.WAREHOUSE_TABLES)
     return qw.warehouse_checks(wh).withColumn("checked_at", F.lit(RunContext().started_at)
                                               .cast("timestamp"))
 
@@ -540,8 +577,3 @@ def duplicate_audit_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     refresh_staging(spark, store, RunContext())
     refresh_staging(spark, store, RunContext())
     return duplicate_audit_history(store, latest=True)
-
-
-def staging_results_history(store: LayerStore) -> DataFrame:
-    """The staging check history of a store."""
-    return staging_results(store)

@@ -70,19 +70,6 @@ def feed_schema(feed: str) -> StructType:
     return StructType.fromDDL(FEED_SCHEMAS[feed])
 
 
-# Columns of the staged tables, in order.
-STAGING_COLUMNS: dict[str, tuple[str, ...]] = {
-    "brands": ("brand_id", "brand_name"),
-    "categories": ("category_id", "category_name"),
-    "products": ("product_id", "product_name", "brand_id", "category_id", "list_price"),
-    "customers": ("customer_id", "customer_name", "city", "state"),
-    "stores": ("store_id", "store_name", "city", "state"),
-    "staffs": ("staff_id", "staff_name", "store_id", "manager_id"),
-    "orders": ("order_id", "customer_id", "order_date", "shipped_date", "store_id", "staff_id"),
-    "order_items": ("order_id", "item_id", "product_id", "quantity", "list_price", "discount", "sales"),
-    "stocks": ("store_id", "product_id", "quantity"),
-}
-
 # Warehouse table schemas (published layout).
 WAREHOUSE_SCHEMAS: dict[str, str] = {
     "dim_products": (

@@ -30,7 +30,7 @@ def test_approx_duplicate_audit_within_two_percent(spark, data_dir):
 
 def test_distinct_customers_within_five_percent(spark, data_dir):
     source = os.path.join(data_dir, "sf0.01")
-    wh = q.warehouse_layer(spark, source)
+    wh = q.warehouse_layer(spark, source, "fact_sales", "dim_stores", "dim_dates")
     fact = wh["fact_sales"].join(wh["dim_stores"], "store_id").join(wh["dim_dates"], "date_id")
     exact = {(r["year_"], r["month_"], r["store_name"]): r["n"] for r in fact.groupBy(
         "year_", "month_", "store_name").agg(F.count_distinct("customer_id").alias("n")).collect()}
