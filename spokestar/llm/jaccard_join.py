@@ -7,7 +7,10 @@ its inverted list is scanned.  The boundary lies where both cost the same.
 
 With shingles in one order for all sets, rarest first, two sets that share
 ``c`` shingles share ``k`` of them within their first ``n - c + k``.  So no
-pair is missed, whatever the order; counts only make the lists short.
+pair is missed, whatever the order; counts only make the lists short.  As
+``c`` depends on both sizes, a key only counts for a pair if it comes early
+enough in both sets.  What sets apart is rare and comes first, so this leaves
+few pairs to compare that are not similar.
 """
 
 from __future__ import annotations
@@ -62,16 +65,21 @@ def describe(words: int):
 
 def rarity(described: DataFrame) -> np.ndarray:
     """Level of each counter over all documents: a fixed number of small values."""
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.uint32).astype(float) for x in group["counts"])
-        levels = np.minimum(255, np.rint(LEVELS * np.log2(1 + total))).astype(np.uint8)
-        return pd.DataFrame({"block": group["block"].iloc[:1], "levels": [levels.tobytes()]})
-
-    rows = (described.where("block IS NOT NULL").select("block", "counts")
-            .groupBy("block").applyInPandas(add, "block int, levels binary").collect())
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch["block"], batch["counts"]):
+                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+        yield pd.DataFrame({"block": list(totals), "counts": [np.minimum(t, 2 ** 32 - 1).astype(np.uint32).tobytes() for t in totals.values()]})
+
+    layout = "block int, counts binary"
+    # Each task adds up what it reads, so no number of tasks fills the memory.
+    sums = (described.where("block IS NOT NULL").select("block", "counts").mapInPandas(add, layout)
+            .repartition("block").mapInPandas(add, layout))
     levels = np.zeros(COUNTERS, np.uint8)
-    for row in rows:
-        levels[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.frombuffer(row["levels"], np.uint8)
+    for row in sums.toLocalIterator():
+        counts = np.frombuffer(row["counts"], np.uint32)
+        levels[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.minimum(255, np.rint(LEVELS * np.log2(1.0 + counts)))
     return levels
 
 
@@ -96,20 +104,27 @@ def needed(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
-def join_keys(shingles: np.ndarray, levels: np.ndarray, light: int, percent: int) -> np.ndarray:
-    """The keys of a set; sets near the boundary get both kinds."""
+def room(size: str, other: str, percent: int) -> str:
+    """How many first keys of a set can tell that it is similar to another of a given size."""
+    return f"({size} - ({percent} * ({size} + {other}) + {99 + percent}) div {100 + percent} + 1)"
+
+
+def join_keys(shingles: np.ndarray, levels: np.ndarray, light: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a set and their places in its order; sets near the boundary get both kinds."""
     size = len(shingles)
     common = needed(size, percent)
     if common < 2:  # similar to equal sets only
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int32)
     ranked = shingles[np.argsort(levels[counter(shingles)], kind="stable")]
-    keys = []
+    keys, places = [], []
     if size <= light:
         i, j = np.triu_indices(size - common + 2, 1)
         keys.append(mixed(ranked[i] * MULTIPLIER + ranked[j]))
+        places.append(j - 1)
     if size >= needed(light + 1, percent):
         keys.append(ranked[:size - common + 1])
-    return np.concatenate(keys)
+        places.append(np.arange(size - common + 1))
+    return np.concatenate(keys), np.concatenate(places).astype(np.int32)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,18 +170,26 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
         for batch in batches:
             sets = [s for s in (shingle_set(text, words) for text in texts_of(batch)) if len(s)]
             keys = [join_keys(s, shared.value, light, percent) for s in sets]
-            counts = [len(k) for k in keys]
+            counts = [len(k) for k, _ in keys]
             if sum(counts):
-                columns = (np.concatenate(keys).view(np.int64), np.repeat([set_number(s) for s in sets], counts),
-                           np.repeat(np.array([len(s) for s in sets], np.int32), counts))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "set_id", "size"])
+                columns = (np.concatenate([k for k, _ in keys]).view(np.int64), np.repeat([set_number(s) for s in sets], counts),
+                           np.repeat(np.array([len(s) for s in sets], np.int32), counts), np.concatenate([p for _, p in keys]))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "set_id", "size", "place"])
+
+    def fits(a: str, b: str) -> str:
+        """Whether two entries of a list, with these column prefixes, may belong to similar sets."""
+        return (f"{percent} * greatest({a}size, {b}size) <= 100 * least({a}size, {b}size) AND "
+                f"{a}place < {room(a + 'size', b + 'size', percent)} AND {b}place < {room(b + 'size', a + 'size', percent)}")
 
     in_list = Window.partitionBy("key")
+    smallest = f"greatest(smallest, ({percent} * size + 99) div 100)"
     lists = store(
-        texts.mapInArrow(keyed, "key long, set_id long, size int").repartition("key")
-        .withColumn("lead", F.min(F.struct("set_id", "size")).over(in_list))
+        texts.mapInArrow(keyed, "key long, set_id long, size int, place int").repartition("key")
+        .withColumn("smallest", F.min("size").over(in_list))
+        .where(f"place < {room('size', smallest, percent)}")
+        .withColumn("lead", F.min(F.struct("set_id", "size", "place")).over(in_list))
         .withColumn("last", F.max("set_id").over(in_list))
-        .where("lead.set_id < last").select("key", "set_id", "size", F.col("lead.set_id").alias("lead"), F.col("lead.size").alias("lead_size"))
+        .where("lead.set_id < last").select("key", "set_id", "size", "place", "lead")
         .distinct(), "shingle-lists")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,25 +208,25 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
                      .mapInArrow(sets_of, "set_id long, shingles binary"), "shingle-hashes")
         return store(similar_pairs(pairs, sets, percent), "shingle-links")
 
-    def fits(a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-
     # First, each set meets the leader that it shares most lists with.
-    led = (lists.where("set_id <> lead").where(fits("size", "lead_size")).groupBy("set_id", "lead").agg(F.count("*").alias("hits"))
+    led = (lists.where("set_id <> lead.set_id").where(fits("", "lead."))
+           .groupBy("set_id", F.col("lead.set_id").alias("lead")).agg(F.count("*").alias("hits"))
            .groupBy(F.col("set_id").alias("b")).agg(F.max_by("lead", F.struct("hits", "lead")).alias("a")))
     links = linked(led.select("a", "b"))
 
     # Then sets of one list that are still apart meet, except within its main component.
     components = connected_components(links)
     placed = (lists.join(components, F.col("set_id") == F.col("node"), "left")
-              .select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component")))
+              .select("key", "set_id", "size", "place", F.coalesce("component", "set_id").alias("component")))
     mains = (placed.groupBy("key", "component").agg(F.count("*").alias("sets"))
              .groupBy("key").agg(F.max_by("component", F.struct("sets", "component")).alias("main"), F.count("*").alias("components"))
              .where("components > 1").select("key", "main"))
     apart = store(placed.join(mains, "key"), "shingle-lists")
-    others = apart.select("key", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"), "main")
-    strays = apart.where("component <> main").select("key", F.col("set_id").alias("a"), F.col("size").alias("a_size"), "component")
-    pairs = (strays.join(others, "key").where("component <> b_component AND (b_component = main OR a < b)").where(fits("a_size", "b_size"))
+    others = apart.select("key", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("place").alias("b_place"),
+                          F.col("component").alias("b_component"), "main")
+    strays = apart.where("component <> main").select("key", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"),
+                                                          "component")
+    pairs = (strays.join(others, "key").where("component <> b_component AND (b_component = main OR a < b)").where(fits("a_", "b_"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(linked(pairs))
 
