@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokestar.operators.order_lines import merge_orders, split_order_lines
 from spokestar.operators.staging import stg_orders
+from spokestar.session import materialize
 from spokestar.sources.layers import LayerStore
 
 VALID_LINES = "stg_order_items_valid"
@@ -18,7 +19,8 @@ def quarantine_order_lines(spark: SparkSession, store: LayerStore,
 
     Both tables are committed together.  Returns the quarantine table.
     """
-    lines = lines if lines is not None else store.table("stg_order_items")
+    # Both outputs read the cleaned lines, so these are stored once.
+    lines = materialize(lines, "order-lines") if lines is not None else store.table("stg_order_items")
     valid, quarantined = split_order_lines(lines)
     store.commit_many([(VALID_LINES, *store.write_version(VALID_LINES, valid)),
                        (QUARANTINE, *store.write_version(QUARANTINE, quarantined))])

@@ -16,9 +16,8 @@ Two chained queries keep the warehouse current while order lines arrive:
    idempotent when a batch is replayed after a restart.
 
 State: the deduplication state holds one entry per distinct staged line,
-so it grows with the table; on a cluster use the RocksDB state store
-(``state_store="rocksdb"``), which keeps it on local disk and checkpoints
-it incrementally.  The totals state is one row per month and store name.
+so it grows with the table.  That query therefore uses the RocksDB state
+store, which keeps it on local disk and checkpoints it incrementally.  The totals state is one row per month and store name.
 """
 
 from __future__ import annotations
@@ -34,15 +33,11 @@ from spokestar.schemas import feed_schema
 from spokestar.functions import line_amount_sql
 from spokestar.sources.layers import LayerStore
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def _use_state_store(spark: SparkSession, state_store: str | None) -> None:
-    if state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def read_order_line_stream(spark: SparkSession, landing_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw order lines arriving as Parquet files in ``landing_dir``."""
@@ -62,20 +57,24 @@ def staged_order_line_stream(raw_lines: DataFrame) -> DataFrame:
 
 def run_order_line_staging_stream(spark: SparkSession, landing_dir: str, staged_dir: str,
                                   checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                                  state_store: str | None = None,
                                   until_caught_up: bool = True) -> StreamingQuery:
     """Start (or resume) the staging stream from ``landing_dir`` to ``staged_dir``.
 
     With ``until_caught_up`` the query processes everything that has arrived
     and stops (an ``availableNow`` trigger); otherwise it keeps running.
     """
-    _use_state_store(spark, state_store)
     staged = staged_order_line_stream(read_order_line_stream(spark, landing_dir,
                                                              max_files_per_trigger))
     writer = (staged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer
-    return writer.start(staged_dir)
+    # A query keeps the settings that it started with.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        return writer.start(staged_dir)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_staged_lines(spark: SparkSession, staged_dir: str) -> DataFrame:

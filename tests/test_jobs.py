@@ -19,7 +19,7 @@ from spokestar.sources.feeds import read_raw_tables
 from spokestar.sources.layers import LayerStore
 from spokestar.streaming import (order_context, run_monthly_store_sales_stream,
                                  run_order_line_staging_stream)
-from spokestar.streaming.order_lines import read_staged_lines
+from spokestar.streaming.order_lines import STATE_STORE, read_staged_lines
 
 PUBLISHED = 27
 
@@ -161,17 +161,13 @@ def test_streams_match_batch_after_restart(spark, small_dir, scratch_dir):
         Counter(q.sales_by_month(spark, small_dir).collect())
 
 
-def test_staging_stream_with_rocksdb_state_on_odd_rows(spark, odd_dir, scratch_dir):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key)
+def test_staging_stream_on_odd_rows(spark, odd_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     read_raw_tables(spark, odd_dir, ("order_items",))["order_items"].repartition(3) \
         .write.parquet(landing)
-    try:
-        run_order_line_staging_stream(spark, landing, os.path.join(scratch_dir, "staged"),
-                                      os.path.join(scratch_dir, "ck"), max_files_per_trigger=1,
-                                      state_store="rocksdb").awaitTermination()
-    finally:
-        spark.conf.set(key, previous)
+    before = spark.conf.get(STATE_STORE)
+    run_order_line_staging_stream(spark, landing, os.path.join(scratch_dir, "staged"),
+                                  os.path.join(scratch_dir, "ck"), max_files_per_trigger=1).awaitTermination()
+    assert spark.conf.get(STATE_STORE) == before
     assert Counter(read_staged_lines(spark, os.path.join(scratch_dir, "staged")).collect()) == \
         Counter(q.stg_order_items(spark, odd_dir).collect())
