@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestar.llm.components import connected_components
+from spokestar.llm.groups import whole_groups
 from spokestar.llm.rolling import MULTIPLIER, mixed
 from spokestar.llm.shingles import set_number, shingle_set
 from spokestar.llm.storage import store
@@ -32,6 +33,8 @@ from spokestar.llm.storage import store
 COUNTERS, BLOCK = 1 << 22, 1 << 16
 #: Counters are kept as levels, eight for each doubling.
 LEVELS = 8
+#: Sets that are compared with each other in one block.
+BLOCK_SETS = 500
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
@@ -143,6 +146,51 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def similar_in_clusters(rows: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs ``a, b`` between the strays of each cluster and its other sets.
+
+    ``rows`` has ``cluster, set_id, component, stray`` and ``shingles``.  A
+    task scans the inverted lists of one block of sets for one block of
+    strays, so only similar pairs ever become rows.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, "block"):
+            asks = group["asks"].to_numpy()
+            if asks.all() or not asks.any():
+                continue
+            strays, others = group[asks], group[~asks]
+            sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
+            sizes = np.array([len(x) for x in sets])
+            flat = np.concatenate(sets)
+            order = np.argsort(flat)
+            flat, owner = flat[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            ids, components = others["set_id"].to_numpy(), others["component"].to_numpy()
+            for set_id, component, shingles in zip(strays["set_id"], strays["component"], strays["shingles"]):
+                own = np.frombuffer(shingles, np.uint64)
+                begin, end = np.searchsorted(flat, own), np.searchsorted(flat, own, side="right")
+                length = end - begin
+                entries = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+                shared = np.bincount(owner[entries], minlength=len(sets))
+                near = (100 * shared >= percent * (sizes + len(own) - shared)) & (components != component)
+                if near.any():
+                    yield pd.DataFrame({"a": set_id, "b": ids[near]})
+
+    sizes = (rows.groupBy(F.col("cluster").alias("of_cluster"))
+             .agg(F.ceil(F.count_if("stray") / BLOCK_SETS).cast("int").alias("stray_parts"),
+                  F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("set_parts")))
+    placed = rows.join(sizes, F.col("cluster") == F.col("of_cluster"))
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("stray_parts", "set_parts") if asks else ("set_parts", "stray_parts")
+        part, mine = F.explode(F.sequence(F.lit(0), F.col(other) - 1)), F.pmod(F.hash("set_id"), F.col(own))
+        places = (mine, F.col("part")) if asks else (F.col("part"), mine)
+        return rows.withColumn("part", part).select(
+            F.xxhash64("cluster", *places).alias("block"), F.lit(asks).alias("asks"), "set_id", "component", "shingles")
+
+    return (dealt(placed.where("stray"), True).union(dealt(placed, False)).repartition("block").sortWithinPartitions("block")
+            .mapInPandas(compare, "a long, b long"))
+
+
 def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """Groups of similar documents: ``doc_id, n_shingles, component_id``.
 
@@ -200,35 +248,30 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
 
     firsts = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Similar pairs among candidates; only their texts are read again."""
-        pairs = store(pairs, "shingle-pairs")
-        wanted = firsts.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
-        sets = store(texts.join(wanted, F.col("doc_id") == F.col("first_doc")).select("set_id", "text")
+    def sets_for(ids: DataFrame) -> DataFrame:
+        """The shingles of some sets; only their texts are read again."""
+        wanted = firsts.join(ids.distinct(), "set_id")
+        return store(texts.join(wanted, F.col("doc_id") == F.col("first_doc")).select("set_id", "text")
                      .mapInArrow(sets_of, "set_id long, shingles binary"), "shingle-hashes")
-        return store(similar_pairs(pairs, sets, percent), "shingle-links")
 
     # First, each set meets the leader that it shares most lists with.
     led = (lists.where("set_id <> lead.set_id").where(fits("", "lead."))
            .groupBy("set_id", F.col("lead.set_id").alias("lead")).agg(F.count("*").alias("hits"))
            .groupBy(F.col("set_id").alias("b")).agg(F.max_by("lead", F.struct("hits", "lead")).alias("a")))
-    links = linked(led.select("a", "b"))
+    led = store(led.select("a", "b"), "shingle-pairs")
+    links = store(similar_pairs(led, sets_for(led.select(F.explode(F.array("a", "b")).alias("set_id"))), percent), "shingle-links")
 
-    # Then sets of one list that are still apart meet, except within its main component.
+    # Then sets that are still apart from the main component of a list meet
+    # all sets in lists of that component.
     components = connected_components(links)
     placed = (lists.join(components, F.col("set_id") == F.col("node"), "left")
-              .select("key", "set_id", "size", "place", F.coalesce("component", "set_id").alias("component")))
+              .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
     mains = (placed.groupBy("key", "component").agg(F.count("*").alias("sets"))
              .groupBy("key").agg(F.max_by("component", F.struct("sets", "component")).alias("main"), F.count("*").alias("components"))
              .where("components > 1").select("key", "main"))
-    apart = store(placed.join(mains, "key"), "shingle-lists")
-    others = apart.select("key", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("place").alias("b_place"),
-                          F.col("component").alias("b_component"), "main")
-    strays = apart.where("component <> main").select("key", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"),
-                                                          "component")
-    pairs = (strays.join(others, "key").where("component <> b_component AND (b_component = main OR a < b)").where(fits("a_", "b_"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(linked(pairs))
+    apart = store(placed.join(mains, "key").select(F.col("main").alias("cluster"), "set_id", "component").distinct()
+                  .withColumn("stray", F.col("component") != F.col("cluster")), "shingle-clusters")
+    links = links.union(store(similar_in_clusters(apart.join(sets_for(apart.select("set_id")), "set_id"), percent), "shingle-links"))
 
     # Components of sets become components of documents.
     placed = (firsts.join(connected_components(links), F.col("set_id") == F.col("node"), "left")

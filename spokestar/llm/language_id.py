@@ -27,7 +27,7 @@ PART = 48
 #: Probability of a character that no piece has, in any language.
 UNKNOWN = 1e-5
 #: Words whose scores a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def word_parts(word: str) -> list[str]:
@@ -101,12 +101,14 @@ def learn(labelled: DataFrame, vocabulary: Vocabulary, max_learned: int = MAX_LE
     by a hash of their id.  Their words are counted and spread over tasks; a
     task returns one number for each piece that it meets.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("size"))
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 20)) / float(1 << 20)
+    # The drawn ids are few, so finding their texts moves no others.
+    drawn = store(labelled.select("doc_id", "lang").join(sizes, F.col("lang") == F.col("of_lang"))
+                  .where(chance * F.col("size") < max_learned).select("doc_id").distinct(), "learned-documents")
     words = store(
-        labelled.join(sizes, F.col("lang") == F.col("of_lang")).where(chance * F.col("size") < max_learned)
-        .select("lang", F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
+        labelled.join(drawn, "doc_id", "left_semi").select("lang", F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
         .groupBy("lang", "word").agg(F.count("*").alias("count")), "language-words")
     languages = tuple(row[0] for row in words.select("lang").distinct().orderBy("lang").collect())
     pieces = len(vocabulary.pieces)
@@ -147,7 +149,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_path: st
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: dict[str, int] = {}
         scores = np.empty((0, len(model.languages)))
-        for batch in batches:
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             texts = [(text or "").split() for text in batch["text"].to_pylist()]
             if len(number) > REMEMBERED:
                 number, scores = {}, scores[:0]

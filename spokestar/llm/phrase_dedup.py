@@ -60,16 +60,31 @@ def text_bytes(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x or b"", np.uint8) for x in column.cast(pa.binary()).to_pylist()]
 
 
+def merge_equal(place: np.ndarray, trigger: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keep one of a text's equal phrases; also returns how many others each had, and their places."""
+    order = np.argsort(content, kind="stable")
+    new = np.append(True, np.diff(content[order]) != 0)[: len(order)]
+    first = order[new]
+    others = np.diff(np.append(np.flatnonzero(new), len(order))) - 1
+    return place[first], trigger[first], content[first], others, place[order[~new]]
+
+
+def list_array(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Lists of given lengths; empty ones are NULL."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int64()),
+                                    mask=pa.array(counts == 0))
+
+
 def parsed(length: int):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                phrases = [parse_text(data, length) for data in text_bytes(part["text"])]
+                phrases = [merge_equal(*parse_text(data, length)) for data in text_bytes(part["text"])]
                 ids = np.repeat(part["doc_id"].to_numpy(zero_copy_only=False), [len(x[0]) for x in phrases])
-                place, trigger, content = (np.concatenate(x) for x in zip(*phrases))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (trigger, content, ids, place)],
-                                                 ["trigger", "content", "doc_id", "place"])
+                place, trigger, content, others, places = (np.concatenate(x) for x in zip(*phrases))
+                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in (trigger, content, ids, place)), list_array(others, places)],
+                                                 ["trigger", "content", "doc_id", "place", "others"])
     return parse
 
 
@@ -77,18 +92,18 @@ def cut_phrases(length: int):
     """Bytes of the phrases that must be sorted; strings of crowded triggers one by one."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[int, int, int, bytes]] = []
-            for doc_id, data, phrases in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), batch["phrases"]):
-                raw, fields = data.tobytes(), phrases.values
-                crowded = fields.field("crowded").to_numpy(zero_copy_only=False)
-                strings = window_hashes(data, length).view(np.int64) if crowded.any() else None
-                for place, trigger, alone in zip(fields.field("place").to_pylist(), fields.field("trigger").to_pylist(), crowded):
-                    start, count = place >> PLACE_BITS, (place & (1 << PLACE_BITS) - 1) + 1
-                    if alone:
-                        out += [(int(strings[i]), doc_id, i, raw[i:i + length]) for i in range(start, start + count)]
+            out: list[tuple[int, int, list[int], bytes]] = []
+            for doc_id, data, phrases in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), batch["phrases"].to_pylist()):
+                raw = data.tobytes()
+                for phrase in phrases:
+                    starts, count = phrase["starts"], phrase["strings"]
+                    text = raw[starts[0]:starts[0] + count + length - 1]
+                    if phrase["crowded"]:
+                        strings = window_hashes(np.frombuffer(text, np.uint8), length).view(np.int64).tolist()
+                        out += [(strings[i], doc_id, [start + i for start in starts], text[i:i + length]) for i in range(count)]
                     else:
-                        out.append((trigger, doc_id, start, raw[start:start + count + length - 1]))
-                if len(out) > 100_000:
+                        out.append((phrase["trigger"], doc_id, starts, text))
+                if len(out) > 50_000:
                     yield phrase_rows(out)
                     out = []
             if out:
@@ -96,10 +111,10 @@ def cut_phrases(length: int):
     return cut
 
 
-def phrase_rows(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+def phrase_rows(rows: list[tuple[int, int, list[int], bytes]]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
-                                      ["trigger", "doc_id", "start", "phrase"])
+                                      ["trigger", "doc_id", "starts", "phrase"])
 
 
 def sorted_suffixes(length: int):
@@ -114,7 +129,8 @@ def sorted_suffixes(length: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            triggers, docs, starts = (batch[c].to_numpy() for c in ("trigger", "doc_id", "start"))
+            triggers, docs = (batch[c].to_numpy() for c in ("trigger", "doc_id"))
+            starts, places = batch["starts"].flatten().to_numpy(), batch["starts"].value_lengths().to_numpy()
             phrases = batch["phrase"].to_pylist()
             count = np.array([len(x) for x in phrases]) - length + 1
             begin = np.cumsum(count + length - 1) - (count + length - 1)
@@ -136,12 +152,14 @@ def sorted_suffixes(length: int):
             again = first[len(known):] < docs[row]
             last, known, known_docs = triggers[-1], everything[keep], first[keep]
             if again.any():
-                # Neighbouring strings of a phrase make one span.
+                # Neighbouring strings of a phrase make one span wherever the phrase stands.
                 hit = np.flatnonzero(again)
                 head = np.append(True, (np.diff(hit) != 1) | (np.diff(row[hit]) != 0))
                 tail = np.append(head[1:], True)
-                at = starts[row[hit]] + offset[hit]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (docs[row[hit[head]]], at[head], at[tail] + length)],
+                owner, times = row[hit[head]], places[row[hit[head]]]
+                which = np.repeat((np.cumsum(places) - places)[owner] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                begin, stop = (starts[which] + np.repeat(x, times) for x in (offset[hit[head]], offset[hit[tail]] + length))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(docs[owner], times), begin, stop)],
                                                  ["doc_id", "start", "stop"])
     return find
 
@@ -181,12 +199,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     assert TRIGGER_BYTES < length <= TRIGGER_BYTES + (1 << PLACE_BITS)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    # A text has a phrase every few bytes, so even a trigger that all documents
-    # share is a small part of all rows.
+    # A text names each of its phrases once, and has one every few bytes: even a
+    # trigger that all documents share is a small part of all rows.
     around = Window.partitionBy("trigger")
     same = Window.partitionBy("trigger", "content").orderBy("doc_id")
     phrases = (
-        texts.where("doc_id IS NOT NULL").mapInArrow(parsed(length), "trigger long, content long, doc_id long, place long")
+        texts.where("doc_id IS NOT NULL").mapInArrow(parsed(length), "trigger long, content long, doc_id long, place long, others array<long>")
         .repartition("trigger")
         .withColumn("first_doc", F.first("doc_id").over(same))
         .withColumn("is_new", (F.row_number().over(same) == 1).cast("int"))
@@ -194,20 +212,22 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         .withColumn("in_many", F.min("doc_id").over(around) < F.max("doc_id").over(around))
         .withColumn("repeated", F.col("doc_id") > F.col("first_doc"))
         .where("in_many AND (repeated OR different > 1)"))
-    phrases = store(phrases.select("doc_id", "place", "trigger", "repeated", (F.col("different") > CROWD).alias("crowded")), "phrases")
+    places = F.concat(F.array("place"), F.coalesce("others", F.array().cast("array<long>")))
+    phrases = store(phrases.select(
+        "doc_id", F.transform(places, lambda place: F.shiftright(place, PLACE_BITS)).alias("starts"),
+        (F.col("place").bitwiseAND((1 << PLACE_BITS) - 1) + 1).cast("int").alias("strings"),
+        "trigger", "repeated", (F.col("different") > CROWD).alias("crowded")), "phrases")
 
     unclear = (phrases.where("NOT repeated").groupBy(F.col("doc_id").alias("of_doc"))
-               .agg(F.collect_list(F.struct("place", "trigger", "crowded")).alias("phrases")))
+               .agg(F.collect_list(F.struct("starts", "strings", "trigger", "crowded")).alias("phrases")))
     found = store(
         texts.join(unclear, F.col("doc_id") == F.col("of_doc")).select("doc_id", "text", "phrases")
-        .mapInArrow(cut_phrases(length), "trigger long, doc_id long, start long, phrase binary")
+        .mapInArrow(cut_phrases(length), "trigger long, doc_id long, starts array<long>, phrase binary")
         .repartition("trigger").sortWithinPartitions("trigger", "doc_id")
         .mapInArrow(sorted_suffixes(length), "doc_id long, start long, stop long"), "repeats")
 
-    start = F.shiftright("place", PLACE_BITS)
-    spans = (phrases.where("repeated")
-             .select("doc_id", start.alias("start"),
-                     (start + F.col("place").bitwiseAND((1 << PLACE_BITS) - 1) + length).alias("stop"))
+    spans = (phrases.where("repeated").select("doc_id", "strings", F.explode("starts").alias("start"))
+             .select("doc_id", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("stop"))
              .union(found).groupBy(F.col("doc_id").alias("of_doc"))
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return (texts.join(spans, F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", "spans")

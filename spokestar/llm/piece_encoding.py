@@ -24,11 +24,11 @@ from spokestar.llm.pieces import SPACE, Vocabulary, by_length, code_points
 from spokestar.llm.storage import store
 
 #: Characters of a chunk; longer texts are giant.
-CHUNK = 1 << 15
+CHUNK = 1 << 16
 #: Longer words are solved on their own.
 LONG_WORD = 64
 #: Words whose pieces a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Stands for a character of the text that looks like the sign for a space.
 #: Half a surrogate pair can't occur in a text.
 LITERAL = "\ud800"
@@ -210,14 +210,19 @@ class Encoder:
         after = self.scan(tail + ahead, len(tail), [0])[0][len(tail):, 0]
         return before[:, None] + np.pad(after, (0, self.overhang + 1 - len(after)), constant_values=-np.inf)
 
-    def chunk_ids(self, chunk: str, ahead: str, entry: int, leave: int) -> np.ndarray:
-        """Ids of the pieces that start in a chunk, given how its boundaries are crossed."""
+    def chunk_words(self, chunks: list[str]) -> list[np.ndarray]:
+        """Numbers of the whole words of each chunk."""
+        split = [self.parts(chunk) for chunk in chunks]
+        return self.numbers([words_of(parts[1]) if parts else [] for parts in split])
+
+    def chunk_ids(self, chunk: str, ahead: str, entry: int, leave: int, words: np.ndarray) -> np.ndarray:
+        """Ids of the pieces that start in a chunk, given how its boundaries are crossed and its whole words."""
         split = self.parts(chunk)
         if split is None:
             return np.array(self.stretch(chunk + ahead, len(chunk), entry, len(chunk) + leave), np.int32)
-        head, middle, tail = split
+        head, _, tail = split
         return np.concatenate([
-            np.array(self.stretch(head, len(head), entry, len(head)), np.int32), self.ids_of(self.numbers([words_of(middle)])[0]),
+            np.array(self.stretch(head, len(head), entry, len(head)), np.int32), self.ids_of(words),
             np.array(self.stretch(tail + ahead, len(tail), 0, len(tail) + leave), np.int32)])
 
 
@@ -269,8 +274,8 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, chunk: int = CHUNK) -> D
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 found = part["text"].to_pylist()
                 ids = encoder.encode([text or "" for text in found])
                 ends = np.append(0, np.cumsum([len(i) for i in ids]))
@@ -290,8 +295,9 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, chunk: int = CHUNK) -> D
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [encoder.chunk_ids(marked(a), marked(b), entry, leave)
-                   for a, b, entry, leave in zip(batch["chunk"], batch["ahead"], batch["entry"], batch["leave"])]
+            chunks = [marked(chunk) for chunk in batch["chunk"]]
+            ids = [encoder.chunk_ids(chunk, marked(b), entry, leave, words) for chunk, b, entry, leave, words
+                   in zip(chunks, batch["ahead"], batch["entry"], batch["leave"], encoder.chunk_words(chunks))]
             yield batch[["row", "doc_id", "part"]].assign(ids=ids)
 
     size = F.coalesce(F.length("text"), F.lit(0))
