@@ -36,22 +36,22 @@ def word_parts(word: str) -> list[str]:
 
 
 def forward(found: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
-    """Probability of the first 0, 1, ... characters of each word, summed over all segmentations.
+    """Log probability of the first 0, 1, ... characters of each word, summed over all segmentations.
 
     ``chances`` has a row for each piece and a last one for none; its columns
-    are languages, and so are those of the result.
+    are languages, and so are those of the result.  Sums are kept as logarithms,
+    as a few dozen rare characters are less likely than any number above 0.
     """
     rows, length = found[0].shape
     total = np.zeros((length + 1, rows, chances.shape[1]))
-    total[0] = 1
     for end in range(1, length + 1):
         for size in range(1, min(end, len(found)) + 1):
             piece = found[size - 1][:, end - size]
             if size == 1:
-                total[end] += total[end - 1] * np.where((piece < len(chances) - 1)[:, None], chances[piece], UNKNOWN)
+                total[end] = total[end - 1] + np.log(np.where((piece < len(chances) - 1)[:, None], chances[piece], UNKNOWN))
             else:
                 hit = np.flatnonzero(piece < len(chances) - 1)
-                total[end, hit] += total[end - size, hit] * chances[piece[hit]]
+                total[end, hit] = np.logaddexp(total[end, hit], total[end - size, hit] + np.log(chances[piece[hit]]))
     return total
 
 
@@ -71,7 +71,7 @@ class LanguageModel:
         owner = np.array([i for i, _ in parts], np.int64)
         for group in by_length(texts):
             found = self.vocabulary.find(code_points([texts[i] for i in group]))
-            np.add.at(scores, owner[group], np.log(forward(found, self.chances)[-1]))
+            np.add.at(scores, owner[group], forward(found, self.chances)[-1])
         return scores
 
     def expected_pieces(self, words: list[str], counts: np.ndarray, language: int) -> np.ndarray:
@@ -88,9 +88,10 @@ class LanguageModel:
             after = forward([f[:, ::-1] for f in found], chances)[::-1, :, 0]
             for size, pieces in enumerate(found, 1):
                 for start in range(pieces.shape[1]):
-                    piece = pieces[:, start]
-                    share = before[start] * chances[piece, 0] * after[start + size] / before[-1]
-                    expected += np.bincount(piece, share * weight[group], minlength=len(expected))
+                    hit = np.flatnonzero(pieces[:, start] < len(chances) - 1)
+                    piece = pieces[hit, start]
+                    share = np.exp(before[start, hit] + np.log(chances[piece, 0]) + after[start + size, hit] - before[-1, hit])
+                    expected += np.bincount(piece, share * weight[group[hit]], minlength=len(expected))
         return expected
 
 

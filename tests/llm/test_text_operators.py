@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from spokestar.llm.jaccard_join import join_keys, link_similar
-from spokestar.llm.language_id import identify_languages
+from spokestar.llm.language_id import LanguageModel, identify_languages
 from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.piece_encoding import Encoder, decode_pieces, encode_texts
 from spokestar.llm.pieces import SPACE, Vocabulary
@@ -119,6 +119,23 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {row["lang_pred"] for row in nothing.collect()} == {"und"}
 
 
+def test_long_runs_of_rare_characters_do_not_decide_the_language(spark):
+    # Texts made up for the test: so long that an unseen piece is about as unlikely as in a real sample.
+    labelled = spark.createDataFrame([(1, "the cat sat on the mat " * 40_000, "en"), (2, "der Hund ist nicht da " * 48_000 + "ก", "de")],
+                                     "doc_id long, text string, lang string")
+    texts = ["the cat sat on the mat " * 3 + run for run in ("ข" * 60, "ก" * 47, "━" * 500)]
+    found = identify_languages(documents(spark, texts), labelled, MODEL).collect()
+    assert [row["lang_pred"] for row in found] == ["en"] * 3
+    assert all(0 <= row["score"] <= 1 for row in found)
+
+
+def test_expected_pieces_of_unlikely_words_cover_them():
+    vocabulary = Vocabulary.load(MODEL)
+    chances = np.append(np.full((len(vocabulary.pieces), 1), 1e-12), [[0.0]], axis=0)
+    expected = LanguageModel(vocabulary, ("th",), chances).expected_pieces(["ข" * 47], np.array([2.0]), 0)
+    assert expected[vocabulary.pieces.index("ข")] == pytest.approx(94)
+
+
 def test_quality_is_learned_from_labels(spark):
     good = [sentence(i, 80).capitalize() + "." for i in range(60)]
     bad = [" | ".join(sentence(100 + i, 80).split()) if i % 2 else sentence(100 + i, 80).upper() + "!!" for i in range(60)]
