@@ -1,7 +1,8 @@
 """Turn raw documents into a mixed and encoded training corpus.
 
 Each stage takes the documents that the one before it kept.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents`` and a unique ``row_id``, by which stages
+tell rows apart: ``doc_id`` may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -14,39 +15,71 @@ from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.piece_encoding import encode_texts
 from spokestar.llm.quality_classifier import score_quality
 from spokestar.llm.queries import piece_model, table
-from spokestar.llm.source_mixing import mix_sources
+from spokestar.llm.source_mixing import WORD, mix_sources
 from spokestar.llm.storage import store
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add a unique ``row_id``: the ``doc_id``, or a number after all ids where that is missing or taken.
+
+    So rows keep the order of their ids.
+    """
+    docs = store(docs.withColumn("stored_row", F.monotonically_increasing_id()), "numbered-documents")
+    ids = docs.select("doc_id", "stored_row")
+    first = (ids.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("of_id"))
+             .agg(F.min("stored_row").alias("first_row"), F.count("*").alias("rows")).where("rows > 1"))
+    taken = store(ids.join(first, F.col("doc_id") == F.col("of_id")).where("stored_row > first_row")
+                  .select(F.col("stored_row").alias("taken_row")), "taken-ids")
+    last = docs.agg(F.max("doc_id")).first()[0] or 0
+    own_id = F.col("doc_id").isNotNull() & F.col("taken_row").isNull()
+    return (docs.join(taken, F.col("stored_row") == F.col("taken_row"), "left")
+            .withColumn("row_id", F.when(own_id, F.col("doc_id").cast("long")).otherwise(F.lit(last + 1) + F.col("stored_row")))
+            .drop("stored_row", "taken_row"))
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Documents under their ``row_id`` in place of their ``doc_id``."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not among those dropped."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose ``row_id`` is not a ``doc_id`` among those dropped."""
+    dropped = dropped.select(F.col("doc_id").alias("row_id")).distinct()
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier, learned from all labels, rejects."""
-    return without(docs, score_quality(docs, table(spark, folder, "labels")).where("predicted = 0"))
+    """Number all rows and drop those that the quality classifier, learned from all labels, rejects."""
+    docs = numbered(docs)
+    labels = table(spark, folder, "labels").join(docs.select("doc_id", "row_id"), "doc_id")
+    scored = score_quality(by_row(docs), labels.select(F.col("row_id").alias("doc_id"), "quality"))
+    return without(docs, scored.where("predicted = 0"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return without(docs, link_similar(docs).where("component_id <> doc_id"))
+    """Keep the first document of each group of near duplicates, and one of each set of repeated rows."""
+    similar = link_similar(by_row(docs)).where("component_id <> doc_id").select("doc_id")
+    # Texts without words are similar to nothing, but their rows can repeat too.
+    wordless = docs.where(F.col("text").isNull() | ~F.col("text").rlike(WORD))
+    first = wordless.groupBy(*(c for c in docs.columns if c != "row_id")).agg(F.min("row_id").alias("row_id"))
+    repeated = wordless.select("row_id").join(first.select("row_id"), "row_id", "left_anti")
+    return without(docs, similar.union(repeated))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages out that an earlier document has; characters cut in half go too."""
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), text.alias("left"))
-    text = F.when(F.col("cut_id").isNull(), F.col("text")).otherwise(F.col("left"))
+    cut = remove_repeats(by_row(docs)).where("n_removed > 0").select(F.col("doc_id").alias("cut_row"), text.alias("left"))
+    text = F.when(F.col("cut_row").isNull(), F.col("text")).otherwise(F.col("left"))
     columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return (docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left")
+    return (docs.join(cut, F.col("row_id") == F.col("cut_row"), "left")
             .select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns)))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies")
-    return (docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
+    copies = mix_sources(by_row(docs)).where("copies > 0").select(F.col("doc_id").alias("mixed_row"), "copies")
+    return (docs.join(copies, F.col("row_id") == F.col("mixed_row"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns))
 
 
