@@ -113,18 +113,22 @@ def room(size: str, other: str, percent: int) -> str:
 
 
 def join_keys(shingles: np.ndarray, levels: np.ndarray, light: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of a set and their places in its order; sets near the boundary get both kinds."""
+    """The keys of a set and their places in its order.
+
+    Sets near the boundary get both kinds, and so do those that may share a
+    single shingle with a similar set.
+    """
     size = len(shingles)
     common = needed(size, percent)
-    if common < 2:  # similar to equal sets only
+    if common < 2 and percent > 50:  # similar to equal sets only
         return np.empty(0, np.uint64), np.empty(0, np.int32)
     ranked = shingles[np.argsort(levels[counter(shingles)], kind="stable")]
     keys, places = [], []
     if size <= light:
-        i, j = np.triu_indices(size - common + 2, 1)
+        i, j = np.triu_indices(size - max(common, 2) + 2, 1)
         keys.append(mixed(ranked[i] * MULTIPLIER + ranked[j]))
         places.append(j - 1)
-    if size >= needed(light + 1, percent):
+    if common < 2 or size >= needed(light + 1, percent):
         keys.append(ranked[:size - common + 1])
         places.append(np.arange(size - common + 1))
     return np.concatenate(keys), np.concatenate(places).astype(np.int32)

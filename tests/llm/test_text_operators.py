@@ -56,6 +56,27 @@ def test_join_keys_meet_for_every_similar_pair():
             assert any(left[key] <= len(a) - least and right[key] <= len(b) - least for key in left.keys() & right.keys())
 
 
+@pytest.mark.parametrize("percent", [10, 34, 50, 51, 75])
+def test_join_keys_meet_for_tiny_sets(percent):
+    levels = np.zeros(1 << 22, np.uint8)
+    universe = np.random.default_rng(4).integers(0, 1 << 63, 6).astype(np.uint64)
+    sets = [np.sort(universe[[bool(bits >> i & 1) for i in range(6)]]) for bits in range(1, 64)]
+    for light in (1, 2, 3, 9):
+        keys = [dict(zip(*(x.tolist() for x in join_keys(s, levels, light, percent)))) for s in sets]
+        for a, left in zip(sets, keys):
+            for b, right in zip(sets, keys):
+                shared = len(np.intersect1d(a, b))
+                if a is not b and 100 * shared >= percent * (len(a) + len(b) - shared):
+                    least = -(-percent * (len(a) + len(b)) // (100 + percent))
+                    assert any(left[key] <= len(a) - least and right[key] <= len(b) - least for key in left.keys() & right.keys())
+
+
+def test_tiny_documents_link_at_half(spark):
+    texts = ["a b c d e", "a b c d e f", "v w x y z", "u v w x y z", "k l m n o p q"]
+    found = {row["doc_id"]: row["component_id"] for row in link_similar(documents(spark, texts), percent=50).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
 def without_repeats(texts: list[str | None], length: int = 50) -> list[tuple[int, bytes, int, int, int]]:
     first: dict[bytes, int] = {}
     rows = []
