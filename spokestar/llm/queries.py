@@ -18,8 +18,10 @@ from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.piece_encoding import decode_pieces, encode_texts
 from spokestar.llm.quality_classifier import score_quality
 from spokestar.llm.source_mixing import mix_sources
+from spokestar.llm.token_files import read_token_files, write_token_files
 from spokestar.llm.top_products import top_products
 from spokestar.llm.url_filter import judge_urls
+from spokestar.session import new_workspace
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,10 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and the text that they decode to."""
     encoded = encode_texts(table(spark, folder, "documents"), piece_model())
     return decode_pieces(encoded.withColumn("n_pieces", F.size("pieces")), piece_model())
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from token files."""
+    path = new_workspace(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
