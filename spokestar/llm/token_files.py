@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokestar.llm.batches import light_slices
+from spokestar.llm.batches import light_slices, small_batches
 from spokestar.llm.range_coding import Block, Frequencies, decode, encode
 from spokestar.llm.storage import store
 from spokestar.llm.word_tokenizer import WordTokenizer
@@ -37,7 +37,7 @@ BLOCKS = ("first long, n_ids int, doc_ids array<long>, sizes array<int>, states
 def tokenized_runs(tokenizer: str, end_id: int):
     """Ids of consecutive documents, and how many ids their partition has before them."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before = WordTokenizer(tokenizer), 0
+        words, before = WordTokenizer.of_process(tokenizer), 0
         docs, sizes, ids = [], [], []
 
         def run(part: int) -> pa.RecordBatch:
@@ -46,7 +46,7 @@ def tokenized_runs(tokenizer: str, end_id: int):
                 [pa.array(x, kind) for x, kind in zip(row, (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()))],
                 ["part", "before", "doc_ids", "sizes", "ids"])
 
-        for batch in light_slices(batches, "text", limit=1 << 20):
+        for batch in light_slices(batches, "text", limit=2 << 20):
             part = batch["part"][0].as_py()
             found, counts = words.encode(batch["text"])
             ids.append(np.insert(found, np.cumsum(counts), end_id))
@@ -108,7 +108,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
                .withColumn("part", F.spark_partition_id()))
-    runs = store(ordered.mapInArrow(tokenized_runs(tokenizer, end_id), RUNS), "token-runs")
+    with small_batches(docs.sparkSession):
+        runs = store(ordered.mapInArrow(tokenized_runs(tokenizer, end_id), RUNS), "token-runs")
     (runs.select("ids").mapInArrow(count_ids, FREQUENCIES).groupBy("id").agg(F.sum("count").alias("count"))
      .coalesce(1).write.parquet(f"{path}/frequencies"))
     table = id_frequencies(docs.sparkSession.read.schema(FREQUENCIES).parquet(f"{path}/frequencies"))

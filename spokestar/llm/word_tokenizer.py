@@ -9,38 +9,40 @@ visible characters, and before punctuation that follows a letter or digit.
 from __future__ import annotations
 
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words remembered at a time.
-REMEMBERED = 400_000
+#: Words remembered from recent texts, and again as many from those before.
+REMEMBERED = 250_000
 #: Words encoded in one call.  They can't merge, as each begins with its own space.
 TOGETHER = 100
 SPACED_WORD = re.compile(rb" [!-~\x80-\xbf\xc3-\xdf]+")
 
-BYTES = np.arange(256)
-VISIBLE = (BYTES > 0x20) & (BYTES < 0x7F)
-ALNUM = np.array([chr(b).isalnum() and b < 0x80 for b in BYTES])
-STOPS = np.isin(BYTES, [ord(c) for c in ",.;:!?"])
-#: First bytes of characters among which there is no white space.
-SHORT_LEAD = (BYTES >= 0xC3) & (BYTES < 0xE0)
-LONG_LEAD = BYTES >= 0xE4
-#: First bytes of Latin letters with accents, and the two signs between them.
-LATIN_LEAD, SIGNS = 0xC3, (0x97, 0xB7)
+# What each byte is, one bit for each property.
+SPACE, NEWLINE, STOP, ALNUM, VISIBLE, REST, SHORT_LEAD, LONG_LEAD = (1 << k for k in range(8))
+KINDS = np.zeros(256, np.uint8)
+KINDS[0x20], KINDS[0x0A] = SPACE, NEWLINE
+KINDS[0x21:0x7F] = VISIBLE
+KINDS[[b for b in range(0x80) if chr(b).isalnum()]] |= ALNUM
+KINDS[[ord(c) for c in ",.;:!?"]] |= STOP
+KINDS[0x80:0xC0] = REST
+# First bytes of characters of two bytes, and of more, among which there is no white space.
+KINDS[0xC3:0xE0], KINDS[0xE4:] = SHORT_LEAD, LONG_LEAD
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Whether texts, given as one run of bytes, can be cut before each byte."""
-    before = np.concatenate([np.zeros(4, np.uint8), data])
-    one, two, three, four = (before[4 - k:len(before) - k] for k in (1, 2, 3, 4))
-    ends_visible = VISIBLE[one] | SHORT_LEAD[two] & (one >= 0x80) | LONG_LEAD[three] & (one >= 0x80) & (two >= 0x80) | (four >= 0xF0)
-    starts_visible = VISIBLE[data] | SHORT_LEAD[data] | LONG_LEAD[data]
-    alone = ((data == 0x20) | (data == 0x0A)) & ends_visible & np.append(starts_visible[1:], False)
-    after_letter = ALNUM[one] | (two == LATIN_LEAD) & (one >= 0x80) & ~np.isin(one, SIGNS)
-    cuts = alone | STOPS[data] & after_letter
-    cuts[1:] |= alone[:-1] & (data[:-1] == 0x0A)
+    padded = np.concatenate([np.zeros(4, np.uint8), KINDS[data], np.zeros(1, np.uint8)])
+    four, three, two, one, here, after = (padded[k:k + len(data)] for k in range(6))
+    # The character before ends in a letter or sign, not in white space.
+    wide = (one & REST != 0) & ((two & SHORT_LEAD) | (three & LONG_LEAD) | (four & LONG_LEAD) != 0)
+    alone = (here & (SPACE | NEWLINE) != 0) & (wide | (one & VISIBLE != 0)) & (after & (VISIBLE | SHORT_LEAD | LONG_LEAD) != 0)
+    cuts = alone | (here & STOP != 0) & (one & ALNUM != 0)
+    cuts[1:] |= alone[:-1] & (one[1:] & NEWLINE != 0)
     return cuts
 
 
@@ -56,22 +58,42 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         # The vocabulary writes each byte as one character.
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.known: dict[bytes, np.ndarray] = {}
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        #: Little-endian 32-bit ids of each word.
+        self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+
+    @classmethod
+    def of_process(cls, path: str) -> WordTokenizer:
+        """One tokenizer for all tasks that a worker process runs, with the words it knows."""
+        # Where tasks find it again even if each one brings its own copy of this module.
+        loaded = vars(sys.modules.setdefault(f"{__name__}.loaded", ModuleType("loaded")))
+        if path not in loaded:
+            loaded[path] = cls(path)
+        return loaded[path]
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
         spaced = [word for word in words if SPACED_WORD.fullmatch(word)]
         groups = [spaced[i:i + TOGETHER] for i in range(0, len(spaced), TOGETHER)]
         encoded = self.tokenizer.encode_batch_fast([b"".join(group).decode() for group in groups], add_special_tokens=False)
         for group, found in zip(groups, encoded):
-            ids = np.array(found.ids, np.uint32)
-            ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(word) for word in group])) + 1).tolist()
-            self.known.update((word, ids[begin:end]) for word, begin, end in zip(group, [0, *ends], ends))
+            ids = np.array(found.ids, "<u4")
+            ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(list(map(len, group)))) * 4 + 4).tolist()
+            stored = ids.tobytes()
+            self.known.update(zip(group, [stored[begin:end] for begin, end in zip([0, *ends], ends)]))
         others = list(set(words).difference(spaced))
         for word, found in zip(others, self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _pieces(self, words: list[bytes]) -> list[bytes]:
+        """The ids of different words."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = [word for word in words if word not in known]
+        known.update((word, earlier[word]) for word in missing if word in earlier)
+        self._learn([word for word in missing if word not in known])
+        return [known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts together, and how many each text has; NULL has none."""
@@ -80,21 +102,18 @@ class WordTokenizer:
         joined = b"".join(raw)
         if not joined:
             return np.empty(0, np.uint32), np.zeros(len(raw), np.int64)
-        data = np.frombuffer(joined, np.uint8)
-        cuts = np.append(word_starts(data), True)
+        cuts = np.append(word_starts(np.frombuffer(joined, np.uint8)), True)
         cuts[0] = cuts[stops] = True
         edges = np.flatnonzero(cuts)
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(joined)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if missing := [word for word in distinct if word not in self.known]:
-            self._learn(missing)
-            if len(missing) < len(distinct):  # what was known may have been forgotten
-                self._learn([word for word in distinct if word not in self.known])
-        pieces = [self.known[word] for word in distinct]
-        sizes = np.array([len(piece) for piece in pieces], np.int64)
+        pieces = self._pieces(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        stored = b"".join(pieces)
+        # Half as wide where this is enough, as it takes half the time.
+        kind = np.int32 if len(joined) < 2 ** 31 else np.int64
+        sizes = np.fromiter(map(len, pieces), kind, len(pieces)) // 4
         codes = words.indices.to_numpy()
         counts = sizes[codes]
-        ends = np.cumsum(counts)
-        source = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - counts), counts) + np.arange(ends[-1])
+        ends = np.cumsum(counts, dtype=kind)
+        source = np.repeat((np.cumsum(sizes, dtype=kind) - sizes)[codes] - (ends - counts), counts) + np.arange(ends[-1], dtype=kind)
         until = np.append(0, ends)[np.searchsorted(edges, stops)]
-        return np.concatenate(pieces)[source], np.diff(until, prepend=0)
+        return np.frombuffer(stored, "<u4")[source], np.diff(until, prepend=0)
