@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokestar.llm.collocations import mine_collocations
 from spokestar.llm.jaccard_join import link_similar
 from spokestar.llm.language_id import identify_languages
 from spokestar.llm.lattice_dedup import link_near_vectors
@@ -94,3 +95,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_workspace(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(table(spark, folder, "documents"))

@@ -58,6 +58,7 @@ def tokenized_runs(tokenizer: str, end_id: int):
                 docs, sizes, ids = [], [], []
         if ids:
             yield run(part)
+        pa.default_memory_pool().release_unused()
     return tokenize
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words remembered from recent texts, and again as many from those before.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 #: Words encoded in one call.  They can't merge, as each begins with its own space.
 TOGETHER = 100
 SPACED_WORD = re.compile(rb" [!-~\x80-\xbf\xc3-\xdf]+")
