@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestar.llm.collocations import mine_collocations
+from spokestar.llm.hard_negatives import mine_hard_negatives
 from spokestar.llm.jaccard_join import link_similar
 from spokestar.llm.language_id import identify_languages
 from spokestar.llm.lattice_dedup import link_near_vectors
@@ -100,3 +101,9 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return mine_collocations(table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector counts under the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
