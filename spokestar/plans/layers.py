@@ -17,9 +17,11 @@ from spokestar.operators.keys import key_violations, partition_ids
 from spokestar.plans.run import RunContext, StatusLog, error_text, run_concurrently
 from spokestar.schemas import (DIMENSION_KEYS, FEED_ORDER, WAREHOUSE_SCHEMAS, feed_schema,
                                raw_table_name, staging_table_name)
-from spokestar.sources.feeds import read_feed
+from spokestar.sources.csv_feeds import rejected_lines
+from spokestar.sources.feeds import csv_feed_path, read_feed
 from spokestar.sources.layers import LayerStore
 
+REJECTED_LINES = "rejected_feed_lines"
 AUDIT_HISTORY = "duplicate_checker"
 AUDIT_SCHEMA = ("id bigint, table_name_ string, duplicate_status string, duplicate_count bigint, "
                 "last_checked timestamp")
@@ -30,19 +32,38 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, store: LayerStore, ru
     """Load the nine feeds into the raw layer unchanged, one status per feed.
 
     A missing or unreadable feed is logged as FAILED and the others still load.
+    Malformed lines of CSV feeds stay out of the raw tables and are kept for
+    repair in the table ``rejected_feed_lines``; the feed's message counts them.
     """
     log = StatusLog(run.batch_tag("RawBatch_"))
+    rejected: dict[str, int] = {}
     tasks = [(raw_table_name(feed),
               lambda feed=feed: store.write_version(
                   raw_table_name(feed), read_feed(spark, source_dir, feed, source_format)))
              for feed in FEED_ORDER]
     done = run_concurrently(tasks)
-    store.commit_many([(name, *written) for name, written, err in done if err is None])
+    versions = [(name, *written) for name, written, err in done if err is None]
+    if source_format == "csv":
+        loaded = {name for name, *_ in versions}
+        version = store.write_version(REJECTED_LINES, rejected_feed_lines(spark, source_dir, [f for f in FEED_ORDER if raw_table_name(f) in loaded]))
+        rejected = {r["table_name"]: r["count"] for r in store.read_version(version[1]).groupBy("table_name").count().collect()}
+        versions.append((REJECTED_LINES, *version))
+    store.commit_many(versions)
     for name, _, err in done:
-        log.record(name, err is None, "Loaded successfully", "Load failed - check file path and format")
+        kept = f"; {rejected[name]} malformed lines kept in {REJECTED_LINES}" if name in rejected else ""
+        log.record(name, err is None, "Loaded successfully" + kept, "Load failed - check file path and format")
     return log.flush(spark, store)
 
 
+def rejected_feed_lines(spark: SparkSession, source_dir: str, feeds: list[str]) -> DataFrame:
+    """The malformed lines of CSV feeds: ``table_name, line``, repeated lines as often as they occur."""
+    found = spark.createDataFrame([], "table_name string, line string")
+    for feed in feeds:
+        lines = rejected_lines(spark, csv_feed_path(source_dir, feed), feed_schema(feed))
+        found = found.union(lines.select(F.lit(raw_table_name(feed)), "line"))
+    return found
+
+
 def _published(store: LayerStore, names: dict[str, str]) -> dict[str, DataFrame]:
     return {key: store.table(name) for key, name in names.items() if store.has(name)}
 

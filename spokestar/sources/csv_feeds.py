@@ -9,8 +9,14 @@ position, so header names are not checked against the schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokestar.sources.feed_lines import read_feed_lines
+
+MALFORMED = "_malformed"
+LINE_END = "\r\n"
+
 # Source delivery format of a feed file.  Values are taken verbatim:
 # leading and trailing spaces, tabs and carriage returns are data.
 CSV_OPTIONS = {
@@ -24,21 +30,29 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema: StructType,
-                  mode: str = "PERMISSIVE") -> DataFrame:
-    """Read a feed file with its declared schema, binding columns by position.
+def parse_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every line of a feed: ``line``, its fields as ``fields``, and whether it is ``malformed``.
+
+    Fields bind to columns by position.  A line is malformed if a field doesn't
+    fit its declared type, or if there are fewer or more fields than columns.
+    """
+    columns = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), f"{MALFORMED} string"])
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+    return (read_feed_lines(spark, path).withColumn("fields", F.from_csv("line", F.lit(columns), options))
+            .select("line", "fields", F.col(f"fields.{MALFORMED}").isNotNull().alias("malformed")))
+
+
+def read_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a feed's well-formed lines, with its declared schema.
 
-    ``multiLine`` lets quoted fields hold line breaks and carriage returns;
-    ``enforceSchema`` ignores the header names.  In ``PERMISSIVE`` mode a
-    malformed value becomes NULL, as a lenient bulk load does.
+    :func:`rejected_lines` returns the others.
     """
-    return (spark.read
-            .options(**CSV_OPTIONS)
-            .option("multiLine", "true")
-            .option("enforceSchema", "true")
-            .option("mode", mode)
-            .schema(schema)
-            .csv(path))
+    return parse_csv_feed(spark, path, schema).where("NOT malformed").select(*(f"fields.`{f.name}`" for f in schema))
+
+
+def rejected_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The malformed lines of a feed, exactly as in the file: ``line``."""
+    return parse_csv_feed(spark, path, schema).where("malformed").select("line")
 
 
 def write_csv_feed(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -50,12 +64,20 @@ def write_csv_feed(df: DataFrame, path: str, single_file: bool = False) -> None:
     part file carries the header line.  ``single_file`` funnels the feed
     through one task and is meant for small feeds only.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("lineSep", "\r\n")
-        .option("emptyValue", '""')
-        .csv(path))
+    fields = []
+    for name in df.columns:
+        text = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(text.isNull(), "NULL").when((text == "") | text.rlike('[,"\r\n]'), quoted).otherwise(text))
+    write_feed_lines(df.select(F.concat_ws(",", *fields).alias("line")), ",".join(df.columns), path, single_file)
+
+
+def write_feed_lines(lines: DataFrame, header: str, path: str, single_file: bool = False) -> None:
+    """Write the only column of ``lines`` as a feed, each part file with the ``header`` line."""
+    starts_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = lines.coalesce(1) if single_file else lines
+    (lines.select(F.concat(F.when(starts_file, header + LINE_END).otherwise(""), F.col(lines.columns[0])).alias("line"))
+     .write.mode("overwrite").option("lineSep", LINE_END).text(path))
 
 
 def compare_feed(table_name: str, source: DataFrame, read_back: DataFrame) -> DataFrame:
@@ -64,8 +86,6 @@ def compare_feed(table_name: str, source: DataFrame, read_back: DataFrame) -> Da
     ``exceptAll`` is a multiset difference, so a row present twice in the
     source must be read back twice.  Both figures are scalar subqueries.
     """
-    from pyspark.sql import functions as F
-
     spark = source.sparkSession
     return spark.range(1).select(
         F.lit(table_name).alias("table_name"),

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spokestar.schemas import FEED_ORDER, feed_schema, raw_table_name
 
 
+def csv_feed_path(source_dir: str, feed: str) -> str:
+    """Where a feed lies in a folder of CSV feeds."""
+    return f"{source_dir.rstrip('/')}/{feed}.csv"
+
+
 def read_feed(spark: SparkSession, source_dir: str, feed: str,
               source_format: str = "parquet") -> DataFrame:
     """Scan one feed from ``source_dir``.
@@ -27,7 +32,7 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str,
             f"{source_dir.rstrip('/')}/{raw_table_name(feed)}.parquet")
     if source_format == "csv":
         from spokestar.sources.csv_feeds import read_csv_feed
-        return read_csv_feed(spark, f"{source_dir.rstrip('/')}/{feed}.csv", feed_schema(feed))
+        return read_csv_feed(spark, csv_feed_path(source_dir, feed), feed_schema(feed))
     raise ValueError(f"unknown feed format {source_format!r}")
 
 

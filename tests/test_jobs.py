@@ -129,7 +129,7 @@ def test_csv_feed_keeps_awkward_text(spark, scratch_dir):
                                 (5, None), (6, ""), (7, "Ævarsk Vélo")], feed_schema("brands"))
     path = os.path.join(scratch_dir, "brands.csv")
     write_csv_feed(df, path, single_file=True)
-    text = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0],
+    text = open([os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")][0],
                 newline="").read()
     assert text.startswith("brand_id,brand_name\r\n") and "\n5,NULL\r\n" in text
     assert compare_feed("brands", df, read_csv_feed(spark, path, feed_schema("brands"))) \
