@@ -9,7 +9,8 @@ the usual write-beside-then-commit pattern:
   ``<root>/tables/<name>/<version>``;
 * only after that write succeeded is one commit row appended to the commit
   log ``<root>/_commits`` (a single small file, so it appears atomically);
-* readers resolve a table to its newest committed version.
+* commits are numbered, and readers resolve a table to its last committed
+  version, whatever the clocks of the writers say.
 
 A version left behind by an interrupted run has no commit row and is never
 read.  History tables (load log, audits, check results) are append-only
@@ -30,7 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_SCHEMA = ("table_name string, version string, path string, row_count bigint, "
-                 "schema_json string, committed_at timestamp")
+                 "schema_json string, committed_at timestamp, commit_number bigint")
+#: Orders the commits of a table; logs written before commits were numbered have only versions.
+COMMIT_ORDER = "struct(coalesce(commit_number, 0), version)"
+#: Published table with the catalog databases that show the tables of a store.
+SHARED = "shared_databases"
 ENTRY_SCHEMA = "table_name string, version string, path string, row_count bigint, schema_json string"
 
 
@@ -45,6 +50,7 @@ class LayerStore:
         self._created: set[str] = set()
         self._schemas: dict[str, str] = {}
         self._next_ids: dict[tuple[str, str], int] = {}
+        self._commits = 0
         # Called with the table name after each committed publication; lets a
         # caller observe progress (for example to report or to stop a run).
         self.on_publish = on_publish
@@ -73,8 +79,9 @@ class LayerStore:
             self._ensure(self.commit_log_path, COMMIT_SCHEMA)
             rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log_path)
                     .groupBy("table_name")
-                    .agg(F.max_by(F.struct("path", "schema_json"), "version").alias("v"))
+                    .agg(F.max_by(F.struct("path", "schema_json"), F.expr(COMMIT_ORDER)).alias("v"), F.max("commit_number").alias("number"))
                     .collect())
+            self._commits = max([0, *(r["number"] or 0 for r in rows)])
             self._latest = {r["table_name"]: r["v"]["path"] for r in rows}
             self._schemas.update({r["v"]["path"]: r["v"]["schema_json"] for r in rows})
         return self._latest
@@ -86,6 +93,11 @@ class LayerStore:
     def has(self, name: str) -> bool:
         return name in self._load_latest()
 
+    def new_version(self, name: str) -> tuple[str, str]:
+        """The name and the folder of a version that is yet to be written."""
+        version = f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+        return version, f"{self.root}/tables/{name}/{version}"
+
     def write_version(self, name: str, df: DataFrame) -> tuple[str, str, int, str]:
         """Write ``df`` as a new, not yet visible version of ``name``.
 
@@ -93,8 +105,7 @@ class LayerStore:
         observed while writing, so the data is computed once.  Nothing reads
         the version until :meth:`commit` is called for it.
         """
-        version = f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/tables/{name}/{version}"
+        version, path = self.new_version(name)
         obs = Observation(f"rows_{name}_{version}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         schema_json = df.schema.json()
@@ -115,10 +126,15 @@ class LayerStore:
             return
         self._load_latest()
         entries = self.spark.createDataFrame(versions, ENTRY_SCHEMA).withColumn(
-            "committed_at", F.current_timestamp())
+            "committed_at", F.current_timestamp()).withColumn("commit_number", F.lit(self._commits + 1).cast("bigint"))
         entries.coalesce(1).write.mode("append").parquet(self.commit_log_path)
-        for name, _, path, _, _ in versions:
+        self._commits += 1
+        for name, _, path, _, schema_json in versions:
             self._latest[name] = path
+            self._schemas[path] = schema_json
+        if self.has(SHARED):
+            for row in self.table(SHARED).collect():
+                self._show(row["database"], [name for name, *_ in versions if name in row["tables"]])
         if self.on_publish is not None:
             for name, *_ in versions:
                 self.on_publish(name)
@@ -136,6 +152,10 @@ class LayerStore:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(StructType.fromJson(json.loads(schema_json))).parquet(path)
 
+    def path(self, name: str) -> str:
+        """Where the current version of ``name`` lies."""
+        return self._load_latest()[name]
+
     def table(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
         latest = self._load_latest()
@@ -151,7 +171,23 @@ class LayerStore:
     def published_row_counts(self) -> DataFrame:
         """One row per published table with the row count of its current version."""
         return (self.commit_log().groupBy("table_name")
-                .agg(F.max_by("row_count", "version").alias("row_count")))
+                .agg(F.max_by("row_count", F.expr(COMMIT_ORDER)).alias("row_count")))
+
+    # ----------------------------------------------------------------- shared
+    def share(self, database: str, tables: list[str]) -> None:
+        """Show ``tables`` to all sessions as views in a catalog database.
+
+        Each later commit moves the views to the new versions, whichever job
+        makes it.  A query that has started goes on reading the old version.
+        """
+        others = self.table(SHARED).where(F.col("database") != database) if self.has(SHARED) else None
+        shown = self.spark.createDataFrame([(database, tables)], "database string, tables array<string>")
+        self.publish(SHARED, shown if others is None else shown.union(others))
+        self._show(database, [name for name in tables if self.has(name)])
+
+    def _show(self, database: str, tables: list[str]) -> None:
+        for name in tables:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{self._load_latest()[name]}`")
 
     # ---------------------------------------------------------------- history
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
