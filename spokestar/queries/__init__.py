@@ -23,6 +23,7 @@ from spokestar.operators import (analytics, baskets, model, reconciliation, roll
 from spokestar.operators import quality_reports as reports
 from spokestar.operators import quality_staging as qs
 from spokestar.operators import quality_warehouse as qw
+from spokestar.operators.gaps import sales_gaps_by_store as find_sales_gaps
 from spokestar.operators.hierarchy import reporting_chain
 from spokestar.operators.keys import dense_ids, key_violations
 from spokestar.plans import (RunContext, ingest_raw_feeds, nightly_full_refresh, publish_analytics,
@@ -577,3 +578,9 @@ def duplicate_audit_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     refresh_staging(spark, store, RunContext())
     refresh_staging(spark, store, RunContext())
     return duplicate_audit_history(store, latest=True)
+
+
+def sales_gaps_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a store sold nothing."""
+    stg = sales_staging(spark, source_dir)
+    return find_sales_gaps(stg["order_items"], stg["orders"])

@@ -49,10 +49,8 @@ def read_order_line_stream(spark: SparkSession, landing_dir: str,
 
 def staged_order_line_stream(raw_lines: DataFrame) -> DataFrame:
     """Staged lines, each distinct row emitted once over the whole stream."""
-    cleaned = stg_order_items(raw_lines)
-    # The batch cleaner ends in DISTINCT; on a stream the same operation is
-    # the stateful dropDuplicates over every column.
-    return cleaned.dropDuplicates(list(cleaned.columns))
+    # The cleaner ends in DISTINCT, which on a stream remembers all rows.
+    return stg_order_items(raw_lines)
 
 
 def run_order_line_staging_stream(spark: SparkSession, landing_dir: str, staged_dir: str,
@@ -65,14 +63,20 @@ def run_order_line_staging_stream(spark: SparkSession, landing_dir: str, staged_
     """
     staged = staged_order_line_stream(read_order_line_stream(spark, landing_dir,
                                                              max_files_per_trigger))
-    writer = (staged.writeStream.format("parquet").outputMode("append")
+    return start_append_stream(spark, staged, staged_dir, checkpoint_dir, until_caught_up)
+
+
+def start_append_stream(spark: SparkSession, rows: DataFrame, path: str, checkpoint_dir: str,
+                        until_caught_up: bool) -> StreamingQuery:
+    """Append the rows of a stream to Parquet files, with its state in RocksDB."""
+    writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer
     # A query keeps the settings that it started with.
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
     try:
-        return writer.start(staged_dir)
+        return writer.start(path)
     finally:
         spark.conf.set(STATE_STORE, before)
 

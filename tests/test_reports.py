@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from spokestar.operators import analytics, baskets, model, reconciliation, rollups, staff_history, staging
+from spokestar.operators import quality_reports
 from spokestar.operators import quality_warehouse as qw
 from tests.fixtures import day, small_store_feeds
 
@@ -78,3 +79,34 @@ def test_staff_history(spark, stg):
     assert rows(staff_history.staff_store_history(stg["staffs"], moves)) == rows_of([
         (1, "Head One", 0, 1, day("2015-01-01"), day("2017-01-01"), False),
         (1, "Head One", 0, 2, day("2017-01-01"), None, True), (2, "Lead Two", 1, None, None, None, True)])
+
+
+def test_check_reports(spark):
+    # Check results made up for the test, in no order.
+    at, earlier = dt.datetime(2020, 1, 2, 3), dt.datetime(2020, 1, 1)
+    found = [("stg_orders", "NULL", "PASS", 0, "new", at), ("stg_orders", "DATE", "FAIL", 3, "new", at),
+             ("stg_brands", "NULL", "WARNING", 2, "new", at), ("stg_orders", "DATE", "PASS", 0, "new", at), ("stg_brands", "NULL", "FAIL", 9, "old", earlier)]
+    columns = {"table_name_": 0, "check_type": 1, "check_status": 2, "failed_count": 3, "batch_tag": 4, "check_date": 5}
+    results = spark.createDataFrame(
+        [tuple(row[columns[c]] if c in columns else None for c in (*quality_reports.STAGING_COLUMNS, "batch_tag", "check_date")) for row in found],
+        ", ".join(f"{c} " + {"failed_count": "bigint", "check_date": "timestamp"}.get(c, "string") for c in (*quality_reports.STAGING_COLUMNS, "batch_tag", "check_date")))
+    detail = quality_reports.staging_detail_report(results, "new")
+    assert detail.columns == [*quality_reports.STAGING_COLUMNS, "check_date"]
+    assert [(r["table_name_"], r["check_type"], r["check_status"], r["failed_count"], r["check_date"]) for r in detail.collect()] == [
+        ("stg_brands", "NULL", "WARNING", 2, at), ("stg_orders", "DATE", "FAIL", 3, at), ("stg_orders", "DATE", "PASS", 0, at), ("stg_orders", "NULL", "PASS", 0, at)]
+
+    stored = [(1, "Keys", "a", "dim_stores", "PASS", 5, 0, D("0.00"), "fine", at), (2, "Keys", "b", "dim_dates", "FAIL", 4, 1, D("25.00"), "bad", at),
+              (3, "Values", "c", "fact_sales", "WARNING", 8, 2, D("25.00"), "odd", at)]
+    results = spark.createDataFrame(stored, "check_id bigint, check_category string, check_name string, table_name string, test_result string, "
+                                            "total_rows bigint, issue_count bigint, issue_percentage decimal(5,2), message string, checked_at timestamp")
+    assert rows(quality_reports.warehouse_detail_report(results)) == stored
+    assert rows(quality_reports.warehouse_failures(results)) == rows_of([(*r[1:5], *r[6:]) for r in stored[1:]])
+
+
+def test_failures_come_by_status_and_size(spark):
+    kept = [(status, count) for status in ("WARNING", "FAIL") for count in (7, 2)]
+    results = spark.createDataFrame([("new", *x) for x in [*reversed(kept), ("PASS", 0)]], "batch_tag string, check_status string, failed_count bigint")
+    for name in quality_reports.STAGING_COLUMNS:
+        if name not in results.columns:
+            results = results.selectExpr("*", f"'x' AS {name}")
+    assert [(r["check_status"], r["failed_count"]) for r in quality_reports.staging_failures(results, "new").collect()] == kept
