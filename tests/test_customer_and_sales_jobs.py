@@ -9,9 +9,11 @@ from collections import Counter
 from spokestar.operators import staging
 from spokestar.operators.double_entries import customers_entered_twice, linked_groups
 from spokestar.operators.gaps import sales_gaps_by_store
+from spokestar.plans.deliveries import OrderDeliveries
 from spokestar.plans.monthly_sales import SALES, dated_sales
 from spokestar.schemas import feed_schema
 from spokestar.sources.feeds import read_raw_tables
+from spokestar.sources.layers import LayerStore
 from spokestar.streaming.sales import run_sales_stream
 from tests.fixtures import ORDER_ITEMS, day
 
@@ -82,3 +84,16 @@ def test_sales_stream_takes_either_side_first(spark, odd_dir, scratch_dir):
     expected = dated_sales(staging.stg_order_items(raw["order_items"]), staging.stg_orders(raw["orders"]))
     found = Counter(map(tuple, spark.read.schema(SALES).parquet(f"{scratch_dir}/sales").collect()))
     assert found == Counter(map(tuple, expected.collect())) and len(found) > 100
+
+
+def test_deliveries_are_audited_against_all_earlier_ones(spark, scratch_dir):
+    deliveries = [[1, 2, 2, 40_000, None], [2, 3, 40_000, -1, 0], [], [None], [1 << 40, 3, 3, -1, 32_768, 32_769]]
+    seen, rows = set(), 0
+    for ids in deliveries:
+        table = spark.createDataFrame([(i,) for i in ids], "order_id bigint")
+        ids = [i for i in ids if i is not None]
+        known, rows = len(set(ids) & seen), rows + len(ids)
+        seen |= set(ids)
+        # A new store each time: all that is known comes from what was stored.
+        assert OrderDeliveries(LayerStore(spark, scratch_dir)).audit(table) == {
+            "row_count": len(ids), "new_orders": len(set(ids)) - known, "known_orders": known, "duplicate_count": rows - len(seen)}
