@@ -26,6 +26,7 @@ from spokestar.operators import quality_warehouse as qw
 from spokestar.operators.gaps import sales_gaps_by_store as find_sales_gaps
 from spokestar.operators.hierarchy import reporting_chain
 from spokestar.operators.keys import dense_ids, key_violations
+from spokestar.operators.retention import customer_retention as count_returning_customers
 from spokestar.plans import (RunContext, ingest_raw_feeds, nightly_full_refresh, publish_analytics,
                              refresh_staging, refresh_warehouse, staging_quality_suite,
                              warehouse_quality_suite)
@@ -584,3 +585,9 @@ def sales_gaps_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of days on which a store sold nothing."""
     stg = sales_staging(spark, source_dir)
     return find_sales_gaps(stg["order_items"], stg["orders"])
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers by month of first purchase and months since then."""
+    stg = sales_staging(spark, source_dir)
+    return count_returning_customers(stg["order_items"], stg["orders"])

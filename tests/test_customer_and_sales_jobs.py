@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
+import spokestar.queries as q
 from spokestar.operators import staging
 from spokestar.operators.double_entries import customers_entered_twice, linked_groups
 from spokestar.operators.gaps import sales_gaps_by_store
@@ -97,3 +99,15 @@ def test_deliveries_are_audited_against_all_earlier_ones(spark, scratch_dir):
         # A new store each time: all that is known comes from what was stored.
         assert OrderDeliveries(LayerStore(spark, scratch_dir)).audit(table) == {
             "row_count": len(ids), "new_orders": len(set(ids)) - known, "known_orders": known, "duplicate_count": rows - len(seen)}
+
+
+def test_retention_equals_plain_count(spark, odd_dir):
+    sales = dated_sales(q.stg_order_items(spark, odd_dir), q.stg_orders(spark, odd_dir)).where("customer_id IS NOT NULL")
+    months = defaultdict(set)
+    for customer, date in sales.select("customer_id", "order_date").distinct().collect():
+        months[customer].add(date.year * 12 + date.month - 1)
+    counts = Counter((min(bought), month) for bought in months.values() for month in bought)
+    expected = {(first // 12, first % 12 + 1, month - first, n, (Decimal(n) / counts[first, first]).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+                for (first, month), n in counts.items()}
+    found = [tuple(row) for row in q.customer_retention(spark, odd_dir).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 100
