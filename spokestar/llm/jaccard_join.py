@@ -11,6 +11,10 @@ pair is missed, whatever the order; counts only make the lists short.  As
 ``c`` depends on both sizes, a key only counts for a pair if it comes early
 enough in both sets.  What sets apart is rare and comes first, so this leaves
 few pairs to compare that are not similar.
+
+Bitmaps with a few bits for each shingle tell how many shingles two sets can
+share at most.  Only sets that may still be similar then have their whole
+shingles moved between tasks.
 """
 
 from __future__ import annotations
@@ -47,8 +51,8 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes | None]:
 
 def describe(words: int):
     """A row for each document, and at the end of a task its shingle counts in blocks."""
-    names = ["doc_id", "set_id", "size", "block", "counts"]
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    names = ["doc_id", "set_id", "size", "bitmap", "block", "counts"]
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -56,12 +60,13 @@ def describe(words: int):
             sets = [shingle_set(text, words) for text in texts_of(batch)]
             counts += np.bincount(counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
             none = [None] * len(sets)
-            columns = (batch["doc_id"], [set_number(s) if len(s) else None for s in sets], [len(s) for s in sets], none, none)
+            columns = (batch["doc_id"], [set_number(s) if len(s) else None for s in sets], [len(s) for s in sets],
+                       [bitmap(s).tobytes() if len(s) else None for s in sets], none, none)
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names)
         if counts.any():
             blocks = counts.reshape(-1, BLOCK)
             none = [None] * len(blocks)
-            columns = (none, none, none, range(len(blocks)), [b.tobytes() for b in blocks])
+            columns = (none, none, none, none, range(len(blocks)), [b.tobytes() for b in blocks])
             yield pa.RecordBatch.from_arrays([pa.array(list(x), kind) for x, kind in zip(columns, kinds)], names)
     return run
 
@@ -134,6 +139,47 @@ def join_keys(shingles: np.ndarray, levels: np.ndarray, light: int, percent: int
     return np.concatenate(keys), np.concatenate(places).astype(np.int32)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each value of the last binary digits of a shingle, at least two bits a shingle."""
+    bits = np.zeros(1 << max(6, (2 * len(shingles) - 1).bit_length()), np.uint8)
+    bits[shingles & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
+def folded(bitmaps: np.ndarray, width: int) -> np.ndarray:
+    """The same bitmaps as if made for smaller sets."""
+    while bitmaps.shape[-1] > width:
+        half = bitmaps.shape[-1] // 2
+        bitmaps = bitmaps[..., :half] | bitmaps[..., half:]
+    return bitmaps
+
+
+def may_be_similar(own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether a set can be similar to each of some others, whose bitmaps are the rows of ``others``.
+
+    Each bit that only one of two sets has stands for a shingle that the other lacks.
+    """
+    width = min(len(own), others.shape[1])
+    own, others = folded(own, width), folded(others, width)
+    most = np.minimum(size - np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64),
+                      sizes - np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64))
+    return 100 * most >= percent * (size + sizes - most)
+
+
+def possible_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``a, b`` whose bitmaps leave it open whether their sets are similar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[name].to_pylist() for name in ("x", "x_size", "y", "y_size")))
+            keep = [bool(may_be_similar(np.frombuffer(x, np.uint64), x_size, np.frombuffer(y, np.uint64)[None], np.array([y_size]), percent)[0])
+                    for x, x_size, y, y_size in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    of = lambda end, name: bitmaps.select(F.col("set_id").alias(end), F.col("bitmap").alias(name), F.col("size").alias(f"{name}_size"))
+    return (pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "x_size", "y", "y_size")
+            .mapInArrow(compare, "a long, b long"))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``a, b`` whose sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,49 +196,83 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def similar_in_clusters(rows: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs ``a, b`` between the strays of each cluster and its other sets.
+def in_blocks(rows: DataFrame, compare, layout: str) -> DataFrame:
+    """Apply ``compare(strays, others)`` to the strays of each cluster and all its sets.
 
-    ``rows`` has ``cluster, set_id, component, stray`` and ``shingles``.  A
-    task scans the inverted lists of one block of sets for one block of
-    strays, so only similar pairs ever become rows.
+    ``rows`` has ``cluster, set_id, component`` and what is to be compared; sets
+    of another component than the cluster's are its strays.  A task takes one
+    block of sets and one block of strays at a time.
     """
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "block"):
             asks = group["asks"].to_numpy()
-            if asks.all() or not asks.any():
-                continue
-            strays, others = group[asks], group[~asks]
-            sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
-            sizes = np.array([len(x) for x in sets])
-            flat = np.concatenate(sets)
-            order = np.argsort(flat)
-            flat, owner = flat[order], np.repeat(np.arange(len(sets)), sizes)[order]
-            ids, components = others["set_id"].to_numpy(), others["component"].to_numpy()
-            for set_id, component, shingles in zip(strays["set_id"], strays["component"], strays["shingles"]):
-                own = np.frombuffer(shingles, np.uint64)
-                begin, end = np.searchsorted(flat, own), np.searchsorted(flat, own, side="right")
-                length = end - begin
-                entries = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
-                shared = np.bincount(owner[entries], minlength=len(sets))
-                near = (100 * shared >= percent * (sizes + len(own) - shared)) & (components != component)
-                if near.any():
-                    yield pd.DataFrame({"a": set_id, "b": ids[near]})
+            if asks.any() and not asks.all():
+                yield from compare(group[asks], group[~asks])
 
+    stray = F.col("component") != F.col("cluster")
     sizes = (rows.groupBy(F.col("cluster").alias("of_cluster"))
-             .agg(F.ceil(F.count_if("stray") / BLOCK_SETS).cast("int").alias("stray_parts"),
+             .agg(F.ceil(F.count_if(stray) / BLOCK_SETS).cast("int").alias("stray_parts"),
                   F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("set_parts")))
     placed = rows.join(sizes, F.col("cluster") == F.col("of_cluster"))
 
-    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+    def dealt(placed: DataFrame, asks: bool) -> DataFrame:
         own, other = ("stray_parts", "set_parts") if asks else ("set_parts", "stray_parts")
         part, mine = F.explode(F.sequence(F.lit(0), F.col(other) - 1)), F.pmod(F.hash("set_id"), F.col(own))
         places = (mine, F.col("part")) if asks else (F.col("part"), mine)
-        return rows.withColumn("part", part).select(
-            F.xxhash64("cluster", *places).alias("block"), F.lit(asks).alias("asks"), "set_id", "component", "shingles")
+        return placed.withColumn("part", part).select(F.xxhash64("cluster", *places).alias("block"), F.lit(asks).alias("asks"), *rows.columns)
+
+    placed = placed.where("stray_parts > 0")
+    return (dealt(placed.where(stray), True).union(dealt(placed, False)).repartition("block").sortWithinPartitions("block")
+            .mapInPandas(run, layout))
+
+
+def possible_in_clusters(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows ``cluster, set_id, component`` whose sets may be similar to a stray of their cluster, or are such strays.
+
+    ``rows`` also has ``size`` and ``bitmap``.
+    """
+    def compare(strays: pd.DataFrame, others: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        asked, met = np.zeros(len(strays), bool), np.zeros(len(others), bool)
+        components, sizes, widths = others["component"].to_numpy(), others["size"].to_numpy(np.int64), others["bitmap"].str.len().to_numpy()
+        for width in np.unique(widths):
+            same = np.flatnonzero(widths == width)
+            bitmaps = np.frombuffer(b"".join(others["bitmap"].iloc[same]), np.uint64).reshape(len(same), -1)
+            for i, (component, size, own) in enumerate(zip(strays["component"], strays["size"], strays["bitmap"])):
+                fits = (percent * np.maximum(size, sizes[same]) <= 100 * np.minimum(size, sizes[same])) & (components[same] != component)
+                near = np.flatnonzero(fits)
+                if len(near):
+                    near = near[may_be_similar(np.frombuffer(own, np.uint64), size, bitmaps[near], sizes[same[near]], percent)]
+                    asked[i] |= len(near) > 0
+                    met[same[near]] = True
+        yield pd.concat([strays[asked], others[met]])[["cluster", "set_id", "component"]]
+
+    return in_blocks(rows, compare, "cluster long, set_id long, component long").distinct()
+
 
-    return (dealt(placed.where("stray"), True).union(dealt(placed, False)).repartition("block").sortWithinPartitions("block")
-            .mapInPandas(compare, "a long, b long"))
+def similar_in_clusters(rows: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs ``a, b`` between the strays of each cluster and its other sets, one for each component that a stray meets.
+
+    ``rows`` has ``cluster, set_id, component`` and ``shingles``.  The inverted
+    lists of a block of sets are scanned for each stray.
+    """
+    def compare(strays: pd.DataFrame, others: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        flat = np.concatenate(sets)
+        order = np.argsort(flat)
+        flat, owner = flat[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        ids, components = others["set_id"].to_numpy(), others["component"].to_numpy()
+        for set_id, component, shingles in zip(strays["set_id"], strays["component"], strays["shingles"]):
+            own = np.frombuffer(shingles, np.uint64)
+            begin, end = np.searchsorted(flat, own), np.searchsorted(flat, own, side="right")
+            length = end - begin
+            entries = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+            shared = np.bincount(owner[entries], minlength=len(sets))
+            near = np.flatnonzero((100 * shared >= percent * (sizes + len(own) - shared)) & (components != component))
+            if len(near):
+                yield pd.DataFrame({"a": set_id, "b": ids[near[np.unique(components[near], return_index=True)[1]]]})
+
+    return in_blocks(rows, compare, "a long, b long")
 
 
 def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
@@ -212,20 +292,23 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
     empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = store(texts.mapInArrow(describe(words), "doc_id long, set_id long, size int, block int, counts binary"), "shingle-sets")
+    described = store(texts.mapInArrow(describe(words), "doc_id long, set_id long, size int, bitmap binary, block int, counts binary"), "shingle-sets")
     members = described.where("block IS NULL").select("doc_id", "set_id", "size")
     levels = rarity(described)
     light = light_size(levels, percent)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies in one task need no keys of their own
         for batch in batches:
-            sets = [s for s in (shingle_set(text, words) for text in texts_of(batch)) if len(s)]
-            keys = [join_keys(s, shared.value, light, percent) for s in sets]
+            sets = {set_number(s): s for s in (shingle_set(text, words) for text in texts_of(batch)) if len(s)}
+            sets = {number: s for number, s in sets.items() if number not in seen}
+            seen.update(sets)
+            keys = [join_keys(s, shared.value, light, percent) for s in sets.values()]
             counts = [len(k) for k, _ in keys]
             if sum(counts):
-                columns = (np.concatenate([k for k, _ in keys]).view(np.int64), np.repeat([set_number(s) for s in sets], counts),
-                           np.repeat(np.array([len(s) for s in sets], np.int32), counts), np.concatenate([p for _, p in keys]))
+                columns = (np.concatenate([k for k, _ in keys]).view(np.int64), np.repeat(np.array(list(sets), np.int64), counts),
+                           np.repeat(np.array([len(s) for s in sets.values()], np.int32), counts), np.concatenate([p for _, p in keys]))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "set_id", "size", "place"])
 
     def fits(a: str, b: str) -> str:
@@ -258,12 +341,22 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
         return store(texts.join(wanted, F.col("doc_id") == F.col("first_doc")).select("set_id", "text")
                      .mapInArrow(sets_of, "set_id long, shingles binary"), "shingle-hashes")
 
+    def bitmaps_for(ids: DataFrame) -> DataFrame:
+        wanted = firsts.join(ids.distinct(), "set_id").select(F.col("set_id").alias("of_set"), "first_doc")
+        return (described.where("set_id IS NOT NULL")
+                .join(wanted, (F.col("set_id") == F.col("of_set")) & (F.col("doc_id") == F.col("first_doc")))
+                .select("set_id", "size", "bitmap"))
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+
     # First, each set meets the leader that it shares most lists with.
     led = (lists.where("set_id <> lead.set_id").where(fits("", "lead."))
            .groupBy("set_id", F.col("lead.set_id").alias("lead")).agg(F.count("*").alias("hits"))
            .groupBy(F.col("set_id").alias("b")).agg(F.max_by("lead", F.struct("hits", "lead")).alias("a")))
     led = store(led.select("a", "b"), "shingle-pairs")
-    links = store(similar_pairs(led, sets_for(led.select(F.explode(F.array("a", "b")).alias("set_id"))), percent), "shingle-links")
+    led = store(possible_pairs(led, bitmaps_for(ends(led)), percent), "shingle-pairs")
+    links = store(similar_pairs(led, sets_for(ends(led)), percent), "shingle-links")
 
     # Then sets that are still apart from the main component of a list meet
     # all sets in lists of that component.
@@ -273,8 +366,8 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFram
     mains = (placed.groupBy("key", "component").agg(F.count("*").alias("sets"))
              .groupBy("key").agg(F.max_by("component", F.struct("sets", "component")).alias("main"), F.count("*").alias("components"))
              .where("components > 1").select("key", "main"))
-    apart = store(placed.join(mains, "key").select(F.col("main").alias("cluster"), "set_id", "component").distinct()
-                  .withColumn("stray", F.col("component") != F.col("cluster")), "shingle-clusters")
+    apart = store(placed.join(mains, "key").select(F.col("main").alias("cluster"), "set_id", "component").distinct(), "shingle-clusters")
+    apart = store(possible_in_clusters(apart.join(bitmaps_for(apart.select("set_id")), "set_id"), percent), "shingle-clusters")
     links = links.union(store(similar_in_clusters(apart.join(sets_for(apart.select("set_id")), "set_id"), percent), "shingle-links"))
 
     # Components of sets become components of documents.
