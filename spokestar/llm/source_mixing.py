@@ -3,7 +3,9 @@
 Every document gets a virtual finish time: the words its source has sent so
 far, in shuffled order, divided by the source's target.  Sorting all sources
 together by that time and stopping at the budget serves each source in
-proportion to its target.  A source whose target exceeds its size is sent
+proportion to its target.  A document only counts by half towards its own
+time and towards the budget, so one at a limit is taken if that comes nearer
+to it: a long document neither blocks its source nor overshoots by its length.  A source whose target exceeds its size is sent
 again, up to ``max_repeats`` times.
 """
 
@@ -93,7 +95,7 @@ def mix_sources(docs: DataFrame, max_repeats: int = 3, seed: int = 7) -> DataFra
 
     # One global order by finish time: range partitions, each with the words
     # of all partitions before it.
-    finish = (F.col("sent") + F.col("turn") * F.col("source_size")) / F.col("target")
+    finish = (2 * (F.col("sent") + F.col("turn") * F.col("source_size")) - F.col("size")) / (2 * F.col("target"))
     ordered = materialize(
         queued.where("size > 0 AND target > 0")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
@@ -107,7 +109,7 @@ def mix_sources(docs: DataFrame, max_repeats: int = 3, seed: int = 7) -> DataFra
     in_part = Window.partitionBy("part").orderBy("finish", "doc_id", "turn", "row")
     copies = (ordered.withColumn("running", F.sum("size").over(in_part))
               .join(parts, F.col("part") == F.col("of_part"))
-              .where(F.col("running") + F.col("before") <= budget)
+              .where(2 * (F.col("running") + F.col("before")) - F.col("size") <= 2 * budget)
               .groupBy(F.col("row").alias("taken_row")).agg(F.count("*").alias("copies")))
     copies_or_none = F.coalesce("copies", F.lit(0))
     return (queued.join(copies, F.col("row") == F.col("taken_row"), "left")

@@ -188,6 +188,25 @@ def test_mix_follows_targets(spark):
     assert all(abs(taken[t] - t * n) <= 9 * n for t, n in by_target.items())
 
 
+def test_mix_equals_a_replayed_queue(spark):
+    # One source in three has a few documents much longer than the rest.
+    texts = [sentence(i, 400 if i % 60 == 0 else 1 + i % 9) for i in range(600)]
+    docs = documents(spark, texts)
+    found = {row["doc_id"]: row for row in mix_sources(docs, seed=7).collect()}
+    shuffled = docs.select("doc_id", "source", F.xxhash64(F.col("doc_id").cast("string"), F.lit(7)).alias("draw")).collect()
+    sent: Counter = Counter()
+    queue = []
+    for row in sorted(shuffled, key=lambda row: row["draw"] % 2 ** 64):
+        doc = found[row["doc_id"]]
+        sent[row["source"]] += doc["size"]
+        queue += [((2 * (sent[row["source"]] + turn * doc["source_size"]) - doc["size"]) / (2 * doc["target"]), row["doc_id"]) for turn in range(3)]
+    budget, running, copies = sum(sent.values()), 0, Counter()
+    for _, doc_id in sorted(queue):
+        running += found[doc_id]["size"]
+        copies[doc_id] += 2 * running - found[doc_id]["size"] <= 2 * budget
+    assert {doc_id: row["copies"] for doc_id, row in found.items()} == dict(copies)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
