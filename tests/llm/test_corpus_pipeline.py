@@ -30,3 +30,31 @@ def test_rows_without_id_and_repeated_rows_pass_all_stages(spark, scratch_dir):
     assert ids[0] == once + Counter({4: 3, None: 1, 30: 2})
     assert ids[1] == ids[2] == once + Counter([30])
     assert ids[3] == ids[4] == once
+
+
+def test_extra_columns_and_replacement_characters_are_kept(spark, scratch_dir):
+    # Made up for the test: the later text repeats a passage and has a genuine replacement character.
+    passage = sentence(50, 30)
+    texts = [f"{sentence(1, 20)} {passage}", f"{passage} caf\ufffd \x01a \x01b {sentence(2, 20)}"]
+    rows = [(i, text, "en", "web", len(text), "own", 5, 6, "x") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "row_id string, copies int, row int, left string")
+    docs = corpus_pipeline.numbered(docs)
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_repeated_passages, corpus_pipeline.mix_by_source):
+        docs = corpus_pipeline.store(stage(spark, docs, scratch_dir), "stage")
+    found = {row["doc_id"]: row for row in docs.collect()}
+    assert all((row["row_id"], row["copies"], row["row"], row["left"], row["row_id_"]) == ("own", 5, 6, "x", i) for i, row in found.items())
+    assert found[0]["text"] == texts[0]
+    assert found[1]["text"].endswith(f"caf\ufffd \x01a \x01b {sentence(2, 20)}") and len(found[1]["text"]) < len(texts[1])
+
+
+def test_empty_tables_pass_all_stages(spark, scratch_dir):
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], columns).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_characters_cut_in_half_go(spark):
+    kept = spark.createDataFrame([(b"a\xa9 \xef\xbf\xbd\xf0\x9f b\x01",)], "kept binary")
+    assert kept.select(corpus_pipeline.whole_characters(kept["kept"])).first()[0] == "a \ufffd b\x01"
