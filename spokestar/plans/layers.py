@@ -9,7 +9,7 @@ step load as concurrent Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokestar.operators import model, staging
@@ -17,7 +17,7 @@ from spokestar.operators.keys import key_violations, partition_ids
 from spokestar.plans.run import RunContext, StatusLog, error_text, run_concurrently
 from spokestar.schemas import (DIMENSION_KEYS, FEED_ORDER, WAREHOUSE_SCHEMAS, feed_schema,
                                raw_table_name, staging_table_name)
-from spokestar.sources.csv_feeds import rejected_lines
+from spokestar.sources.csv_feeds import parse_csv_feed
 from spokestar.sources.feeds import csv_feed_path, read_feed
 from spokestar.sources.layers import LayerStore
 
@@ -37,15 +37,18 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, store: LayerStore, ru
     """
     log = StatusLog(run.batch_tag("RawBatch_"))
     rejected: dict[str, int] = {}
-    tasks = [(raw_table_name(feed),
-              lambda feed=feed: store.write_version(
-                  raw_table_name(feed), read_feed(spark, source_dir, feed, source_format)))
-             for feed in FEED_ORDER]
-    done = run_concurrently(tasks)
-    versions = [(name, *written) for name, written, err in done if err is None]
     if source_format == "csv":
-        loaded = {name for name, *_ in versions}
-        version = store.write_version(REJECTED_LINES, rejected_feed_lines(spark, source_dir, [f for f in FEED_ORDER if raw_table_name(f) in loaded]))
+        load = lambda feed: load_csv_feed(spark, source_dir, feed, store)
+    else:
+        load = lambda feed: (store.write_version(raw_table_name(feed), read_feed(spark, source_dir, feed, source_format)), None)
+    done = run_concurrently([(raw_table_name(feed), lambda feed=feed: load(feed)) for feed in FEED_ORDER])
+    versions = [(name, *loaded[0]) for name, loaded, err in done if err is None]
+    if source_format == "csv":
+        found = spark.createDataFrame([], "table_name string, line string")
+        for name, loaded, err in done:
+            if err is None and loaded[1] is not None:
+                found = found.union(loaded[1].select(F.lit(name), "line"))
+        version = store.write_version(REJECTED_LINES, found)
         rejected = {r["table_name"]: r["count"] for r in store.read_version(version[1]).groupBy("table_name").count().collect()}
         versions.append((REJECTED_LINES, *version))
     store.commit_many(versions)
@@ -55,13 +58,24 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, store: LayerStore, ru
     return log.flush(spark, store)
 
 
-def rejected_feed_lines(spark: SparkSession, source_dir: str, feeds: list[str]) -> DataFrame:
-    """The malformed lines of CSV feeds: ``table_name, line``, repeated lines as often as they occur."""
-    found = spark.createDataFrame([], "table_name string, line string")
-    for feed in feeds:
-        lines = rejected_lines(spark, csv_feed_path(source_dir, feed), feed_schema(feed))
-        found = found.union(lines.select(F.lit(raw_table_name(feed)), "line"))
-    return found
+def load_csv_feed(spark: SparkSession, source_dir: str, feed: str, store: LayerStore
+                  ) -> tuple[tuple[str, str, int, str], DataFrame | None]:
+    """Parse a CSV feed once; returns the new version of its raw table and its malformed lines, if any.
+
+    Both are written together, each in a folder of its own.
+    """
+    name, schema = raw_table_name(feed), feed_schema(feed)
+    version, path = store.new_version(name)
+    counts = Observation(f"lines_{name}_{version}")
+    (parse_csv_feed(spark, csv_feed_path(source_dir, feed), schema)
+     .select(*(f"fields.`{c}`" for c in schema.names), F.expr("if(malformed, line, NULL)").alias("line"), "malformed")
+     .observe(counts, F.count_if(~F.col("malformed")).alias("loaded"), F.count_if("malformed").alias("malformed"))
+     .write.partitionBy("malformed").parquet(path))
+    found = counts.get
+    lines = spark.read.schema("line string").parquet(f"{path}/malformed=true") if found["malformed"] else None
+    if not found["loaded"]:
+        return store.write_version(name, spark.createDataFrame([], schema)), lines
+    return (version, f"{path}/malformed=false", found["loaded"], schema.json()), lines
 
 
 def _published(store: LayerStore, names: dict[str, str]) -> dict[str, DataFrame]:

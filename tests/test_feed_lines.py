@@ -66,3 +66,9 @@ def test_load_keeps_rejected_lines(spark, scratch_dir):
     assert store.table("raw_brands").count() == store.table("raw_stocks").count() == 1
     assert log["raw_brands"] == "Loaded successfully; 2 malformed lines kept in rejected_feed_lines"
     assert log["raw_stocks"] == "Loaded successfully" and log["raw_orders"].startswith("Load failed")
+
+
+def test_lines_stay_where_they_are_read(spark, scratch_dir):
+    path = write(f"{scratch_dir}/stocks.csv", "a,b,c\r\n" + '"1","2","3"\r\n' * 1000)
+    plan = read_feed_lines(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
