@@ -10,7 +10,7 @@ import pytest
 
 from spokestar.plans import RunContext, ingest_raw_feeds
 from spokestar.schemas import feed_schema
-from spokestar.sources.csv_feeds import read_csv_feed, rejected_lines
+from spokestar.sources.csv_feeds import compare_feed, read_csv_feed, rejected_lines
 from spokestar.sources.feed_lines import read_feed_lines
 from spokestar.sources.layers import LayerStore
 
@@ -72,3 +72,10 @@ def test_lines_stay_where_they_are_read(spark, scratch_dir):
     path = write(f"{scratch_dir}/stocks.csv", "a,b,c\r\n" + '"1","2","3"\r\n' * 1000)
     plan = read_feed_lines(spark, path)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_comparison_reads_each_side_once(spark):
+    source, found = spark.range(4).union(spark.range(2)), spark.range(1, 5)
+    compared = compare_feed("numbers", source, found)
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 3
+    assert tuple(compared.first()) == ("numbers", 4, 3)
