@@ -80,11 +80,15 @@ def monthly_sales_by_category(items: DataFrame, orders: DataFrame,
 
 def sales_summary(items: DataFrame, orders: DataFrame, dim_products: DataFrame,
                   dim_customers: DataFrame, dim_stores: DataFrame) -> DataFrame:
-    """Every sale with store, product and customer names and its date."""
+    """Every sale with store, product and customer names and its date.
+
+    The largest lookup comes first: it is the likeliest to move the sales, and
+    they carry no names yet.
+    """
     s = lookup_join(sales_rows_with_dates(items, orders),
-                    dim_stores.select("store_id", "store_name"), "store_id")
+                    dim_customers.select("customer_id", "customer_name"), "customer_id")
     s = lookup_join(s, dim_products.select("product_id", "product_name"), "product_id")
-    s = lookup_join(s, dim_customers.select("customer_id", "customer_name"), "customer_id")
+    s = lookup_join(s, dim_stores.select("store_id", "store_name"), "store_id")
     return s.selectExpr("store_name", "product_name", "customer_name", "order_date AS full_date",
                         "quantity", "list_price", "total_amount")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokestar.operators.double_entries import close_names
+from spokestar.operators.rollups import sales_summary
 
 
 def plan(df: DataFrame) -> str:
@@ -27,3 +28,13 @@ def test_close_names_are_all_found(spark):
         assert {tuple(sorted(r)) for r in found.collect()} == {(r["id"], r["other"]) for r in pairs.collect()}
         # Only the pairs found are made distinct, not all parts of names.
         assert plan(found).count("Aggregate [") == 1
+
+
+def test_sales_meet_customers_before_they_carry_names(spark):
+    empty = lambda schema: spark.createDataFrame([], schema)
+    found = plan(sales_summary(
+        empty("order_id long, item_id long, product_id long, quantity int, list_price decimal(10,2), discount decimal(10,2), sales decimal(10,2)")
+        .repartition(2), empty("order_id long, customer_id long, store_id long, staff_id long, order_date date").repartition(2),
+        *(empty(f"{x}_id long, {x}_name string").repartition(2) for x in ("product", "customer", "store"))))
+    joins = [line for line in found.splitlines() if "Join Inner" in line]
+    assert ["customer_id" in line for line in joins] == [False, False, True, False]
