@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spokestar.operators.double_entries import close_names
 from spokestar.operators.rollups import sales_summary
+from spokestar.operators.staging import stg_order_items
+from spokestar.schemas import feed_schema
 
 
 def plan(df: DataFrame) -> str:
@@ -38,3 +40,9 @@ def test_sales_meet_customers_before_they_carry_names(spark):
         *(empty(f"{x}_id long, {x}_name string").repartition(2) for x in ("product", "customer", "store"))))
     joins = [line for line in found.splitlines() if "Join Inner" in line]
     assert ["customer_id" in line for line in joins] == [False, False, True, False]
+
+
+def test_repeated_lines_are_dropped_without_their_amount(spark):
+    lines = spark.createDataFrame([], feed_schema("order_items")).repartition(2)
+    grouping = next(line for line in plan(stg_order_items(lines)).splitlines() if "Aggregate [" in line)
+    assert "sales" not in grouping.split("], [")[0]
