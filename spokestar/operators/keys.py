@@ -114,7 +114,8 @@ def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
     cheapest distributed numbering.  The rows are written once to the shared
     folder, each with the number of the task that wrote it and its position
     there.  One aggregate counts the rows of each task, and a row's id is the
-    count of all earlier tasks plus its position.  Nothing is sorted, and ids
+    count of all earlier tasks plus its position.  The counts, one row for each
+    task, are broadcast, so the rows themselves are neither moved nor sorted.  Ids
     don't depend on how the stored copy is split when it is read.
     """
     from spokestar.session import materialize
@@ -126,5 +127,5 @@ def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (located.join(offsets, "_part")
+    return (located.join(F.broadcast(offsets), "_part")
             .select((F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_col), *cols))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import spokestar.queries as q
 from spokestar.operators.double_entries import close_names
-from spokestar.operators.rollups import sales_summary
+from spokestar.operators.keys import dense_ids, partition_ids
+from spokestar.operators.rollups import monthly_sales_by_category, sales_summary, stock_coverage_by_category
 from spokestar.operators.staging import stg_order_items
 from spokestar.schemas import feed_schema
 
@@ -46,3 +49,15 @@ def test_repeated_lines_are_dropped_without_their_amount(spark):
     lines = spark.createDataFrame([], feed_schema("order_items")).repartition(2)
     grouping = next(line for line in plan(stg_order_items(lines)).splitlines() if "Aggregate [" in line)
     assert "sales" not in grouping.split("], [")[0]
+
+
+def test_numbered_rows_stay_where_they_are(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables whose size is not known to be small
+    try:
+        numbered = partition_ids(spark.range(100).repartition(3), "number")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["number"] for r in numbered.collect()) == list(range(1, 101))
+    finally:
+        spark.conf.set(threshold, before)
