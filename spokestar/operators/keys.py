@@ -33,10 +33,14 @@ EXPAND_CHUNK = 1 << 20
 
 
 def dense_ids(df: DataFrame, id_col: str, num_buckets: int = DEFAULT_BUCKETS,
-              chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """``df`` with ``id_col`` numbering its rows 1..n, repeatable across runs."""
+              chunk: int = EXPAND_CHUNK, distinct: bool = False) -> DataFrame:
+    """``df`` with ``id_col`` numbering its rows 1..n, repeatable across runs.
+
+    Rows that are known to be ``distinct`` have no copies to merge, which saves
+    the memory of grouping them.
+    """
     cols = list(df.columns)
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = df.withColumn("_copies", F.lit(1)) if distinct else df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     chunks = (grouped
               .withColumn("_chunk", F.explode(F.sequence(
                   F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk).cast("long"))))

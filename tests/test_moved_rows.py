@@ -61,3 +61,10 @@ def test_numbered_rows_stay_where_they_are(spark):
         assert sorted(r["number"] for r in numbered.collect()) == list(range(1, 101))
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_distinct_rows_are_numbered_without_grouping_them(spark):
+    rows = spark.range(50).selectExpr("id", "nullif(id % 7, 3) AS rest").repartition(3)
+    numbered = dense_ids(rows, "number", distinct=True)
+    assert "count(1)" not in plan(numbered)
+    assert sorted(numbered.collect()) == sorted(dense_ids(rows, "number").collect())
