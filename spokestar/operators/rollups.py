@@ -147,8 +147,8 @@ def stock_coverage_by_category(items: DataFrame, orders: DataFrame, stocks: Data
     """
     latest = orders.select(F.max("order_date")).scalar()
     recent = orders.where(F.col("order_date") > F.date_sub(latest, days)).select("order_id", "store_id")
-    per_order = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
-    sold = per_order.join(recent, "order_id").groupBy("store_id", "product_id").agg(F.sum("units").alias("units_sold"))
+    sold = (items.select("order_id", "product_id", "quantity").join(recent, "order_id")
+            .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold")))
     stock = stocks.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("current_stock"))
     both = stock.unionByName(sold, allowMissingColumns=True)
     both = lookup_join(both, dim_products.select("product_id", "category_name"), "product_id")

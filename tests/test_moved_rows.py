@@ -68,3 +68,12 @@ def test_distinct_rows_are_numbered_without_grouping_them(spark):
     numbered = dense_ids(rows, "number", distinct=True)
     assert "count(1)" not in plan(numbered)
     assert sorted(numbered.collect()) == sorted(dense_ids(rows, "number").collect())
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(q, "TASK_ROWS", 100)
+    largest = spark.read.parquet(os.path.join(small_dir, "raw_order_items.parquet")).count()
+    staged = q.sales_staging(spark, small_dir)
+    for feed in ("orders", "order_items"):
+        dealt = next(line for line in plan(staged[feed]).splitlines() if "RepartitionByExpression" in line)
+        assert dealt.endswith(f", {largest // 100 + 1}")
