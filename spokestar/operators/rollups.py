@@ -5,7 +5,7 @@ exactly one row for every non-NULL order date, so joining the sales fact to
 it by id and reading the date back is the same as keeping the dated orders;
 these roll-ups skip the numbering and join on the date itself.
 
-They also aggregate before every join.  Lines are first totalled per order
+Most also aggregate before every join.  Lines are first totalled per order
 (a map-side combined aggregate: a large order costs one partial row per
 task), so the one large join, lines to orders, shuffles one row per order
 instead of one per line; the result is rolled up per store and day before
@@ -13,6 +13,9 @@ it meets the store dimension.  Sums of exact decimals are associative, and a
 NULL amount is ignored at every level, so the totals equal those over the
 row-level fact.  Each staged order row pairs with its lines exactly as in
 the fact, so orders staged twice count twice there and here.
+
+Reports by product don't total lines per order first: an order has few lines
+of one product, so that would take much memory and drop few rows.
 """
 
 from __future__ import annotations
@@ -67,15 +70,13 @@ def sales_rows_with_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
 def monthly_sales_by_category(items: DataFrame, orders: DataFrame,
                               dim_products: DataFrame) -> DataFrame:
     """Total sales per calendar year, month and product category name."""
-    per_order_product = (items.selectExpr("order_id", "product_id", line_amount_sql() + " AS _amount")
-                         .groupBy("order_id", "product_id").agg(F.sum("_amount").alias("_amount")))
+    amounts = items.selectExpr("order_id", "product_id", line_amount_sql() + " AS _amount")
     dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date")
-    daily = (per_order_product.join(dated, "order_id")
-             .groupBy("product_id", "order_date").agg(F.sum("_amount").alias("_amount")))
-    joined = lookup_join(daily, dim_products.select("product_id", "category_name"), "product_id")
-    return (joined.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-                           "category_name")
-            .agg(F.sum("_amount").cast(SALES_TYPE).alias("monthly_sales")))
+    monthly = (amounts.join(dated, "order_id")
+               .groupBy("product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+               .agg(F.sum("_amount").alias("_amount")))
+    joined = lookup_join(monthly, dim_products.select("product_id", "category_name"), "product_id")
+    return joined.groupBy("year", "month", "category_name").agg(F.sum("_amount").cast(SALES_TYPE).alias("monthly_sales"))
 
 
 def sales_summary(items: DataFrame, orders: DataFrame, dim_products: DataFrame,

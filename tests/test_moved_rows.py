@@ -77,3 +77,13 @@ def test_large_tables_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
     for feed in ("orders", "order_items"):
         dealt = next(line for line in plan(staged[feed]).splitlines() if "RepartitionByExpression" in line)
         assert dealt.endswith(f", {largest // 100 + 1}")
+
+
+def test_reports_by_product_do_not_group_lines_per_order(spark):
+    empty = lambda schema: spark.createDataFrame([], schema).repartition(2)
+    lines = empty("order_id long, item_id long, product_id long, quantity int, list_price decimal(10,2), discount decimal(10,2), sales decimal(10,2)")
+    orders = empty("order_id long, store_id long, order_date date")
+    products, stores = empty("product_id long, category_name string"), empty("store_id long, store_name string")
+    stocks = empty("store_id long, product_id long, quantity int")
+    for report in (monthly_sales_by_category(lines, orders, products), stock_coverage_by_category(lines, orders, stocks, products, stores)):
+        assert not [line for line in plan(report).splitlines() if "Aggregate [order_id" in line]
