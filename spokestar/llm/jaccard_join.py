@@ -97,10 +97,11 @@ def light_size(levels: np.ndarray, percent: int) -> int:
     A set with ``p`` rare shingles has ``p * (p + 1) / 2`` pairs, or ``p``
     lists with as many entries as a rare shingle typically has.
     """
-    counts = np.sort(2.0 ** (levels / LEVELS) - 1)
-    total = counts.cumsum()
+    # Counters of one level are taken together, so that this needs little memory.
+    counts = 2.0 ** (np.arange(256) / LEVELS) - 1
+    total = (counts * sum(np.bincount(part, minlength=256) for part in np.array_split(levels, 64))).cumsum()
     rare = counts[np.searchsorted(total, total[-1] * (100 - percent) / 100)] if total[-1] else 0
-    entries = max(1.0, rare - total[-1] / len(counts))
+    entries = max(1.0, rare - total[-1] / len(levels))
     size = 1
     while (size + 1) - needed(size + 1, percent) + 1 <= 2 * (1 + entries) - 1:
         size += 1

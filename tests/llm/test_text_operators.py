@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from spokestar.llm.jaccard_join import join_keys, link_similar
+from spokestar.llm.jaccard_join import COUNTERS, join_keys, light_size, link_similar
 from spokestar.llm.language_id import LanguageModel, identify_languages
 from spokestar.llm.phrase_dedup import remove_repeats
 from spokestar.llm.piece_encoding import Encoder, decode_pieces, encode_texts
@@ -214,3 +215,13 @@ def test_empty_tables_give_empty_results(spark):
                    score_quality(docs, labels), identify_languages(docs, docs, MODEL)):
         assert result.count() == 0
     assert mix_sources(docs.select("doc_id", "source", F.lit(None).cast("string").alias("text"))).count() == 0
+
+
+def test_boundary_of_light_sets_takes_little_memory():
+    levels = np.random.default_rng(1).integers(0, 60, COUNTERS).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        assert light_size(levels, 75) == 99
+        assert tracemalloc.get_traced_memory()[1] < COUNTERS
+    finally:
+        tracemalloc.stop()
