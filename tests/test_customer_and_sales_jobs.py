@@ -16,7 +16,7 @@ from spokestar.plans.monthly_sales import SALES, dated_sales
 from spokestar.schemas import feed_schema
 from spokestar.sources.feeds import read_raw_tables
 from spokestar.sources.layers import LayerStore
-from spokestar.streaming.sales import run_sales_stream
+from spokestar.streaming.sales import ArrivingSales, run_sales_stream
 from tests.fixtures import ORDER_ITEMS, day
 
 
@@ -88,6 +88,23 @@ def test_sales_stream_takes_either_side_first(spark, odd_dir, scratch_dir):
     assert found == Counter(map(tuple, expected.collect())) and len(found) > 100
 
 
+def test_interrupted_sales_batch_is_completed_once(spark, odd_dir, scratch_dir):
+    raw = {feed: rows.where("order_id % 40 = 0") for feed, rows in read_raw_tables(spark, odd_dir, ("orders", "order_items")).items()}
+    folders = {feed: os.path.join(scratch_dir, feed) for feed in raw}
+    for feed, rows in raw.items():
+        rows.write.parquet(folders[feed])
+    expected = dated_sales(staging.stg_order_items(raw["order_items"]), staging.stg_orders(raw["orders"]))
+    # A first attempt at the batch got as far as some of its sales.
+    ArrivingSales(spark, f"{scratch_dir}/checkpoint/arrived", f"{scratch_dir}/sales")
+    some = expected.limit(50).selectExpr("*", "0L AS batch")
+    some.write.mode("append").parquet(f"{scratch_dir}/sales")
+    query = run_sales_stream(spark, folders["orders"], folders["order_items"], f"{scratch_dir}/sales", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert Counter(map(tuple, spark.read.schema(SALES).parquet(f"{scratch_dir}/sales").collect())) == Counter(map(tuple, expected.collect()))
+    # No row is looked up in a state store, whose cost grows with each row.
+    assert not any(progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_deliveries_are_audited_against_all_earlier_ones(spark, scratch_dir):
     deliveries = [[1, 2, 2, 40_000, None], [2, 3, 40_000, -1, 0], [], [None], [1 << 40, 3, 3, -1, 32_768, 32_769]]
     seen, rows = set(), 0
