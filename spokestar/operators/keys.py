@@ -111,7 +111,7 @@ def enforce_primary_key(df: DataFrame, key: str) -> DataFrame:
     return df.where(violations == F.lit(0))
 
 
-def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
+def partition_ids(df: DataFrame, id_col: str, key: str | None = None) -> DataFrame:
     """``df`` with ``id_col`` numbering its rows 1..n in an open order.
 
     For tables whose ids only need to be dense (fact rows), this is the
@@ -120,13 +120,19 @@ def partition_ids(df: DataFrame, id_col: str) -> DataFrame:
     there.  One aggregate counts the rows of each task, and a row's id is the
     count of all earlier tasks plus its position.  The counts, one row for each
     task, are broadcast, so the rows themselves are neither moved nor sorted.  Ids
-    don't depend on how the stored copy is split when it is read.
+    don't depend on how the stored copy is split when it is read.  With ``key`` the
+    copy is clustered by this column, and so are the numbered rows.
     """
-    from spokestar.session import materialize
+    from spokestar.session import by_key, materialize, new_workspace, write_clustered
 
     cols = list(df.columns)
     # monotonically_increasing_id is (task << 33) + position in the task
-    located = materialize(df.withColumn("_at", F.monotonically_increasing_id()), "numbered").select(
+    if key is None:
+        stored = materialize(df.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    else:
+        stored = write_clustered(by_key(df, key).withColumn("_at", F.monotonically_increasing_id()),
+                                 new_workspace(df.sparkSession, "numbered"), key)
+    located = stored.select(
         *cols, F.shiftright("_at", 33).alias("_part"), F.col("_at").bitwiseAND((1 << 33) - 1).alias("_pos"))
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

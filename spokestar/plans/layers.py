@@ -17,11 +17,14 @@ from spokestar.operators.keys import key_violations, partition_ids
 from spokestar.plans.run import RunContext, StatusLog, error_text, run_concurrently
 from spokestar.schemas import (DIMENSION_KEYS, FEED_ORDER, WAREHOUSE_SCHEMAS, feed_schema,
                                raw_table_name, staging_table_name)
+from spokestar.session import by_key
 from spokestar.sources.csv_feeds import parse_csv_feed
 from spokestar.sources.feeds import csv_feed_path, read_feed
 from spokestar.sources.layers import LayerStore
 
 REJECTED_LINES = "rejected_feed_lines"
+#: Feeds whose staging tables are clustered by order.
+CLUSTERED = ("orders", "order_items")
 AUDIT_HISTORY = "duplicate_checker"
 AUDIT_SCHEMA = ("id bigint, table_name_ string, duplicate_status string, duplicate_count bigint, "
                 "last_checked timestamp")
@@ -93,7 +96,7 @@ def refresh_staging(spark: SparkSession, store: LayerStore, run: RunContext) ->
     raw = _published(store, {f: raw_table_name(f) for f in FEED_ORDER})
 
     def audit() -> None:
-        rows = staging.duplicate_audit(raw).collect()
+        rows = staging.duplicate_audit(raw, staged=staged).collect()
         first = store.next_id(AUDIT_HISTORY, AUDIT_SCHEMA, "id", len(rows))
         checked = RunContext.now()
         store.append(AUDIT_HISTORY, spark.createDataFrame(
@@ -103,11 +106,14 @@ def refresh_staging(spark: SparkSession, store: LayerStore, run: RunContext) ->
     def clean(feed: str):
         if feed not in raw:
             raise RuntimeError(f"raw table {raw_table_name(feed)} is not loaded")
+        if feed in CLUSTERED:
+            # One move of the rows serves the cleaning and all later steps by order.
+            return store.write_version(staging_table_name(feed), staging.CLEANERS[feed](by_key(raw[feed], "order_id")), "order_id")
         return store.write_version(staging_table_name(feed), staging.CLEANERS[feed](raw[feed]))
 
-    tasks = [("audit", audit if raw else (lambda: None))]
-    tasks += [(staging_table_name(f), lambda f=f: clean(f)) for f in FEED_ORDER]
-    done = run_concurrently(tasks)
+    cleaned = run_concurrently([(staging_table_name(f), lambda f=f: clean(f)) for f in FEED_ORDER])
+    staged = {f: store.read_version(written[1]) for f, (_, written, err) in zip(FEED_ORDER, cleaned) if err is None}
+    done = run_concurrently([("audit", audit if raw else (lambda: None))]) + cleaned
     store.commit_many([(name, *written) for name, written, err in done[1:] if err is None])
     audit_error = done[0][2]
     success = "Transformed successfully" + (
@@ -186,7 +192,7 @@ def refresh_warehouse(spark: SparkSession, store: LayerStore, run: RunContext) -
         dates = store.read_version(written["dim_dates"][1])
         rows = model.fact_sales_rows(stg["order_items"], stg["orders"], dates)
         return store.write_version("fact_sales",
-                                   partition_ids(rows, "sales_id").select(*model.FACT_SALES_COLUMNS))
+                                   partition_ids(rows, "sales_id", "order_id").select(*model.FACT_SALES_COLUMNS), "order_id")
 
     def inventory():
         need("stocks")

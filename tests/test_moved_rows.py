@@ -12,8 +12,11 @@ import spokestar.queries as q
 from spokestar.operators.double_entries import close_names
 from spokestar.operators.keys import dense_ids, partition_ids
 from spokestar.operators.rollups import monthly_sales_by_category, sales_summary, stock_coverage_by_category
-from spokestar.operators.staging import stg_order_items
+from spokestar.operators.staging import CLEANERS, duplicate_audit, stg_order_items
+from spokestar.plans import RunContext, refresh_staging
 from spokestar.schemas import feed_schema
+from spokestar.sources.feeds import read_raw_tables
+from spokestar.sources.layers import LayerStore
 
 
 def plan(df: DataFrame) -> str:
@@ -51,6 +54,25 @@ def test_repeated_lines_are_dropped_without_their_amount(spark):
     assert "sales" not in grouping.split("], [")[0]
 
 
+def test_staged_orders_meet_their_lines_where_they_are(spark, odd_dir, scratch_dir):
+    store, raw = LayerStore(spark, scratch_dir), read_raw_tables(spark, odd_dir)
+    for feed in ("orders", "order_items"):
+        store.publish(f"raw_{feed}", raw[feed])
+    refresh_staging(spark, store, RunContext())
+    lines, orders = store.table("stg_order_items"), store.table("stg_orders")
+    joined = lines.join(orders.hint("merge"), "order_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    # Another store object reads the same files without knowing how they are laid out.
+    plain = LayerStore(spark, scratch_dir)
+    assert joined.count() == plain.table("stg_order_items").join(plain.table("stg_orders"), "order_id").count() > 0
+
+
+def test_audit_finds_the_same_in_staged_tables(spark, odd_dir):
+    raw = read_raw_tables(spark, odd_dir)
+    staged = {feed: CLEANERS[feed](rows) for feed, rows in raw.items()}
+    assert duplicate_audit(raw, staged=staged).collect() == duplicate_audit(raw).collect()
+
+
 def test_numbered_rows_stay_where_they_are(spark):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
