@@ -67,6 +67,12 @@ def test_staged_orders_meet_their_lines_where_they_are(spark, odd_dir, scratch_d
     assert joined.count() == plain.table("stg_order_items").join(plain.table("stg_orders"), "order_id").count() > 0
 
 
+def test_empty_clustered_table_tells_its_columns(spark, scratch_dir):
+    store = LayerStore(spark, scratch_dir)
+    store.commit("sales", *store.write_version("sales", spark.range(0).withColumn("amount", F.lit(1)), "id"))
+    assert spark.read.parquet(store.path("sales")).columns == ["id", "amount"]
+
+
 def test_audit_finds_the_same_in_staged_tables(spark, odd_dir):
     raw = read_raw_tables(spark, odd_dir)
     staged = {feed: CLEANERS[feed](rows) for feed, rows in raw.items()}
