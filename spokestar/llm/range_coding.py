@@ -62,15 +62,19 @@ def encode(numbers: np.ndarray, table: Frequencies) -> Block:
     padded = np.concatenate([numbers, np.repeat(numbers[-1:], steps * lanes - len(numbers))]).reshape(steps, lanes)
     share, start = table.share[padded], table.start[padded]
     limit = share << np.uint64(STATE_BITS + 32 - SCALE_BITS)
+    gap = np.uint64(1 << SCALE_BITS) - share
     low, sent = np.empty(padded.shape, np.uint32), np.empty(padded.shape, bool)
     state = np.full(lanes, 1 << STATE_BITS, np.uint64)
     states = np.empty((-(-steps // SECTION_STEPS), lanes), np.uint64)
     for step in range(steps - 1, -1, -1):
         full = state >= limit[step]
         low[step], sent[step] = state, full  # keeps the lower half
-        state = np.where(full, state >> WORD, state)
-        whole = state // share[step]
-        state = (whole << np.uint64(SCALE_BITS)) + (state - whole * share[step]) + start[step]
+        state >>= full * WORD
+        # Each whole share of the state grows to the full scale.
+        grown = state // share[step]
+        grown *= gap[step]
+        state += grown
+        state += start[step]
         if step % SECTION_STEPS == 0:
             states[step // SECTION_STEPS] = state
     before = np.append(0, np.cumsum(sent.sum(axis=1)))[:-1]
@@ -96,19 +100,24 @@ def decode(block: Block, table: Frequencies, first: int = 0, last: int | None =
     steps = -(-(end - begin) // lanes)
     out = np.empty((len(state), SECTION_STEPS, lanes), np.uint32)
     mask = np.uint64((1 << SCALE_BITS) - 1)
-    words = np.append(block.words, np.uint32(0)).astype(np.uint64)
+    words = block.words.astype(np.uint64)
     for step in range(min(steps, SECTION_STEPS)):
         # Only the last section may be shorter.
         if step == steps - (len(out) - 1) * SECTION_STEPS:
             state, at = state[:-1], at[:-1]
         slot = state & mask
-        number = table.number[slot]
+        number = table.number.take(slot.view(np.int64)).astype(np.int64)
         out[:len(state), step] = number
-        state = table.share[number] * (state >> np.uint64(SCALE_BITS)) + slot - table.start[number]
-        empty = state < np.uint64(1 << STATE_BITS)
-        place = np.cumsum(empty, axis=1) + at[:, None]
-        state = np.where(empty, state << WORD | words[np.minimum(place - 1, len(words) - 1)], state)
-        at = place[:, -1]
+        state >>= np.uint64(SCALE_BITS)
+        state *= table.share.take(number)
+        state += slot
+        state -= table.start.take(number)
+        # Lanes that run low take the next words of their section.
+        low = state < np.uint64(1 << STATE_BITS)
+        ends = at + [np.count_nonzero(section) for section in low]
+        lanes_low, every = np.flatnonzero(low), state.reshape(-1)
+        every[lanes_low] = every.take(lanes_low) << WORD | np.concatenate([words[i:j] for i, j in zip(at.tolist(), ends.tolist())])
+        at = ends
     numbers = out.reshape(-1)[:end - begin]
     for i, expected in enumerate(block.checksums[chosen].tolist()):
         if checksum(numbers[i * size:(i + 1) * size]) != expected:

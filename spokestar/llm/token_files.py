@@ -28,51 +28,49 @@ from spokestar.llm.word_tokenizer import WordTokenizer
 
 #: A block is closed once it has so many ids.
 BLOCK_IDS = 1 << 19
-RUNS = "part int, before long, doc_ids array<long>, sizes array<int>, ids binary"
+RUNS = "part int, before long, doc_ids array<long>, sizes array<int>, ids binary, counted array<struct<id: int, count: long>>"
 FREQUENCIES = "id int, count long"
 BLOCKS = ("first long, n_ids int, doc_ids array<long>, sizes array<int>, states binary, offsets array<long>, "
           "checksums array<long>, words binary, part int")
 
 
 def tokenized_runs(tokenizer: str, end_id: int):
-    """Ids of consecutive documents, and how many ids their partition has before them."""
+    """Ids of consecutive documents, and how many ids their partition has before them.
+
+    The last run of a partition also tells how often each id occurs in all of them.
+    """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before = WordTokenizer.of_process(tokenizer), 0
+        words, before, held = WordTokenizer.of_process(tokenizer), 0, 0
         docs, sizes, ids = [], [], []
+        total = np.zeros(len(words.token_bytes), np.int64)
 
-        def run(part: int) -> pa.RecordBatch:
+        def run(part: int, seen: np.ndarray) -> pa.RecordBatch:
+            counts = pa.StructArray.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["id", "count"])
             row = ([part], [before], [np.concatenate(docs)], [np.concatenate(sizes)], [np.concatenate(ids).astype("<u4").tobytes()])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(row, (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()))],
-                ["part", "before", "doc_ids", "sizes", "ids"])
+            columns = [pa.array(x, kind) for x, kind in zip(row, (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()))]
+            return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays([0, len(counts)], counts)],
+                                              ["part", "before", "doc_ids", "sizes", "ids", "counted"])
 
         for batch in light_slices(batches, "text", limit=2 << 20):
+            if held >= BLOCK_IDS:
+                yield run(part, np.zeros(0, np.int64))
+                before, held = before + held, 0
+                docs, sizes, ids = [], [], []
             part = batch["part"][0].as_py()
             found, counts = words.encode(batch["text"])
             ids.append(np.insert(found, np.cumsum(counts), end_id))
             sizes.append(counts + 1)
             docs.append(np.array(batch["doc_id"].to_pylist(), object))
-            if (held := sum(map(len, ids))) >= BLOCK_IDS:
-                yield run(part)
-                before += held
-                docs, sizes, ids = [], [], []
+            held += len(ids[-1])
+            more = np.bincount(ids[-1], minlength=len(total))
+            more[:len(total)] += total
+            total = more
         if ids:
-            yield run(part)
+            yield run(part, np.flatnonzero(total))
         pa.default_memory_pool().release_unused()
     return tokenize
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            found[:len(total)] += total
-            total = found
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["id", "count"])
-
-
 def id_frequencies(counts: DataFrame) -> Frequencies:
     """The coding table; it has at most one row for each id of the vocabulary."""
     rows = counts.toPandas()
@@ -111,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                .withColumn("part", F.spark_partition_id()))
     with small_batches(docs.sparkSession):
         runs = store(ordered.mapInArrow(tokenized_runs(tokenizer, end_id), RUNS), "token-runs")
-    (runs.select("ids").mapInArrow(count_ids, FREQUENCIES).groupBy("id").agg(F.sum("count").alias("count"))
+    (runs.select(F.inline("counted")).groupBy("id").agg(F.sum("count").alias("count"))
      .coalesce(1).write.parquet(f"{path}/frequencies"))
     table = id_frequencies(docs.sparkSession.read.schema(FREQUENCIES).parquet(f"{path}/frequencies"))
     # One row for each task that encoded texts.

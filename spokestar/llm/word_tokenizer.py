@@ -8,8 +8,8 @@ visible characters, and before punctuation that follows a letter or digit.
 
 from __future__ import annotations
 
-import re
 import sys
+from itertools import compress
 from types import ModuleType
 
 import numpy as np
@@ -18,9 +18,12 @@ from tokenizers import Tokenizer
 
 #: Words remembered from recent texts, and again as many from those before.
 REMEMBERED = 150_000
-#: Words encoded in one call.  They can't merge, as each begins with its own space.
-TOGETHER = 100
-SPACED_WORD = re.compile(rb" [!-~\x80-\xbf\xc3-\xdf]+")
+#: Words encoded in one call.  They can't merge, as white space precedes each.
+TOGETHER = 50
+SPACE_BYTE = 0x20
+#: Bytes of words that are encoded together, apart from a space in front.
+PLAIN = np.zeros(256, bool)
+PLAIN[0x21:0x7F] = PLAIN[0x80:0xC0] = PLAIN[0xC3:0xE0] = True
 
 # What each byte is, one bit for each property.
 SPACE, NEWLINE, STOP, ALNUM, VISIBLE, REST, SHORT_LEAD, LONG_LEAD = (1 << k for k in range(8))
@@ -72,28 +75,52 @@ class WordTokenizer:
             loaded[path] = cls(path)
         return loaded[path]
 
-    def _learn(self, words: list[bytes]) -> None:
-        spaced = [word for word in words if SPACED_WORD.fullmatch(word)]
-        groups = [spaced[i:i + TOGETHER] for i in range(0, len(spaced), TOGETHER)]
-        encoded = self.tokenizer.encode_batch_fast([b"".join(group).decode() for group in groups], add_special_tokens=False)
-        for group, found in zip(groups, encoded):
-            ids = np.array(found.ids, "<u4")
-            ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(list(map(len, group)))) * 4 + 4).tolist()
-            stored = ids.tobytes()
-            self.known.update(zip(group, [stored[begin:end] for begin, end in zip([0, *ends], ends)]))
-        others = list(set(words).difference(spaced))
-        for word, found in zip(others, self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """The ids of different words that aren't known yet."""
+        data, sizes = np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        other = np.append(0, np.cumsum(~PLAIN[data]))
+        spaced = data[ends - sizes] == SPACE_BYTE
+        plain = (other[ends] - other[ends - sizes] == spaced) & (sizes > spaced)
+        if plain.all():
+            pieces = self._encode_together(words, sizes, spaced)
+        else:
+            pieces = np.empty(len(words), object)
+            pieces[plain] = self._encode_together(list(compress(words, plain.tolist())), sizes[plain], spaced[plain])
+            rest = [word.decode() for word in compress(words, (~plain).tolist())]
+            pieces[~plain] = [np.array(one.ids, "<u4").tobytes() for one in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+            pieces = pieces.tolist()
+        self.known.update(zip(words, pieces))
+        return pieces
+
+    def _encode_together(self, words: list[bytes], sizes: np.ndarray, spaced: np.ndarray) -> list[bytes]:
+        """The ids of words of plain bytes; a line break, which has an id of its own, precedes those without a space."""
+        if not words:
+            return []
+        apart = [word if space else b"\n" + word for word, space in zip(words, spaced.tolist())]
+        texts = [b"".join(apart[i:i + TOGETHER]).decode() for i in range(0, len(apart), TOGETHER)]
+        ids = np.concatenate([np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes + ~spaced)) + 1
+        begins = np.append(0, ends[:-1]) + ~spaced
+        stored = ids.tobytes()
+        return [stored[begin:end] for begin, end in zip((begins * 4).tolist(), (ends * 4).tolist())]
 
     def _pieces(self, words: list[bytes]) -> list[bytes]:
         """The ids of different words."""
         if len(self.known) > REMEMBERED:
             self.known, self.earlier = {}, self.known
-        known, earlier = self.known, self.earlier
-        missing = [word for word in words if word not in known]
-        known.update((word, earlier[word]) for word in missing if word in earlier)
-        self._learn([word for word in missing if word not in known])
-        return [known[word] for word in words]
+        pieces = list(map(self.known.get, words))
+        unknown = []
+        for place in [place for place, piece in enumerate(pieces) if piece is None]:
+            piece = self.earlier.get(words[place])
+            if piece is None:
+                unknown.append(place)
+            else:
+                pieces[place] = self.known[words[place]] = piece
+        if unknown:
+            for place, piece in zip(unknown, self._learn([words[place] for place in unknown])):
+                pieces[place] = piece
+        return pieces
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts together, and how many each text has; NULL has none."""

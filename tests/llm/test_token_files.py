@@ -38,6 +38,22 @@ def test_words_encode_like_whole_texts(tokenizer):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(tokenizer, texts)
 
 
+def test_words_without_space_are_encoded_together(tokenizer):
+    words = WordTokenizer(tokenizer)
+    whole, sent = words.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Recorder()
+    lines = [f"Line{i}" for i in range(1000)]
+    ids, counts = words.encode(pa.array(["\n".join(lines), *lines]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(tokenizer, ["\n".join(lines), *lines])
+    assert len(sent) < 50
+
+
 @pytest.mark.parametrize("count", [1, 2, 255, 257, 5000, 262145, 300000])
 def test_numbers_survive_coding(count):
     random_numbers = np.random.default_rng(count)
