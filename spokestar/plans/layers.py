@@ -96,7 +96,7 @@ def refresh_staging(spark: SparkSession, store: LayerStore, run: RunContext) ->
     raw = _published(store, {f: raw_table_name(f) for f in FEED_ORDER})
 
     def audit() -> None:
-        rows = staging.duplicate_audit(raw, staged=staged).collect()
+        rows = staging.duplicate_audit({f: (table, staged[f]) if f in staged else table for f, table in raw.items()}).collect()
         first = store.next_id(AUDIT_HISTORY, AUDIT_SCHEMA, "id", len(rows))
         checked = RunContext.now()
         store.append(AUDIT_HISTORY, spark.createDataFrame(
